@@ -443,25 +443,31 @@ def _between(col: str, lo: float, hi: float) -> Column:
     return (c >= F.lit(lo)) & (c <= F.lit(hi))
 
 
-METER_RANGE_RULES: dict[str, Column] = {
-    "missing_measure": F.col("voltage_v").isNull()
-    | F.col("current_a").isNull()
-    | F.col("power_kw").isNull()
-    | F.col("power_factor").isNull()
-    | F.col("energy_kwh_interval").isNull(),
-    "voltage_range": F.col("voltage_v").isNotNull()
-    & (F.col("voltage_v") != 0)
-    & ~_between("voltage_v", 220, 240),
-    "current_range": F.col("current_a").isNotNull()
-    & (F.col("current_a") != 0)
-    & ~_between("current_a", 2, 30),
-    "power_factor_range": F.col("power_factor").isNotNull() & ~_between("power_factor", 0.92, 0.99),
-}
+def meter_range_rules() -> dict[str, Column]:
+    """Documented value ranges of a meter reading, as named violation tests.
+
+    Zero volts and amps mean the transformer was offline and pass.
+    """
+    return {
+        "missing_measure": F.col("voltage_v").isNull()
+        | F.col("current_a").isNull()
+        | F.col("power_kw").isNull()
+        | F.col("power_factor").isNull()
+        | F.col("energy_kwh_interval").isNull(),
+        "voltage_range": F.col("voltage_v").isNotNull()
+        & (F.col("voltage_v") != 0)
+        & ~_between("voltage_v", 220, 240),
+        "current_range": F.col("current_a").isNotNull()
+        & (F.col("current_a") != 0)
+        & ~_between("current_a", 2, 30),
+        "power_factor_range": F.col("power_factor").isNotNull()
+        & ~_between("power_factor", 0.92, 0.99),
+    }
 
 
 def with_broken_rules(readings: DataFrame) -> DataFrame:
     """Add ``broken_rules``: sorted names of the range rules a reading breaks."""
-    names = [F.when(cond, F.lit(name)) for name, cond in METER_RANGE_RULES.items()]
+    names = [F.when(cond, F.lit(name)) for name, cond in meter_range_rules().items()]
     return readings.withColumn("broken_rules", F.array_sort(F.array_compact(F.array(*names))))
 
 

@@ -11,15 +11,22 @@ from __future__ import annotations
 from importlib import resources
 
 
+def _names() -> list[str]:
+    return sorted(
+        e.name[:-4] for e in resources.files(__package__).iterdir() if e.name.endswith(".sql")
+    )
+
+
 def load(name: str) -> str:
-    """Text of ``<name>.sql``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """Text of ``<name>.sql``; ``{other}`` is replaced by ``(<other statement>)``."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    for other in _names():
+        token = "{" + other + "}"
+        if other != name and token in text:
+            text = text.replace(token, "(\n" + load(other) + "\n)")
+    return text
 
 
 def oracle_queries() -> dict[str, str]:
     """All statements, keyed by the query they state."""
-    out = {}
-    for entry in resources.files(__package__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text()
-    return dict(sorted(out.items()))
+    return {name: load(name) for name in _names()}
