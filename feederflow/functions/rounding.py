@@ -56,3 +56,43 @@ def ratio_half_up(numerator: Column, denominator: Column, digits: int) -> Column
     q = F.call_function("div", F.abs(n) * F.lit(2).cast(_WIDE) + F.abs(d), two_d)
     value = (sign * q.cast("double")) / F.lit(float(10**digits))
     return F.when(d != 0, value)
+
+
+# ---------------------------------------------------------------------------
+# Scaled-integer fast path.
+#
+# Aggregating DECIMAL columns keeps a java.math.BigDecimal per group and per
+# row, several times slower than 64-bit arithmetic.  The hot aggregations
+# therefore sum each measure as an exact count of 10**-scale units in a
+# long: ``rint(x * 10**scale)`` recovers the decimal a producer wrote as long
+# as the value has at most ``scale`` decimal places (the feeds carry 2 to 5)
+# and the division below rounds the exact integer ratio half up.
+# ---------------------------------------------------------------------------
+
+
+def exact_units(col: Column | str, scale: int) -> Column:
+    """Value of a decimal-valued double as a long count of ``10**-scale`` units."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.rint(c * F.lit(float(10**scale))).cast("long")
+
+
+def units_ratio_half_up(
+    a: Column, a_scale: int, b: Column, b_scale: int, digits: int
+) -> Column:
+    """``round((a / 10**a_scale) / (b / 10**b_scale), digits)``, half up, as double.
+
+    ``a`` and ``b`` are long columns of scaled units (``b_scale`` 0 for a
+    count).  Null when either is null or ``b`` is 0.
+    """
+    shift = b_scale + digits - a_scale
+    num = a.cast("long")
+    den = b.cast("long")
+    if shift >= 0:
+        num = num * F.lit(10**shift)
+    else:
+        den = den * F.lit(10 ** (-shift))
+    q = F.call_function(
+        "div", F.abs(num) * F.lit(2) + F.abs(den), F.abs(den) * F.lit(2)
+    )
+    sign = F.signum(num) * F.signum(den)
+    return F.when(den != 0, sign * q.cast("double") / F.lit(float(10**digits)))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederflow.functions.rounding import as_decimal, ratio_half_up, round_half_up
+from feederflow.functions.rounding import exact_units, units_ratio_half_up
 from feederflow.functions.timeutil import utc_date
 from feederflow.operators.dimensions import latest_tariffs, tariff_periods
 
@@ -31,10 +31,10 @@ def daily_usage(meters: DataFrame) -> DataFrame:
         meters.withColumn("date", utc_date("event_time"))
         .groupBy("meter_id", "transformer_id", "date")
         .agg(
-            F.sum(as_decimal("energy_kwh_interval")).alias("_kwh"),
-            F.sum(as_decimal("power_kw")).alias("_kw_sum"),
+            F.sum(exact_units("energy_kwh_interval", 8)).alias("_kwh"),
+            F.sum(exact_units("power_kw", 6)).alias("_kw_sum"),
             F.count("power_kw").alias("_kw_n"),
-            F.sum(as_decimal("power_factor")).alias("_pf_sum"),
+            F.sum(exact_units("power_factor", 6)).alias("_pf_sum"),
             F.count("power_factor").alias("_pf_n"),
             F.count(F.lit(1)).alias("reading_count"),
         )
@@ -42,9 +42,9 @@ def daily_usage(meters: DataFrame) -> DataFrame:
             "meter_id",
             "transformer_id",
             "date",
-            round_half_up(F.col("_kwh"), 4).alias("total_kwh"),
-            ratio_half_up(F.col("_kw_sum"), F.col("_kw_n"), 2).alias("avg_power_kw"),
-            ratio_half_up(F.col("_pf_sum"), F.col("_pf_n"), 3).alias("avg_power_factor"),
+            units_ratio_half_up(F.col("_kwh"), 8, F.lit(1), 0, 4).alias("total_kwh"),
+            units_ratio_half_up(F.col("_kw_sum"), 6, F.col("_kw_n"), 0, 2).alias("avg_power_kw"),
+            units_ratio_half_up(F.col("_pf_sum"), 6, F.col("_pf_n"), 0, 3).alias("avg_power_factor"),
             "reading_count",
         )
     )
@@ -52,8 +52,8 @@ def daily_usage(meters: DataFrame) -> DataFrame:
 
 def estimated_cost(kwh_col: str = "total_kwh", price_col: str = "tariff_price_per_kwh"):
     """round(kWh * price, 2) half up; a missing price costs 0."""
-    price = F.coalesce(as_decimal(price_col, 4), F.lit(0).cast("decimal(24,4)"))
-    return round_half_up(as_decimal(kwh_col, 6) * price, 2)
+    price = F.coalesce(exact_units(price_col, 4), F.lit(0).cast("long"))
+    return units_ratio_half_up(exact_units(kwh_col, 4) * price, 8, F.lit(1), 0, 2)
 
 
 def _located(usage: DataFrame, locations: DataFrame) -> DataFrame:
@@ -98,16 +98,21 @@ def _rollup(billing: DataFrame, keys: list[str]) -> DataFrame:
     shrinks the rows shuffled to the final aggregate.
     """
     per_meter = billing.groupBy(*keys, "meter_id").agg(
-        F.sum(as_decimal("total_kwh", 6)).alias("_kwh"),
-        F.sum(as_decimal("estimated_cost_naira", 4)).alias("_cost"),
+        F.sum(exact_units("total_kwh", 6)).alias("_kwh"),
+        F.sum(exact_units("estimated_cost_naira", 6)).alias("_cost"),
     )
     return per_meter.groupBy(*keys).agg(
-        round_half_up(F.sum("_kwh"), 4).alias("total_kwh"),
-        round_half_up(F.sum("_cost"), 2).alias("total_cost_naira"),
+        units_ratio_half_up(F.sum("_kwh"), 6, F.lit(1), 0, 4).alias("total_kwh"),
+        units_ratio_half_up(F.sum("_cost"), 6, F.lit(1), 0, 2).alias("total_cost_naira"),
         F.count("meter_id").alias("active_meters"),
     )
 
 
+def units_total(col: str, scale: int = 6):
+    """Exact sum of a decimal-valued double column, as the nearest double."""
+    return F.sum(exact_units(col, scale)).cast("double") / F.lit(float(10**scale))
+
+
 def billing_by_area(billing: DataFrame) -> DataFrame:
     """Gold roll-up per date, area and band as stored (nulls form groups)."""
     return _rollup(billing, ["date", "area_name", "service_band"]).select(
@@ -124,7 +129,7 @@ def daily_energy_by_band(billing: DataFrame) -> DataFrame:
 
 def total_energy(by_area: DataFrame) -> DataFrame:
     """One row: total kWh over everything billed (null when nothing is)."""
-    return by_area.agg(F.sum(as_decimal("total_kwh", 6)).cast("double").alias("total_kwh_consumed"))
+    return by_area.agg(units_total("total_kwh").alias("total_kwh_consumed"))
 
 
 def energy_by_area(by_area: DataFrame) -> DataFrame:
@@ -132,8 +137,8 @@ def energy_by_area(by_area: DataFrame) -> DataFrame:
     return (
         by_area.groupBy("area_name")
         .agg(
-            F.sum(as_decimal("total_kwh", 6)).cast("double").alias("total_kwh"),
-            F.sum(as_decimal("total_cost_naira", 4)).cast("double").alias("total_cost_naira"),
+            units_total("total_kwh").alias("total_kwh"),
+            units_total("total_cost_naira").alias("total_cost_naira"),
         )
         .orderBy(F.desc("total_cost_naira"))
     )
@@ -160,8 +165,8 @@ def area_month_cost(by_area: DataFrame, area: str = "Harbour", as_of: str = "202
     matches = F.lower(F.ltrim(F.col("area_name"))).startswith(F.lit(prefix))
     picked = by_area.filter(in_month & F.coalesce(matches, F.lit(False)))
     return picked.agg(
-        F.sum(as_decimal("total_cost_naira", 4)).cast("double").alias("total_cost_naira"),
-        F.sum(as_decimal("total_kwh", 6)).cast("double").alias("total_kwh"),
+        units_total("total_cost_naira").alias("total_cost_naira"),
+        units_total("total_kwh").alias("total_kwh"),
         F.count_distinct("area_name").alias("matched_areas"),
     ).select(
         F.lit(area).alias("area_prefix"),

@@ -17,11 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from feederflow.functions.rounding import as_decimal, ratio_half_up, round_half_up
+from feederflow.functions.rounding import exact_units, ratio_half_up, units_ratio_half_up
 from feederflow.functions.timeutil import MICROS_PER_SECOND, utc_date
 
 WINDOW_MINUTES = 15
 _MEAN_SCALE = DecimalType(38, 18)
+# Decimal places kept exactly when measures are summed as scaled integers.
+POWER_SCALE = 6
+ENERGY_SCALE = 8
+VOLTAGE_SCALE = 6
+PF_SCALE = 6
 
 
 def window_start_col(ts_col: str, window_minutes: int):
@@ -57,17 +62,17 @@ def capacity_profile(snapshots: DataFrame) -> DataFrame:
 
 
 def meter_window_sums(meters: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Per (transformer, window, meter): exact sums and counts of each measure."""
+    """Per (transformer, window, meter): exact scaled-integer sums and counts."""
     return (
         meters.withColumn("window_start", window_start_col("event_time", window_minutes))
         .groupBy("transformer_id", "window_start", "meter_id")
         .agg(
-            F.sum(as_decimal("power_kw")).alias("power_sum"),
+            F.sum(exact_units("power_kw", POWER_SCALE)).alias("power_sum"),
             F.count("power_kw").alias("power_n"),
-            F.sum(as_decimal("energy_kwh_interval")).alias("energy_sum"),
-            F.sum(as_decimal("voltage_v")).alias("voltage_sum"),
+            F.sum(exact_units("energy_kwh_interval", ENERGY_SCALE)).alias("energy_sum"),
+            F.sum(exact_units("voltage_v", VOLTAGE_SCALE)).alias("voltage_sum"),
             F.count("voltage_v").alias("voltage_n"),
-            F.sum(as_decimal("power_factor")).alias("pf_sum"),
+            F.sum(exact_units("power_factor", PF_SCALE)).alias("pf_sum"),
             F.count("power_factor").alias("pf_n"),
         )
     )
@@ -86,36 +91,49 @@ def window_demand(
     per_meter = meter_window_sums(meters, window_minutes)
     if load == "samples":
         load_expr = F.sum("power_sum")
+        load_kw = units_ratio_half_up(F.col("_load"), POWER_SCALE, F.lit(1), 0, 2)
     elif load == "meter_means":
+        # Each meter's mean power in units, kept to 18 decimal places.
         mean = F.when(
             F.col("power_n") > 0,
-            (F.col("power_sum").cast(_MEAN_SCALE) / F.col("power_n").cast(DecimalType(20, 0))),
+            F.col("power_sum").cast(_MEAN_SCALE) / F.col("power_n").cast(DecimalType(20, 0)),
         )
         load_expr = F.sum(mean.cast(_MEAN_SCALE))
+        load_kw = ratio_half_up(F.col("_load"), F.lit(10**POWER_SCALE), 2)
     else:
         raise ValueError("load must be 'samples' or 'meter_means'")
+    windows = per_meter.groupBy("transformer_id", "window_start").agg(
+        load_expr.alias("_load"),
+        F.sum("energy_sum").alias("_energy"),
+        F.count("meter_id").alias("active_meter_count"),
+        F.sum("voltage_sum").alias("_v_sum"),
+        F.sum("voltage_n").alias("_v_n"),
+        F.sum("pf_sum").alias("_pf_sum"),
+        F.sum("pf_n").alias("_pf_n"),
+    )
+    return finish_window_demand(windows, window_minutes, load_kw)
+
+
+def finish_window_demand(windows: DataFrame, window_minutes: int, load_kw=None) -> DataFrame:
+    """Rounded window measures from the summed units of ``window_demand``."""
+    if load_kw is None:
+        load_kw = units_ratio_half_up(F.col("_load"), POWER_SCALE, F.lit(1), 0, 2)
     width = window_minutes * 60 * MICROS_PER_SECOND
-    return (
-        per_meter.groupBy("transformer_id", "window_start")
-        .agg(
-            load_expr.alias("_load"),
-            F.sum("energy_sum").alias("_energy"),
-            F.count("meter_id").alias("active_meter_count"),
-            F.sum("voltage_sum").alias("_v_sum"),
-            F.sum("voltage_n").alias("_v_n"),
-            F.sum("pf_sum").alias("_pf_sum"),
-            F.sum("pf_n").alias("_pf_n"),
-        )
-        .select(
-            "transformer_id",
-            "window_start",
-            F.timestamp_micros(F.unix_micros("window_start") + F.lit(width)).alias("window_end"),
-            round_half_up(F.col("_load"), 2).alias("total_load_kw"),
-            round_half_up(F.col("_energy"), 4).alias("total_energy_kwh"),
-            "active_meter_count",
-            ratio_half_up(F.col("_v_sum"), F.col("_v_n"), 2).alias("avg_voltage_v"),
-            ratio_half_up(F.col("_pf_sum"), F.col("_pf_n"), 3).alias("avg_power_factor"),
-        )
+    return windows.select(
+        "transformer_id",
+        "window_start",
+        F.timestamp_micros(F.unix_micros("window_start") + F.lit(width)).alias("window_end"),
+        load_kw.alias("total_load_kw"),
+        units_ratio_half_up(F.col("_energy"), ENERGY_SCALE, F.lit(1), 0, 4).alias(
+            "total_energy_kwh"
+        ),
+        "active_meter_count",
+        units_ratio_half_up(F.col("_v_sum"), VOLTAGE_SCALE, F.col("_v_n"), 0, 2).alias(
+            "avg_voltage_v"
+        ),
+        units_ratio_half_up(F.col("_pf_sum"), PF_SCALE, F.col("_pf_n"), 0, 3).alias(
+            "avg_power_factor"
+        ),
     )
 
 
@@ -136,18 +154,19 @@ def with_headroom(windows: DataFrame) -> DataFrame:
     factor (null stays null).
     """
     pf = F.col("avg_power_factor")
-    divisor = F.when(pf > 0, as_decimal(pf, 4)).otherwise(F.lit(1).cast(DecimalType(24, 4)))
-    apparent = ratio_half_up(F.col("total_load_kw"), divisor, 2)
-    cap = F.col("capacity_kva").cast(DecimalType(12, 0))
-    out = windows.withColumn("apparent_load_kva", apparent)
+    pf_units = exact_units(pf, 3)
+    divisor = F.when(pf > 0, pf_units).otherwise(F.lit(1000))
+    total = exact_units("total_load_kw", 2)
+    cap = F.col("capacity_kva").cast("long")
+    out = windows.withColumn("apparent_load_kva", units_ratio_half_up(total, 2, divisor, 3, 2))
+    apparent = exact_units("apparent_load_kva", 2)
     return out.withColumns(
         {
-            "load_pct": ratio_half_up(
-                as_decimal("apparent_load_kva", 4) * F.lit(100), F.col("capacity_kva"), 2
-            ),
-            "headroom_kva": round_half_up(cap - as_decimal("apparent_load_kva", 4), 2),
-            "headroom_kw": round_half_up(
-                cap * as_decimal(pf, 4) - as_decimal("total_load_kw", 4), 2
+            # apparent in hundredths over capacity gives percent directly
+            "load_pct": units_ratio_half_up(apparent, 0, cap, 0, 2),
+            "headroom_kva": units_ratio_half_up(cap * F.lit(100) - apparent, 2, F.lit(1), 0, 2),
+            "headroom_kw": units_ratio_half_up(
+                cap * pf_units - total * F.lit(10), 3, F.lit(1), 0, 2
             ),
         }
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederflow.functions.rounding import as_decimal, ratio_half_up
+from feederflow.functions.rounding import exact_units, units_ratio_half_up
 from feederflow.operators.quality import checked_int, expect_all_or_fail, not_null_rules
 
 METER_RULES = {
@@ -57,7 +57,8 @@ def is_offline(status_col: str = "status"):
 
 def fact_transformers(snapshots: DataFrame) -> DataFrame:
     """Silver transformer fact with ``load_pct`` (kW over kVA) and ``is_offline``."""
-    load_pct = ratio_half_up(as_decimal("load_kw") * F.lit(100), F.col("capacity_kva"), 2)
+    # load_kw in 10**-6 units read at scale 4 is load_kw * 100: the percentage
+    load_pct = units_ratio_half_up(exact_units("load_kw", 6), 4, F.col("capacity_kva"), 0, 2)
     typed = snapshots.select(
         checked_int("transformer_id").alias("transformer_id"),
         checked_int("capacity_kva").alias("capacity_kva"),

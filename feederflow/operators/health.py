@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from feederflow.functions.rounding import as_decimal, ratio_half_up, round_half_up
+from feederflow.functions.rounding import as_decimal, exact_units, units_ratio_half_up
 from feederflow.functions.timeutil import MICROS_PER_SECOND, period_start
 from feederflow.operators.demand import window_start_col
 
@@ -26,35 +25,51 @@ def window_health(
     transformers: DataFrame, window_minutes: int = 15, cadence_s: int = 30
 ) -> DataFrame:
     """Per (transformer, window) health measures from the silver snapshots."""
-    width = window_minutes * 60 * MICROS_PER_SECOND
     agg = (
         transformers.withColumn("window_start", window_start_col("event_time", window_minutes))
         .groupBy("transformer_id", "window_start")
-        .agg(
-            F.sum(as_decimal("load_pct")).alias("_pct_sum"),
-            F.count("load_pct").alias("_pct_n"),
-            F.max("load_pct").alias("_pct_max"),
-            F.sum(as_decimal("load_kw")).alias("_kw_sum"),
-            F.count("load_kw").alias("_kw_n"),
-            F.max("load_kw").alias("_kw_max"),
-            F.count_if(F.col("is_offline")).alias("_offline_n"),
-            F.count(F.lit(1)).alias("snapshot_count"),
-        )
+        .agg(*health_aggregates())
+    )
+    return finish_window_health(agg, window_minutes, cadence_s)
+
+
+_SCALE = 6
+
+
+def health_aggregates() -> list:
+    """Per-window aggregates of silver snapshots (exact scaled-integer sums)."""
+    return [
+        F.sum(exact_units("load_pct", _SCALE)).alias("_pct_sum"),
+        F.count("load_pct").alias("_pct_n"),
+        F.max("load_pct").alias("_pct_max"),
+        F.sum(exact_units("load_kw", _SCALE)).alias("_kw_sum"),
+        F.count("load_kw").alias("_kw_n"),
+        F.max("load_kw").alias("_kw_max"),
+        F.count_if(F.col("is_offline")).alias("_offline_n"),
+        F.count(F.lit(1)).alias("snapshot_count"),
+    ]
+
+
+def finish_window_health(agg: DataFrame, window_minutes: int, cadence_s: int) -> DataFrame:
+    """Rounded health measures from ``health_aggregates`` per window."""
+    width = window_minutes * 60 * MICROS_PER_SECOND
+    offline = units_ratio_half_up(F.col("_offline_n") * F.lit(cadence_s), 0, F.lit(60), 0, 1)
+    tenths = exact_units("offline_minutes", 1)
+    # uptime % = (1 - offline / W) * 100 = (10 W - tenths) * 10 / W
+    uptime = units_ratio_half_up(
+        (F.lit(10 * window_minutes) - tenths) * F.lit(10), 0, F.lit(window_minutes), 0, 2
     )
-    offline = ratio_half_up(F.col("_offline_n") * F.lit(cadence_s), F.lit(60), 1)
-    minutes = F.lit(window_minutes).cast(DecimalType(12, 0))
+    one = F.lit(1)
     return agg.withColumn("offline_minutes", offline).select(
         "transformer_id",
         "window_start",
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(width)).alias("window_end"),
-        ratio_half_up(F.col("_pct_sum"), F.col("_pct_n"), 2).alias("avg_load_pct"),
-        round_half_up(as_decimal("_pct_max"), 2).alias("peak_load_pct"),
-        ratio_half_up(F.col("_kw_sum"), F.col("_kw_n"), 2).alias("avg_load_kw"),
-        round_half_up(as_decimal("_kw_max"), 2).alias("peak_load_kw"),
+        units_ratio_half_up(F.col("_pct_sum"), _SCALE, F.col("_pct_n"), 0, 2).alias("avg_load_pct"),
+        units_ratio_half_up(exact_units("_pct_max", _SCALE), _SCALE, one, 0, 2).alias("peak_load_pct"),
+        units_ratio_half_up(F.col("_kw_sum"), _SCALE, F.col("_kw_n"), 0, 2).alias("avg_load_kw"),
+        units_ratio_half_up(exact_units("_kw_max", _SCALE), _SCALE, one, 0, 2).alias("peak_load_kw"),
         "offline_minutes",
-        ratio_half_up(
-            (minutes - as_decimal("offline_minutes", 4)) * F.lit(100), minutes, 2
-        ).alias("uptime_pct"),
+        uptime.alias("uptime_pct"),
         "snapshot_count",
     )
 

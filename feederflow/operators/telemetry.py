@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feederflow.functions.rounding import as_decimal, ratio_half_up, round_half_up
+from feederflow.functions.rounding import exact_units, ratio_half_up, units_ratio_half_up
 from feederflow.functions.timeutil import (
     MICROS_PER_SECOND,
     seconds_between,
@@ -51,7 +51,9 @@ def assign_transformer(readings: DataFrame, n: int = 5) -> DataFrame:
 
 def derive_power(readings: DataFrame, interval_s: int = 30) -> DataFrame:
     """Power and interval energy recomputed from volts and amps, exactly."""
-    kw = round_half_up(as_decimal("voltage_v", 4) * as_decimal("current_a", 4) * F.lit(0.001), 3)
+    # volts and amps in 10**-4 units: the product has scale 8, and /1000 makes 11
+    product = exact_units("voltage_v", 4) * exact_units("current_a", 4)
+    kw = units_ratio_half_up(product, 11, F.lit(1), 0, 3)
     return readings.withColumn("derived_power_kw", kw).select(
         "meter_id",
         "transformer_id",
@@ -59,8 +61,8 @@ def derive_power(readings: DataFrame, interval_s: int = 30) -> DataFrame:
         F.col("power_kw").alias("reported_power_kw"),
         "derived_power_kw",
         F.col("energy_kwh_interval").alias("reported_energy_kwh"),
-        ratio_half_up(
-            as_decimal("derived_power_kw", 4) * F.lit(interval_s), F.lit(3600), 5
+        units_ratio_half_up(
+            exact_units("derived_power_kw", 3) * F.lit(interval_s), 3, F.lit(3600), 0, 5
         ).alias("derived_energy_kwh"),
     )
 
@@ -70,10 +72,10 @@ def transformer_load(readings: DataFrame, interval_s: int = 30) -> DataFrame:
     per_meter = (
         readings.withColumn("interval_start", time_bucket_start("event_time", interval_s))
         .groupBy("transformer_id", "interval_start", "meter_id")
-        .agg(F.sum(as_decimal("power_kw")).alias("_kw"), F.count(F.lit(1)).alias("_rows"))
+        .agg(F.sum(exact_units("power_kw", 6)).alias("_kw"), F.count(F.lit(1)).alias("_rows"))
     )
     return per_meter.groupBy("transformer_id", "interval_start").agg(
-        round_half_up(F.sum("_kw"), 2).alias("load_kw"),
+        units_ratio_half_up(F.sum("_kw"), 6, F.lit(1), 0, 2).alias("load_kw"),
         F.sum("_rows").alias("reading_count"),
         F.count("meter_id").alias("meter_count"),
     )
@@ -86,11 +88,11 @@ def snapshot_load_reconcile(
     snap = (
         snapshots.withColumn("interval_start", time_bucket_start("event_time", interval_s))
         .groupBy("transformer_id", "interval_start")
-        .agg(F.sum(as_decimal("load_kw")).alias("_s"), F.count("load_kw").alias("_n"))
+        .agg(F.sum(exact_units("load_kw", 6)).alias("_s"), F.count("load_kw").alias("_n"))
         .select(
             "transformer_id",
             "interval_start",
-            ratio_half_up(F.col("_s"), F.col("_n"), 2).alias("snapshot_load_kw"),
+            units_ratio_half_up(F.col("_s"), 6, F.col("_n"), 0, 2).alias("snapshot_load_kw"),
         )
     )
     meters = transformer_load(readings, interval_s).select(
@@ -98,7 +100,9 @@ def snapshot_load_reconcile(
     )
     return snap.join(meters, ["transformer_id", "interval_start"], "left").withColumn(
         "difference_kw",
-        round_half_up(as_decimal("snapshot_load_kw", 4) - as_decimal("meter_load_kw", 4), 2),
+        units_ratio_half_up(
+            exact_units("snapshot_load_kw", 2) - exact_units("meter_load_kw", 2), 2, F.lit(1), 0, 2
+        ),
     )
 
 

@@ -20,9 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feederflow.functions.rounding import as_decimal, ratio_half_up, round_half_up
-from feederflow.operators.demand import AREA_DEMAND_COLUMNS, transformer_capacity, with_headroom
-from feederflow.operators.health import HEALTH_COLUMNS
+from feederflow.functions.rounding import exact_units
+from feederflow.operators.demand import (
+    AREA_DEMAND_COLUMNS,
+    ENERGY_SCALE,
+    PF_SCALE,
+    POWER_SCALE,
+    VOLTAGE_SCALE,
+    finish_window_demand,
+    transformer_capacity,
+    with_headroom,
+)
+from feederflow.operators.health import HEALTH_COLUMNS, finish_window_health, health_aggregates
 from feederflow.sources.readers import read_table
 
 
@@ -35,31 +44,24 @@ def _windowed(stream: DataFrame, window_minutes: int, lateness: str) -> DataFram
 def demand_window_stream(
     meters: DataFrame, window_minutes: int = 15, lateness: str = "15 minutes"
 ) -> DataFrame:
-    """Streaming per-window load sums of the silver meter stream.
+    """Streaming per-window load of the silver meter stream.
 
-    Distinct meters are the size of the window's meter set, which is bounded
-    by the meters wired to one transformer (exact distinct counts are not
-    available on streams).
+    Same exact scaled-integer sums and rounding as the batch table.  Distinct
+    meters are the size of the window's meter set, which is bounded by the
+    meters wired to one transformer (exact distinct counts are not available
+    on streams).
     """
     agg = _windowed(meters, window_minutes, lateness).agg(
-        F.sum(as_decimal("power_kw")).alias("_load"),
-        F.sum(as_decimal("energy_kwh_interval")).alias("_energy"),
+        F.sum(exact_units("power_kw", POWER_SCALE)).alias("_load"),
+        F.sum(exact_units("energy_kwh_interval", ENERGY_SCALE)).alias("_energy"),
         F.size(F.collect_set("meter_id")).cast("long").alias("active_meter_count"),
-        F.sum(as_decimal("voltage_v")).alias("_v_sum"),
+        F.sum(exact_units("voltage_v", VOLTAGE_SCALE)).alias("_v_sum"),
         F.count("voltage_v").alias("_v_n"),
-        F.sum(as_decimal("power_factor")).alias("_pf_sum"),
+        F.sum(exact_units("power_factor", PF_SCALE)).alias("_pf_sum"),
         F.count("power_factor").alias("_pf_n"),
     )
-    return agg.select(
-        "transformer_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        round_half_up(F.col("_load"), 2).alias("total_load_kw"),
-        round_half_up(F.col("_energy"), 4).alias("total_energy_kwh"),
-        "active_meter_count",
-        ratio_half_up(F.col("_v_sum"), F.col("_v_n"), 2).alias("avg_voltage_v"),
-        ratio_half_up(F.col("_pf_sum"), F.col("_pf_n"), 3).alias("avg_power_factor"),
-    )
+    flat = agg.select("*", F.col("w.start").alias("window_start")).drop("w")
+    return finish_window_demand(flat, window_minutes)
 
 
 def run_area_demand_stream(
@@ -102,32 +104,9 @@ def health_window_stream(
     lateness: str = "15 minutes",
 ) -> DataFrame:
     """Streaming transformer health over the silver snapshot stream."""
-    agg = _windowed(transformers, window_minutes, lateness).agg(
-        F.sum(as_decimal("load_pct")).alias("_pct_sum"),
-        F.count("load_pct").alias("_pct_n"),
-        F.max("load_pct").alias("_pct_max"),
-        F.sum(as_decimal("load_kw")).alias("_kw_sum"),
-        F.count("load_kw").alias("_kw_n"),
-        F.max("load_kw").alias("_kw_max"),
-        F.count_if(F.col("is_offline")).alias("_offline_n"),
-        F.count(F.lit(1)).alias("snapshot_count"),
-    )
-    minutes = F.lit(window_minutes).cast("decimal(12,0)")
-    offline = ratio_half_up(F.col("_offline_n") * F.lit(cadence_s), F.lit(60), 1)
-    health = agg.withColumn("offline_minutes", offline).select(
-        "transformer_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        ratio_half_up(F.col("_pct_sum"), F.col("_pct_n"), 2).alias("avg_load_pct"),
-        round_half_up(as_decimal("_pct_max"), 2).alias("peak_load_pct"),
-        ratio_half_up(F.col("_kw_sum"), F.col("_kw_n"), 2).alias("avg_load_kw"),
-        round_half_up(as_decimal("_kw_max"), 2).alias("peak_load_kw"),
-        "offline_minutes",
-        ratio_half_up(
-            (minutes - as_decimal("offline_minutes", 4)) * F.lit(100), minutes, 2
-        ).alias("uptime_pct"),
-        "snapshot_count",
-    )
+    agg = _windowed(transformers, window_minutes, lateness).agg(*health_aggregates())
+    flat = agg.select("*", F.col("w.start").alias("window_start")).drop("w")
+    health = finish_window_health(flat, window_minutes, cadence_s)
     loc = locations.select("transformer_id", "area_name", "service_band")
     return health.join(loc, "transformer_id", "left").select(*HEALTH_COLUMNS)
 
