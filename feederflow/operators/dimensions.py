@@ -6,12 +6,23 @@ case-folded, so later joins and groupings use the values exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feederflow.operators.quality import checked_int
 
 
+def literal_dimension(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """A dimension given as literal rows in its landing schema.
+
+    For small, hand-maintained dimensions (a handful of transformers or
+    bands); larger ones are read from their tables.
+    """
+    from feederflow.sources.schemas import landing_schema
+
+    return spark.createDataFrame(rows, landing_schema(name))
+
+
 def dim_locations(feeder_locations: DataFrame) -> DataFrame:
     """Location dimension: one row per transformer, id as int."""
     return feeder_locations.select(

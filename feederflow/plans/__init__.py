@@ -13,7 +13,12 @@ from feederflow.plans.incremental import (
     write_billing_table,
 )
 
+from feederflow.plans.views import register_pipeline_views, register_stored_views, register_views
+
 __all__ = [
+    "register_pipeline_views",
+    "register_stored_views",
+    "register_views",
     "TABLES",
     "grid_refresh",
     "pipeline_frames",

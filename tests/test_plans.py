@@ -68,3 +68,19 @@ def test_incremental_billing_equals_full_rebuild(spark, data_dir):
     untouched = [d for d in before if d[len("date="):] not in touched]
     assert untouched and all(before[d] == after[d] for d in untouched)
     assert_same_rows(read_billing_table(spark, path).collect(), jobs.billing_summary(spark, folder).collect())
+
+
+def test_sql_over_views_matches_dataframe_jobs(spark, sample):
+    from feederflow.plans.views import ENERGY_BY_AREA_SQL, OUTAGE_FREQUENCY_SQL, register_pipeline_views
+
+    names = register_pipeline_views(spark, LandingPaths.in_folder(sample))
+    assert len(names) == 13
+    assert_same_rows(spark.sql(ENERGY_BY_AREA_SQL).collect(), jobs.energy_by_area(spark, sample).collect(), rel=1e-9)
+    assert_same_rows(spark.sql(OUTAGE_FREQUENCY_SQL).collect(), jobs.outage_frequency(spark, sample).collect(), rel=1e-9)
+
+
+def test_literal_dimension(spark):
+    from feederflow.operators.dimensions import dim_locations, literal_dimension
+
+    loc = dim_locations(literal_dimension(spark, "feeder_locations", [(1, "Harbour Flats", 6.5, 3.3, "A")]))
+    assert [tuple(r) for r in loc.collect()] == [(1, "Harbour Flats", 6.5, 3.3, "A")]
