@@ -108,28 +108,47 @@ def snapshot_load_reconcile(
 
 # ------------------------------------------------------------- outages ---
 
-def breaker_events_from_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Trips at online -> offline changes, recloses at the first online snapshot.
-
-    Per transformer, snapshots are ordered by event time, ingestion time and
-    online before offline; the state before the first snapshot is online.
-    The previous snapshot comes from ``sequence.previous_within`` (segmented,
-    skew-safe).  Event ids follow ``EVT_<transformer>_<epoch ms>_<suffix>``
-    with a deterministic suffix: 1 for a trip, 2 for a reclose, then the
-    event's position among same-millisecond events of that kind.
-    """
-    state = snapshots.select(
+def snapshot_states(snapshots: DataFrame) -> DataFrame:
+    """Snapshots reduced to what the event derivation needs: id, times, offline."""
+    return snapshots.select(
         F.col("transformer_id").cast("long").alias("transformer_id"),
         "event_time",
         "ingestion_time",
         F.col("status").eqNullSafe(F.lit(OFFLINE)).alias("_off"),
     )
-    order = [F.col("event_time"), F.col("ingestion_time"), F.col("_off")]
-    order_key = F.struct("event_time", "ingestion_time", "_off")
+
+
+STATE_ORDER = ("event_time", "ingestion_time", "_off")
+
+
+def breaker_events_from_snapshots(
+    snapshots: DataFrame, initial: DataFrame | None = None, with_ingestion: bool = False
+) -> DataFrame:
+    """Trips at online -> offline changes, recloses at the first online snapshot.
+
+    Per transformer, snapshots are ordered by event time, ingestion time and
+    online before offline; the state before the first snapshot is online, or
+    the ``_off`` value ``initial`` gives per ``transformer_id`` (used when only
+    a suffix of a transformer's history is recomputed).  The previous
+    snapshot comes from ``sequence.previous_within`` (segmented, skew-safe).
+    Event ids follow ``EVT_<transformer>_<epoch ms>_<suffix>`` with a
+    deterministic suffix: 1 for a trip, 2 for a reclose, then the event's
+    position among same-millisecond events of that kind.
+    """
+    state = snapshot_states(snapshots)
+    order = [F.col(c) for c in STATE_ORDER]
     with_prev = previous_within(
-        state, ["transformer_id"], order, order_key, "event_time", ["_off"], "_prev"
+        state, ["transformer_id"], order, F.struct(*STATE_ORDER), "event_time", ["_off"], "_prev"
     )
-    prev_off = F.coalesce(F.col("_prev._off"), F.lit(False))
+    prev = F.col("_prev._off")
+    if initial is not None:
+        with_prev = with_prev.join(
+            initial.select("transformer_id", F.col("_off").alias("_initial_off")),
+            "transformer_id",
+            "left",
+        )
+        prev = F.coalesce(prev, F.col("_initial_off"))
+    prev_off = F.coalesce(prev, F.lit(False))
     events = with_prev.select(
         "transformer_id",
         "event_time",

@@ -25,17 +25,25 @@ touched transformers' histories, not to the whole table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from feederflow.operators.facts import fact_grid_events
 from feederflow.operators.outages import OUTAGE_COLUMNS, outage_log
-from feederflow.operators.telemetry import breaker_events_from_snapshots
+from feederflow.functions.timeutil import utc_date
+from feederflow.operators.telemetry import (
+    STATE_ORDER,
+    breaker_events_from_snapshots,
+    snapshot_states,
+)
 
 DEFAULT_BUCKETS = 64
 _BUCKET = "_bucket"
+_DAY = "_day"
 
 
 def transformer_bucket(col: str, buckets: int):
@@ -127,6 +135,96 @@ def read_outage_log_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/outage_log").select(*OUTAGE_COLUMNS)
 
 
+class IncrementalBreakerEvents:
+    """``foreachBatch`` function deriving breaker events from snapshots by day.
+
+    Status changes depend only on the previous snapshot, so a micro-batch can
+    only change events from the earliest day it touches onwards.  Per
+    transformer hash bucket, the batch's earliest UTC day is the cut; the
+    bucket's snapshots from that day on are re-read (partition pruning on
+    ``(_bucket, _day)``), the state at the cut comes from a table holding each
+    transformer's last status per day, and the events and day states of
+    those ``(bucket, day)`` partitions are rewritten.  Work per batch is
+    proportional to the days it touches, not to the history.  Every rewritten
+    partition also gets one marker row with null event columns, so a day whose
+    events disappear (a late snapshot moving a trip to an earlier day) is
+    emptied rather than left stale; readers drop marker rows.
+    """
+
+    def __init__(self, out_dir: str, buckets: int = DEFAULT_BUCKETS):
+        out_dir = out_dir.rstrip("/")
+        self.history = f"{out_dir}/_state/snapshots"
+        self.day_last = f"{out_dir}/_state/day_last_status"
+        self.output = f"{out_dir}/breaker_events"
+        self.buckets = buckets
+
+    def _partitioned(self, df: DataFrame, key: str, time_col: str) -> DataFrame:
+        return df.withColumn(_BUCKET, transformer_bucket(key, self.buckets)).withColumn(
+            _DAY, utc_date(time_col)
+        )
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch_dir = f"{self.history}/batch_id={batch_id}"
+        self._partitioned(batch, "transformer_id", "event_time").write.mode("overwrite").partitionBy(
+            _BUCKET, _DAY
+        ).parquet(batch_dir)
+        # One row per touched bucket (at most ``buckets``): the earliest day it touches.
+        cuts = spark.read.parquet(batch_dir).groupBy(_BUCKET).agg(F.min(_DAY).alias("d")).collect()
+        if not cuts:
+            return
+        from_cut = reduce(
+            lambda a, b: a | b,
+            [(F.col(_BUCKET) == r[_BUCKET]) & (F.col(_DAY) >= F.lit(r["d"])) for r in cuts],
+        )
+        before_cut = reduce(
+            lambda a, b: a | b,
+            [(F.col(_BUCKET) == r[_BUCKET]) & (F.col(_DAY) < F.lit(r["d"])) for r in cuts],
+        )
+        recent = (
+            spark.read.option("basePath", self.history).parquet(self.history)
+            .filter(from_cut)
+            .drop("batch_id")
+        )
+        initial = None
+        try:
+            earlier = spark.read.option("basePath", self.day_last).parquet(self.day_last).filter(before_cut)
+            initial = earlier.groupBy("transformer_id").agg(F.max_by("_off", _DAY).alias("_off"))
+        except AnalysisException:
+            initial = None  # first batch: no earlier days stored yet
+        events = self._partitioned(
+            breaker_events_from_snapshots(recent, initial), "transformer_id", "event_time"
+        )
+        markers = recent.select(_BUCKET, _DAY).distinct().select(
+            F.lit(None).cast("string").alias("event_id"),
+            F.lit(None).cast("long").alias("transformer_id"),
+            F.lit(None).cast("string").alias("event_type"),
+            F.lit(None).cast("timestamp").alias("event_time"),
+            _BUCKET,
+            _DAY,
+        )
+        (
+            events.unionByName(markers).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_BUCKET, _DAY)
+            .parquet(self.output)
+        )
+        order = F.struct(*STATE_ORDER)
+        day_last = (
+            snapshot_states(recent.drop(_BUCKET, _DAY))
+            .withColumn(_DAY, utc_date("event_time"))
+            .groupBy("transformer_id", _DAY)
+            .agg(F.max_by("_off", order).alias("_off"))
+            .withColumn(_BUCKET, transformer_bucket("transformer_id", self.buckets))
+        )
+        (
+            day_last.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_BUCKET, _DAY)
+            .parquet(self.day_last)
+        )
+
+
 def run_breaker_event_stream(
     spark: SparkSession,
     snapshots: DataFrame,
@@ -137,19 +235,14 @@ def run_breaker_event_stream(
 ) -> StreamingQuery:
     """Maintain ``<out_dir>/breaker_events`` from a stream of raw snapshots."""
     out_dir = out_dir.rstrip("/")
-    sink = KeyedRecompute(
-        f"{out_dir}/_state/snapshots",
-        f"{out_dir}/breaker_events",
-        "transformer_id",
-        "transformer_id",
-        breaker_events_from_snapshots,
-        buckets,
-    )
+    sink = IncrementalBreakerEvents(out_dir, buckets)
     return _start(snapshots, sink, f"{out_dir}/_checkpoints/breaker_events", available_now, interval)
 
 
 def read_breaker_event_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The streamed breaker events with their published columns."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/breaker_events").select(
-        "event_id", "transformer_id", "event_type", "event_time"
+    return (
+        spark.read.parquet(f"{out_dir.rstrip('/')}/breaker_events")
+        .filter(F.col("event_id").isNotNull())
+        .select("event_id", "transformer_id", "event_type", "event_time")
     )
