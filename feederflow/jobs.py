@@ -174,6 +174,17 @@ def daily_peak_load(spark, folder):
     return demand.daily_peak_load(Inputs(spark, folder).area_demand())
 
 
+def hourly_load_profile(spark, folder):
+    """Mean and peak load per transformer and UTC hour of day."""
+    return demand.hourly_load_profile(Inputs(spark, folder).area_demand())
+
+
+def area_reliability(spark, folder):
+    """Customer interruptions and minutes per area (SAIFI / SAIDI style)."""
+    i = Inputs(spark, folder)
+    return outages.area_reliability(i.outage_log(), i.meters(), i.locations())
+
+
 def outage_frequency(spark, folder):
     """Outage count, mean duration and downtime per area and band."""
     return outages.outage_frequency(Inputs(spark, folder).outage_log())

@@ -264,3 +264,27 @@ def demand_map(demand: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc_nulls_last("avg_total_load_kw"))
     )
+
+
+def hourly_load_profile(demand: DataFrame) -> DataFrame:
+    """Typical load per transformer and UTC hour of day, from the 15-minute windows.
+
+    Mean and peak window load, mean load % and the number of windows that
+    start in each hour of the day over the whole history: the daily shape a
+    planner compares with the rating (evening peaks, night troughs).
+    """
+    hour = F.call_function("div", F.pmod(F.unix_micros("window_start"), F.lit(86_400_000_000)),
+                           F.lit(3_600_000_000)).cast("int")
+    return (
+        demand.withColumn("hour_of_day", hour)
+        .groupBy("transformer_id", "hour_of_day")
+        .agg(
+            F.first("area_name", ignorenulls=True).alias("area_name"),
+            F.avg("total_load_kw").alias("avg_load_kw"),
+            F.max("total_load_kw").alias("peak_load_kw"),
+            F.avg("load_pct").alias("avg_load_pct"),
+            F.count(F.lit(1)).alias("window_count"),
+        )
+        .select("transformer_id", "area_name", "hour_of_day", "avg_load_kw", "peak_load_kw",
+                "avg_load_pct", "window_count")
+    )

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feederflow.functions.rounding import as_decimal, ratio_half_up
+from feederflow.functions.rounding import as_decimal, exact_units, ratio_half_up
 from feederflow.functions.timeutil import period_start, utc_date, whole_seconds
 from feederflow.operators.facts import RECLOSE, TRIP
 from feederflow.operators.sequence import next_within, rank_within
@@ -265,3 +265,52 @@ def offline_minutes_reconcile(snapshots: DataFrame, log: DataFrame) -> DataFrame
         log_min.cast("double").alias("log_outage_minutes"),
         (snap_min - log_min).cast("double").alias("difference_minutes"),
     )
+
+
+def meters_per_transformer(meters: DataFrame) -> DataFrame:
+    """Distinct meters that ever reported on each transformer (two-level count)."""
+    pairs = meters.groupBy("transformer_id", "meter_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("transformer_id").agg(F.count("meter_id").alias("meters"))
+
+
+def area_reliability(log: DataFrame, meters: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer-weighted reliability per area (SAIFI / SAIDI style).
+
+    Customers of a transformer are the distinct meters that reported on it; an
+    area's customers are summed over its transformers (transformers without a
+    location form the null area).  Every outage-log row interrupts its
+    transformer's customers; customer minutes weight each known duration by
+    them (open outages add interruptions but no minutes).  ``saifi`` is
+    interruptions per customer and ``saidi`` customer minutes per customer.
+    """
+    per_tx = meters_per_transformer(meters).join(
+        locations.select("transformer_id", "area_name"), "transformer_id", "left"
+    )
+    customers = per_tx.groupBy("area_name").agg(F.sum("meters").alias("customers"))
+    hits = (
+        log.join(meters_per_transformer(meters), "transformer_id", "left")
+        .withColumn("_affected", F.coalesce(F.col("meters"), F.lit(0)))
+        .groupBy("area_name")
+        .agg(
+            F.count(F.lit(1)).alias("outage_count"),
+            F.sum("_affected").alias("customer_interruptions"),
+            F.sum(
+                F.when(F.col("duration_minutes").isNotNull(),
+                       exact_units("duration_minutes", 2) * F.col("_affected"))
+            ).alias("_cm_units"),
+        )
+    )
+    both = customers.join(hits, customers["area_name"].eqNullSafe(hits["area_name"]), "full_outer")
+    area = F.coalesce(customers["area_name"], hits["area_name"])
+    cust = F.coalesce(F.col("customers"), F.lit(0)).cast("long")
+    interruptions = F.coalesce(F.col("customer_interruptions"), F.lit(0)).cast("long")
+    minutes = F.col("_cm_units").cast("double") / F.lit(100.0)
+    return both.select(
+        area.alias("area_name"),
+        cust.alias("customers"),
+        F.coalesce(F.col("outage_count"), F.lit(0)).cast("long").alias("outage_count"),
+        interruptions.alias("customer_interruptions"),
+        minutes.alias("customer_minutes"),
+        F.when(cust > 0, interruptions / cust).alias("saifi"),
+        F.when(cust > 0, minutes / cust).alias("saidi"),
+    )
