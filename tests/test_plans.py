@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from feederflow import jobs
-from feederflow.plans import refresh
 from feederflow.plans.incremental import read_billing_table, refresh_billing_dates, write_billing_table
 from feederflow.sources.readers import read_landing
 from feederflow.sources.tables import LandingPaths
