@@ -2,39 +2,37 @@
 
 The outage log pairs a transformer's n-th trip with its n-th reclose, and
 breaker events mirror a transformer's status changes; one late row can change
-every later pair or event of its transformer.  These streams therefore keep
-each transformer's history as state and recompute that transformer's rows
-whenever new rows for it arrive:
-
-1. each micro-batch is appended to a history table, hash-bucketed by
-   transformer (``<state>/batch_id=<n>/_bucket=<k>``); rewriting the batch's
-   own folder makes a replayed batch idempotent;
-2. the buckets touched by the batch (at most ``buckets`` small integers) are
-   read back from the history with partition pruning and recomputed with the
-   batch operator;
-3. the output table, also partitioned by bucket, is rewritten with dynamic
-   partition overwrite, replacing exactly the touched buckets.
-
-The history table and the query checkpoint both live on shared storage, so
-a stop and restart (or a lost executor) resumes where the last committed
-batch ended, and the output after any sequence of increments equals the
-batch operator over all rows.  Each batch's work is proportional to the
-touched transformers' histories, not to the whole table.
+later pairs or events of its transformer.  Both streams run in
+``foreachBatch`` and keep their state as Parquet tables on shared storage,
+partitioned by transformer hash bucket and UTC day:
+
+* each micro-batch is first stored in its own history folder
+  (``batch_id=<n>``), so a replayed batch rewrites rather than duplicates it;
+* per touched bucket, the batch's earliest day is the cut: nothing before it
+  can change, so only the days from the cut on are re-read (partition
+  pruning) and recomputed, starting from a small per-(transformer, day)
+  summary of everything before the cut;
+* results are written with dynamic partition overwrite (breaker events) or
+  appended to a changelog read through a latest-version view (outage log).
+
+With the query checkpoint on the same storage, a stop and restart or a lost
+executor resumes after the last committed batch, and the tables after any
+sequence of increments equal the batch operators over all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feederflow.operators.facts import fact_grid_events
-from feederflow.operators.outages import OUTAGE_COLUMNS, outage_log
 from feederflow.functions.timeutil import utc_date
+from feederflow.operators.facts import RECLOSE, TRIP, fact_grid_events
+from feederflow.operators.outages import OUTAGE_COLUMNS, duration_minutes
+from feederflow.operators.sequence import rank_within
 from feederflow.operators.telemetry import (
     STATE_ORDER,
     breaker_events_from_snapshots,
@@ -51,61 +49,179 @@ def transformer_bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col).cast("long")), F.lit(buckets)).cast("int")
 
 
-class KeyedRecompute:
-    """``foreachBatch`` function maintaining a per-key recomputed table."""
-
-    def __init__(
-        self,
-        state_path: str,
-        output_path: str,
-        input_key: str,
-        output_key: str,
-        recompute: Callable[[DataFrame], DataFrame],
-        buckets: int = DEFAULT_BUCKETS,
-    ):
-        self.state_path = state_path.rstrip("/")
-        self.output_path = output_path.rstrip("/")
-        self.input_key = input_key
-        self.output_key = output_key
-        self.recompute = recompute
+def _start(
+    stream: DataFrame, sink, checkpoint: str, available_now: bool, interval: str
+) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=interval
+    )
+    return writer.start()
+
+
+def _any(conditions: list[Column]) -> Column:
+    return reduce(lambda a, b: a | b, conditions)
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.option("basePath", path).parquet(path)
+    except AnalysisException:
+        return None  # nothing stored yet
+
+
+class IncrementalOutageLog:
+    """``foreachBatch`` function maintaining the rank-paired outage log.
+
+    State, all partitioned by transformer hash bucket and UTC day:
+
+    * ``events``: the trips and recloses received, one folder per batch;
+    * ``ranked``: the same events with their per-transformer rank by kind;
+    * ``day_counts``: trips and recloses per transformer and day.
+
+    A batch whose earliest event in bucket ``b`` falls on day ``D`` cannot
+    change the ranks of events before ``D``.  With ``a`` trips and ``r``
+    recloses before ``D``, rows of trips ranked up to ``m = min(a, r)`` keep
+    both ends; every other row is rebuilt from the events of days ``>= D``
+    (re-ranked on top of ``a`` and ``r``) and the unmatched events just
+    before ``D``, which are the last ``|a - r|`` events of the longer kind and
+    are read from ``ranked`` starting at the day the ``(m + 1)``-th of them
+    falls on.  Rebuilt rows are appended to a changelog keyed by
+    (transformer, trip rank); the table is the latest version of each key.
+    Work per batch follows the days the batch touches and the unmatched
+    events, not the history.
+    """
+
+    def __init__(self, out_dir: str, locations: DataFrame, buckets: int = DEFAULT_BUCKETS):
+        out_dir = out_dir.rstrip("/")
+        self.events = f"{out_dir}/_state/events"
+        self.ranked = f"{out_dir}/_state/ranked"
+        self.counts = f"{out_dir}/_state/day_counts"
+        self.changes = f"{out_dir}/outage_changes"
+        self.locations = locations
         self.buckets = buckets
 
+    @staticmethod
+    def _write_days(df: DataFrame, path: str) -> None:
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_BUCKET, _DAY)
+            .parquet(path)
+        )
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch_dir = f"{self.state_path}/batch_id={batch_id}"
-        staged = batch.withColumn(_BUCKET, transformer_bucket(self.input_key, self.buckets))
-        staged.write.mode("overwrite").partitionBy(_BUCKET).parquet(batch_dir)
-        touched = [
-            r[0]
-            for r in spark.read.parquet(batch_dir).select(_BUCKET).distinct().collect()
-        ]
-        if not touched:
+        kinds = (
+            fact_grid_events(batch)
+            .filter(F.col("event_type").isin(TRIP, RECLOSE))
+            .select(
+                "transformer_id",
+                "event_id",
+                "event_time",
+                F.when(F.col("event_type") == TRIP, F.lit("T")).otherwise(F.lit("R")).alias("kind"),
+                transformer_bucket("transformer_id", self.buckets).alias(_BUCKET),
+                utc_date("event_time").alias(_DAY),
+            )
+        )
+        batch_dir = f"{self.events}/batch_id={batch_id}"
+        kinds.write.mode("overwrite").partitionBy(_BUCKET, _DAY).parquet(batch_dir)
+        # One row per touched bucket (at most ``buckets``): its earliest touched day.
+        touched = spark.read.parquet(batch_dir).groupBy(_BUCKET).agg(F.min(_DAY).alias("d"))
+        cuts = {r[_BUCKET]: r["d"] for r in touched.collect()}
+        if not cuts:
             return
-        history = (
-            spark.read.option("basePath", self.state_path)
-            .parquet(self.state_path)
-            .filter(F.col(_BUCKET).isin(touched))
-            .drop(_BUCKET, "batch_id")
+        from_cut = _any([(F.col(_BUCKET) == b) & (F.col(_DAY) >= F.lit(d)) for b, d in cuts.items()])
+        before_cut = _any([(F.col(_BUCKET) == b) & (F.col(_DAY) < F.lit(d)) for b, d in cuts.items()])
+
+        offsets = self._offsets(spark, before_cut)
+        recent = (
+            spark.read.option("basePath", self.events).parquet(self.events)
+            .filter(from_cut)
+            .drop("batch_id")
         )
-        result = self.recompute(history).withColumn(
-            _BUCKET, transformer_bucket(self.output_key, self.buckets)
+        local = rank_within(
+            recent, ["transformer_id", "kind"], [F.col("event_time"), F.col("event_id")],
+            "event_time", "_local",
         )
-        (
-            result.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_BUCKET)
-            .parquet(self.output_path)
+        base = F.when(F.col("kind") == "T", F.col("_a")).otherwise(F.col("_r"))
+        ranked_recent = (
+            local.join(offsets.select("transformer_id", "_a", "_r"), "transformer_id", "left")
+            .withColumn("rank", (F.col("_local") + F.coalesce(base, F.lit(0))).cast("long"))
+            .select("transformer_id", "kind", "event_id", "event_time", "rank", _BUCKET, _DAY)
+        )
+        self._emit(ranked_recent, self._tail(spark, offsets, cuts), batch_id)
+        self._write_days(ranked_recent, self.ranked)
+        counts = recent.groupBy("transformer_id", _BUCKET, _DAY).agg(
+            F.count_if(F.col("kind") == "T").alias("trips"),
+            F.count_if(F.col("kind") == "R").alias("recloses"),
         )
+        self._write_days(counts, self.counts)
 
+    def _offsets(self, spark: SparkSession, before_cut: Column) -> DataFrame:
+        """Per transformer before the cut: trips ``_a``, recloses ``_r``,
+        ``_m = min``, and the first day holding an event ranked above ``_m``."""
+        stored = _read_or_none(spark, self.counts)
+        if stored is None:
+            schema = "transformer_id int, _bucket int, _a long, _r long, _m long, _tail_day date"
+            return spark.createDataFrame([], schema)
+        whole = Window.partitionBy("transformer_id")
+        running = whole.orderBy(_DAY).rowsBetween(Window.unboundedPreceding, 0)
+        c = stored.filter(before_cut).select(
+            "transformer_id", _BUCKET, _DAY,
+            F.sum("trips").over(whole).alias("_a"),
+            F.sum("recloses").over(whole).alias("_r"),
+            F.sum("trips").over(running).alias("_cum_t"),
+            F.sum("recloses").over(running).alias("_cum_r"),
+        ).withColumn("_m", F.least("_a", "_r"))
+        past_m = (F.col("_cum_t") > F.col("_m")) | (F.col("_cum_r") > F.col("_m"))
+        return c.groupBy("transformer_id", _BUCKET).agg(
+            F.first("_a").alias("_a"),
+            F.first("_r").alias("_r"),
+            F.first("_m").alias("_m"),
+            F.min(F.when(past_m, F.col(_DAY))).alias("_tail_day"),
+        )
 
-def _start(
-    stream: DataFrame, sink: KeyedRecompute, checkpoint: str, available_now: bool, interval: str
-) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=interval
-    )
-    return writer.start()
+    def _tail(self, spark: SparkSession, offsets: DataFrame, cuts: dict) -> DataFrame | None:
+        """Ranked events before the cut that lie above ``_m`` (unmatched at the cut)."""
+        starts = (
+            offsets.filter(F.col("_tail_day").isNotNull())
+            .groupBy(_BUCKET).agg(F.min("_tail_day").alias("s"))
+            .collect()
+        )
+        stored = _read_or_none(spark, self.ranked)
+        if not starts or stored is None:
+            return None
+        days = _any([
+            (F.col(_BUCKET) == r[_BUCKET]) & (F.col(_DAY) >= F.lit(r["s"]))
+            & (F.col(_DAY) < F.lit(cuts[r[_BUCKET]]))
+            for r in starts
+        ])
+        return (
+            stored.filter(days)
+            .join(offsets.select("transformer_id", "_m"), "transformer_id", "inner")
+            .filter(F.col("rank") > F.col("_m"))
+            .select("transformer_id", "kind", "event_id", "event_time", "rank", _BUCKET, _DAY)
+        )
+
+    def _emit(self, ranked_recent: DataFrame, tail: DataFrame | None, batch_id: int) -> None:
+        events = ranked_recent if tail is None else ranked_recent.unionByName(tail)
+        trips = events.filter(F.col("kind") == "T").select(
+            "transformer_id", "rank", F.col("event_id").alias("trip_event_id"),
+            F.col("event_time").alias("outage_start"),
+        )
+        recloses = events.filter(F.col("kind") == "R").select(
+            "transformer_id", "rank", F.col("event_id").alias("reclose_event_id"),
+            F.col("event_time").alias("outage_end"),
+        )
+        rows = trips.join(recloses, ["transformer_id", "rank"], "left").withColumn(
+            "duration_minutes", duration_minutes(F.col("outage_start"), F.col("outage_end"))
+        )
+        loc = self.locations.select("transformer_id", "area_name", "service_band", "latitude", "longitude")
+        out = rows.join(loc, "transformer_id", "left").select(
+            *OUTAGE_COLUMNS, F.col("rank").alias("trip_rank")
+        )
+        out.write.mode("overwrite").parquet(f"{self.changes}/batch_id={batch_id}")
 
 
 def run_outage_log_stream(
@@ -117,22 +233,20 @@ def run_outage_log_stream(
     interval: str = "1 minute",
     buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
-    """Maintain ``<out_dir>/outage_log`` from a stream of raw breaker events."""
+    """Maintain the outage log under ``out_dir`` from a stream of raw breaker events."""
     out_dir = out_dir.rstrip("/")
-    sink = KeyedRecompute(
-        f"{out_dir}/_state/grid_events",
-        f"{out_dir}/outage_log",
-        "asset_id",
-        "transformer_id",
-        lambda history: outage_log(fact_grid_events(history), locations),
-        buckets,
-    )
+    sink = IncrementalOutageLog(out_dir, locations, buckets)
     return _start(events, sink, f"{out_dir}/_checkpoints/outage_log", available_now, interval)
 
 
 def read_outage_log_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The streamed outage log with its published columns."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/outage_log").select(*OUTAGE_COLUMNS)
+    """The streamed outage log: the latest version of each (transformer, trip rank)."""
+    changes = spark.read.parquet(f"{out_dir.rstrip('/')}/outage_changes")
+    values = [c for c in OUTAGE_COLUMNS if c != "transformer_id"]
+    latest = changes.groupBy("transformer_id", "trip_rank").agg(
+        F.max_by(F.struct(*values), "batch_id").alias("row")
+    )
+    return latest.select("transformer_id", "row.*").select(*OUTAGE_COLUMNS)
 
 
 class IncrementalBreakerEvents:
@@ -173,25 +287,19 @@ class IncrementalBreakerEvents:
         cuts = spark.read.parquet(batch_dir).groupBy(_BUCKET).agg(F.min(_DAY).alias("d")).collect()
         if not cuts:
             return
-        from_cut = reduce(
-            lambda a, b: a | b,
-            [(F.col(_BUCKET) == r[_BUCKET]) & (F.col(_DAY) >= F.lit(r["d"])) for r in cuts],
-        )
-        before_cut = reduce(
-            lambda a, b: a | b,
-            [(F.col(_BUCKET) == r[_BUCKET]) & (F.col(_DAY) < F.lit(r["d"])) for r in cuts],
-        )
+        from_cut = _any([(F.col(_BUCKET) == r[_BUCKET]) & (F.col(_DAY) >= F.lit(r["d"])) for r in cuts])
+        before_cut = _any([(F.col(_BUCKET) == r[_BUCKET]) & (F.col(_DAY) < F.lit(r["d"])) for r in cuts])
         recent = (
             spark.read.option("basePath", self.history).parquet(self.history)
             .filter(from_cut)
             .drop("batch_id")
         )
+        stored = _read_or_none(spark, self.day_last)
         initial = None
-        try:
-            earlier = spark.read.option("basePath", self.day_last).parquet(self.day_last).filter(before_cut)
-            initial = earlier.groupBy("transformer_id").agg(F.max_by("_off", _DAY).alias("_off"))
-        except AnalysisException:
-            initial = None  # first batch: no earlier days stored yet
+        if stored is not None:
+            initial = stored.filter(before_cut).groupBy("transformer_id").agg(
+                F.max_by("_off", _DAY).alias("_off")
+            )
         events = self._partitioned(
             breaker_events_from_snapshots(recent, initial), "transformer_id", "event_time"
         )

@@ -75,3 +75,53 @@ def test_outage_log_stream_reranks_after_late_events(spark):
     everything = events(spark, first + late)
     want = outages.outage_log(facts.fact_grid_events(everything), loc).collect()
     assert_same_rows(read_outage_log_table(spark, f"{root}/out").collect(), want)
+
+
+def test_outage_log_stream_matches_batch_after_every_increment(spark):
+    import random
+
+    rnd = random.Random(21)
+    rows = []
+    for i in range(160):
+        t = rnd.choice([1, 1, 2, 3, 4])
+        kind = rnd.choices(["breaker_trip", "breaker_reclose", "inspection"], [5, 4, 1])[0]
+        rows.append((f"e{i:03d}", t, kind, rnd.randint(0, 7 * DAY)))
+    rows += rows[:6]  # repeats delivered again
+    # mostly in time order, with some rows landing in a later increment (late)
+    rows.sort(key=lambda r: r[3] + (rnd.random() < 0.25) * rnd.randint(0, 4 * DAY))
+    parts = [rows[i * len(rows) // 5:(i + 1) * len(rows) // 5] for i in range(5)]
+    root = tempfile.mkdtemp(prefix="stream-outage-rand-")
+    landing = f"{root}/landing"
+    loc = dimensions.dim_locations(locations(spark))
+    seen = []
+    for part in parts:
+        seen += part
+        _land(events(spark, part), landing)
+        stream = stream_landing(spark, "breaker_events", landing)
+        run_outage_log_stream(spark, stream, loc, f"{root}/out", buckets=2).awaitTermination()
+        want = outages.outage_log(facts.fact_grid_events(events(spark, seen)), loc).collect()
+        assert_same_rows(read_outage_log_table(spark, f"{root}/out").collect(), want)
+
+
+def test_breaker_event_stream_matches_batch_after_every_increment(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(200):
+        t = rnd.choice([1, 1, 2, 3])
+        s = rnd.randint(0, 6 * DAY)
+        status = rnd.choices(["online", "offline", "OFFLINE", None], [6, 3, 1, 1])[0]
+        rows.append((t, s, 1.0, 500, status, s + rnd.choice([10, 10, 10, 2 * DAY])))
+    rows.sort(key=lambda r: r[5])
+    root = tempfile.mkdtemp(prefix="stream-breaker-rand-")
+    landing = f"{root}/landing"
+    seen = []
+    for i in range(4):
+        part = rows[i * 50:(i + 1) * 50]
+        seen += part
+        _land(snapshots(spark, part), landing)
+        stream = stream_landing(spark, "transformer_snapshots", landing)
+        run_breaker_event_stream(spark, stream, f"{root}/out", buckets=2).awaitTermination()
+        want = telemetry.breaker_events_from_snapshots(snapshots(spark, seen)).collect()
+        assert_same_rows(read_breaker_event_table(spark, f"{root}/out").collect(), want)
