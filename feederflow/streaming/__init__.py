@@ -9,7 +9,11 @@ from feederflow.streaming.ingest import (
     run_silver_ingest,
 )
 from feederflow.streaming.stateful import run_breaker_event_stream, run_outage_log_stream
-from feederflow.streaming.windows import run_area_demand_stream, run_health_stream
+from feederflow.streaming.windows import (
+    run_area_demand_stream,
+    run_capacity_stream,
+    run_health_stream,
+)
 
 __all__ = [
     "FACT_BUILDERS",
@@ -19,5 +23,6 @@ __all__ = [
     "run_breaker_event_stream",
     "run_outage_log_stream",
     "run_area_demand_stream",
+    "run_capacity_stream",
     "run_health_stream",
 ]

@@ -7,15 +7,19 @@ count every row).  Aggregate state holds exact decimal sums and counts per
 open (transformer, window), so memory is bounded by the open windows.
 
 Area demand needs each transformer's capacity over its *whole* snapshot
-history, which a stream cannot aggregate within a window, so every
-micro-batch joins the closed windows with the capacity computed from the
-current silver transformer table (``foreachBatch``); the batch is written
-to ``<output>/batch_id=<n>`` with overwrite, so a replayed batch replaces its
-own output instead of duplicating it.
+history, which a window cannot hold, so a second stream keeps the running
+maximum per transformer in Spark's state store and publishes it as a small
+versioned table; every demand micro-batch joins its closed windows with the
+newest version (``foreachBatch``) and writes ``<output>/batch_id=<n>`` with
+overwrite, so a replayed batch replaces its own output instead of
+duplicating it.
 """
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,11 +32,9 @@ from feederflow.operators.demand import (
     POWER_SCALE,
     VOLTAGE_SCALE,
     finish_window_demand,
-    transformer_capacity,
     with_headroom,
 )
 from feederflow.operators.health import HEALTH_COLUMNS, finish_window_health, health_aggregates
-from feederflow.sources.readers import read_table
 
 
 def _windowed(stream: DataFrame, window_minutes: int, lateness: str) -> DataFrame:
@@ -64,22 +66,72 @@ def demand_window_stream(
     return finish_window_demand(flat, window_minutes)
 
 
+def run_capacity_stream(
+    spark: SparkSession,
+    transformers: DataFrame,
+    capacity_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Largest rating per transformer over the whole snapshot stream.
+
+    Spark's state store keeps one maximum per transformer; each micro-batch
+    publishes the complete (transformer-sized) result as a new version folder
+    ``<capacity_dir>/batch_id=<n>``, so readers never see a half-written table.
+    """
+    capacity = transformers.groupBy("transformer_id").agg(F.max("capacity_kva").alias("capacity_kva"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{capacity_dir}/batch_id={batch_id}")
+
+    writer = (
+        capacity.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=interval
+    )
+    return writer.start()
+
+
+def latest_capacity(spark: SparkSession, capacity_dir: str) -> DataFrame | None:
+    """The newest complete capacity version, or None before the first one."""
+    try:
+        versions = spark.read.parquet(capacity_dir)
+    except AnalysisException:
+        return None
+    ids = {int(m.group(1)) for f in versions.inputFiles() if (m := re.search(r"batch_id=(\d+)/", f))}
+    if not ids:
+        return None
+    return spark.read.parquet(f"{capacity_dir}/batch_id={max(ids)}")
+
+
 def run_area_demand_stream(
     spark: SparkSession,
     meters: DataFrame,
-    transformers_path: str,
+    capacity_dir: str,
     locations: DataFrame,
     output_path: str,
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start the area-demand stream over a streaming silver meter DataFrame."""
+    """Start the area-demand stream over a streaming silver meter DataFrame.
+
+    Closed windows are priced against the newest capacity version published
+    by ``run_capacity_stream`` (one row per transformer), read per batch.
+    """
     windows = demand_window_stream(meters)
     loc = locations.select("transformer_id", "area_name", "service_band", "latitude", "longitude")
+    empty = "transformer_id int, capacity_kva int"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        capacity = transformer_capacity(read_table(batch.sparkSession, transformers_path))
+        session = batch.sparkSession
+        capacity = latest_capacity(session, capacity_dir)
+        if capacity is None:
+            capacity = session.createDataFrame([], empty)
         out = with_headroom(
             batch.join(capacity, "transformer_id", "left").join(loc, "transformer_id", "left")
         ).select(*AREA_DEMAND_COLUMNS)
