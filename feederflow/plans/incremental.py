@@ -36,10 +36,19 @@ def refresh_billing_dates(
 ) -> DataFrame:
     """Rebuild the billing dates touched by ``new_readings``; return those dates.
 
-    ``all_readings`` must already contain ``new_readings``.
+    ``all_readings`` must already contain ``new_readings``.  When it carries
+    an ``event_date`` column (the silver fact stored partitioned by day), the
+    date filter is a join on that partition column, so Spark's dynamic
+    partition pruning reads only the touched days.
     """
     touched = new_readings.select(utc_date("event_time").alias("_date")).distinct()
-    rows = all_readings.join(touched, utc_date("event_time") == F.col("_date"), "left_semi")
+    if "event_date" in all_readings.columns:
+        day = F.col("event_date")
+    else:
+        day = utc_date("event_time")
+    rows = all_readings.join(touched, day == F.col("_date"), "left_semi").select(
+        *[c for c in all_readings.columns if c != "event_date"]
+    )
     billing = billing_summary(fact_meters(rows), locations, tariffs)
     overwrite_table(billing, path, partition_by=["date"], dynamic_partitions=True)
     return touched.withColumnRenamed("_date", "date")

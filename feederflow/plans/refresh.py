@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feederflow.functions.timeutil import utc_date
 from feederflow.operators.billing import billing_by_area, billing_summary
 from feederflow.operators.demand import area_demand
 from feederflow.operators.dimensions import dim_locations, dim_tariffs
@@ -39,6 +40,11 @@ TABLES: list[tuple[str, str]] = [
     ("gold", "billing_by_area"),
 ]
 
+# Silver facts are stored partitioned by the UTC day of event_time, so jobs
+# that read a date range (incremental billing, day reports) prune files.
+FACT_PARTITION = "event_date"
+_FACTS = {"fact_meters", "fact_transformers", "fact_grid_events"}
+
 _BRONZE_SOURCES = {
     "bronze_meters": "meter_readings",
     "bronze_transformers": "transformer_snapshots",
@@ -122,6 +128,13 @@ def grid_refresh(spark: SparkSession, paths: LandingPaths, out_dir: str) -> Data
     for layer, name in TABLES:
         df = t[name] if name in _BRONZE_SOURCES else _build(name, {**t, **stored})
         path = f"{out_dir}/{layer}/{name}"
-        overwrite_table(df, path)
-        stored[name] = read_table(spark, path)
+        if name in _FACTS:
+            columns = df.columns
+            overwrite_table(
+                df.withColumn(FACT_PARTITION, utc_date("event_time")), path, partition_by=[FACT_PARTITION]
+            )
+            stored[name] = read_table(spark, path).select(*columns)
+        else:
+            overwrite_table(df, path)
+            stored[name] = read_table(spark, path)
     return _counts(stored)

@@ -4,7 +4,8 @@ Bronze streams copy every landed file once, unchanged (repeats and late rows
 included), into a Parquet table through Spark's file sink, whose commit log
 plus the query checkpoint give exactly-once output across stops, restarts
 and task retries.  Silver streams read the bronze tables incrementally and
-apply the same stateless fact functions as the batch refresh; a broken rule
+apply the same stateless fact functions as the batch refresh and write them
+partitioned by the UTC day of the event (``event_date``); a broken rule
 raises inside the micro-batch, so the stream stops naming the rule and the
 batch is not committed.
 """
@@ -16,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feederflow.functions.timeutil import utc_date
 from feederflow.operators.facts import fact_grid_events, fact_meters, fact_transformers
 from feederflow.sources.readers import stream_landing
 from feederflow.sources.schemas import landing_schema
@@ -26,6 +28,9 @@ FEEDS = {
     "breaker_events": ("bronze_grid_events", "fact_grid_events"),
 }
 
+# Silver tables are partitioned by the UTC day of event_time.
+FACT_PARTITION = "event_date"
+
 FACT_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "meter_readings": fact_meters,
     "transformer_snapshots": fact_transformers,
@@ -71,10 +76,12 @@ def run_silver(
 ) -> StreamingQuery:
     """Start the silver fact stream of one feed over its bronze table."""
     bronze = spark.readStream.schema(landing_schema(feed)).parquet(bronze_path)
+    facts = FACT_BUILDERS[feed](bronze)
     writer = (
-        FACT_BUILDERS[feed](bronze)
+        facts.withColumn(FACT_PARTITION, utc_date("event_time"))
         .writeStream.format("parquet")
         .outputMode("append")
+        .partitionBy(FACT_PARTITION)
         .option("checkpointLocation", checkpoint)
         .queryName(f"silver_{feed}")
     )

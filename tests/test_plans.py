@@ -83,3 +83,25 @@ def test_literal_dimension(spark):
 
     loc = dim_locations(literal_dimension(spark, "feeder_locations", [(1, "Harbour Flats", 6.5, 3.3, "A")]))
     assert [tuple(r) for r in loc.collect()] == [(1, "Harbour Flats", 6.5, 3.3, "A")]
+
+
+def test_incremental_billing_prunes_date_partitioned_facts(spark, data_dir):
+    from feederflow.functions.timeutil import utc_date
+    from feederflow.operators.facts import fact_meters
+
+    folder = f"{data_dir}/sf0.01"
+    i = jobs.Inputs(spark, folder)
+    readings, loc, tar = i.raw("meter_readings"), i.locations(), i.tariffs()
+    facts_path = f"{tempfile.mkdtemp(prefix='facts-')}/fact_meters"
+    fact_meters(readings).withColumn("event_date", utc_date("event_time")).write.partitionBy(
+        "event_date").parquet(facts_path)
+    stored = spark.read.parquet(facts_path)
+    cut = F.lit("2026-03-12 00:00:00").cast("timestamp")
+    path = f"{tempfile.mkdtemp(prefix='billing-dpp-')}/billing"
+    write_billing_table(readings.filter(F.col("ingestion_time") < cut), loc, tar, path)
+    new = readings.filter(F.col("ingestion_time") >= cut)
+    touched = new.select(utc_date("event_time").alias("_date")).distinct()
+    probe = stored.join(touched, F.col("event_date") == F.col("_date"), "left_semi")
+    assert "dynamicpruning" in probe._jdf.queryExecution().executedPlan().toString().lower()
+    refresh_billing_dates(new, stored, loc, tar, path)
+    assert_same_rows(read_billing_table(spark, path).collect(), jobs.billing_summary(spark, folder).collect())
