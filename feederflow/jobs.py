@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feederflow.operators import billing, demand, dimensions, facts, health, outages, telemetry
 from feederflow.plans import refresh
-from feederflow.sources.readers import read_landing
-from feederflow.sources.tables import LandingPaths, run_folder
+from feederflow.functions.timeutil import utc_date
+from feederflow.sources.readers import read_landing, read_table
+from feederflow.sources.tables import LandingPaths, overwrite_table, run_folder
 
 
 class Inputs:
@@ -68,34 +69,46 @@ class Inputs:
 
 # ------------------------------------------------------- pipeline tables ---
 
+def publish(spark: SparkSession, name: str, df: DataFrame, by_event_day: bool = False) -> DataFrame:
+    """Write ``df`` as table ``name`` in a fresh folder under the shared work
+    root and return the stored table (facts partitioned by event day)."""
+    path = f"{run_folder(spark, name)}/{name}"
+    if by_event_day:
+        columns = df.columns
+        overwrite_table(df.withColumn("event_date", utc_date("event_time")), path, ["event_date"])
+        return read_table(spark, path).select(*columns)
+    overwrite_table(df, path)
+    return read_table(spark, path)
+
+
 def fact_meters(spark, folder):
     """Silver meter fact."""
-    return Inputs(spark, folder).meters()
+    return publish(spark, "fact_meters", Inputs(spark, folder).meters(), by_event_day=True)
 
 
 def fact_transformers(spark, folder):
     """Silver transformer fact."""
-    return Inputs(spark, folder).transformers()
+    return publish(spark, "fact_transformers", Inputs(spark, folder).transformers(), by_event_day=True)
 
 
 def fact_grid_events(spark, folder):
     """Silver breaker event fact."""
-    return Inputs(spark, folder).events()
+    return publish(spark, "fact_grid_events", Inputs(spark, folder).events(), by_event_day=True)
 
 
 def dim_locations(spark, folder):
     """Location dimension."""
-    return Inputs(spark, folder).locations()
+    return publish(spark, "dim_locations", Inputs(spark, folder).locations())
 
 
 def dim_tariffs(spark, folder):
     """Tariff dimension."""
-    return Inputs(spark, folder).tariffs()
+    return publish(spark, "dim_tariffs", Inputs(spark, folder).tariffs())
 
 
 def area_demand(spark, folder):
     """Gold 15-minute area demand."""
-    return Inputs(spark, folder).area_demand()
+    return publish(spark, "area_demand", Inputs(spark, folder).area_demand())
 
 
 def area_demand_meter_means(spark, folder):
@@ -105,7 +118,7 @@ def area_demand_meter_means(spark, folder):
 
 def transformer_health(spark, folder):
     """Gold 15-minute transformer health."""
-    return Inputs(spark, folder).health()
+    return publish(spark, "transformer_health", Inputs(spark, folder).health())
 
 
 def transformer_health_cadence(spark, folder, window_minutes: int = 60, cadence_s: int = 30):
@@ -115,7 +128,7 @@ def transformer_health_cadence(spark, folder, window_minutes: int = 60, cadence_
 
 def outage_log(spark, folder):
     """Gold outage log, trips paired with recloses by rank."""
-    return Inputs(spark, folder).outage_log()
+    return publish(spark, "outage_log", Inputs(spark, folder).outage_log())
 
 
 def outage_log_next_reclose(spark, folder):
@@ -126,7 +139,7 @@ def outage_log_next_reclose(spark, folder):
 
 def billing_summary(spark, folder):
     """Gold daily billing per meter at the latest tariff."""
-    return Inputs(spark, folder).billing()
+    return publish(spark, "billing_summary", Inputs(spark, folder).billing())
 
 
 def billing_asof_tariff(spark, folder):
@@ -137,7 +150,7 @@ def billing_asof_tariff(spark, folder):
 
 def billing_by_area(spark, folder):
     """Gold billing per date, area and band."""
-    return Inputs(spark, folder).billing_by_area()
+    return publish(spark, "billing_by_area", Inputs(spark, folder).billing_by_area())
 
 
 def table_counts(spark, folder):
@@ -349,5 +362,11 @@ def unmapped_transformers(spark, folder):
 
 
 def meter_range_check(spark, folder):
-    """Readings breaking a documented value range, with the rules broken."""
-    return telemetry.quarantined_readings(Inputs(spark, folder).raw("meter_readings"))
+    """Write checked and quarantined readings; return the quarantine with its rules."""
+    root = run_folder(spark, "meter_range_check")
+    telemetry.write_range_checked(
+        Inputs(spark, folder).raw("meter_readings"), f"{root}/checked", f"{root}/quarantine"
+    )
+    return read_table(spark, f"{root}/quarantine").select(
+        "meter_id", "transformer_id", "event_time", "ingestion_time", "broken_rules"
+    )

@@ -506,3 +506,21 @@ def quarantined_readings(readings: DataFrame) -> DataFrame:
     """Readings that break a range rule, with the rules they break."""
     _, failing = meter_range_check(readings)
     return failing.select("meter_id", "transformer_id", "event_time", "ingestion_time", "broken_rules")
+
+
+def write_range_checked(readings: DataFrame, checked_path: str, quarantine_path: str) -> None:
+    """Write passing readings to ``checked_path`` and failing ones, with their
+    rules, to ``quarantine_path``; together they hold every reading once.
+
+    The rule array is computed once per row and both tables are written from
+    one stored copy, so a reading cannot land in both or neither even if the
+    input changes between the two writes.
+    """
+    from feederflow.sources.tables import overwrite_table
+
+    staged = with_broken_rules(readings)
+    stage_path = f"{quarantine_path.rstrip('/')}_staged"
+    overwrite_table(staged, stage_path)
+    stored = staged.sparkSession.read.parquet(stage_path)
+    overwrite_table(stored.filter(F.size("broken_rules") == 0).drop("broken_rules"), checked_path)
+    overwrite_table(stored.filter(F.size("broken_rules") > 0), quarantine_path)

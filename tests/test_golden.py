@@ -228,3 +228,15 @@ def test_area_month_cost_prefix(spark):
     assert (r.month_start, r.total_cost_naira, r.total_kwh, r.matched_areas) == (dt.date(2026, 3, 1), 30.0, 3.0, 2)
     (e,) = billing.area_month_cost(rows, "Nowhere", "2026-03-10").collect()
     assert (e.total_cost_naira, e.matched_areas) == (None, 0)
+
+
+def test_range_checked_tables_partition_all_readings(spark, tmp_path):
+    rows = readings(spark, [(1, 1, 0, 9999.0, None, 300.0, 1.2, 2.5), (2, 1, 0, 0.0, 0.0, 0.0, 0.95, 0.0),
+                            (3, 1, 0, 230.0, 1.0, 0.23, 0.95, 0.0019), (2, 1, 0, 0.0, 0.0, 0.0, 0.95, 0.0)])
+    checked, quarantine = str(tmp_path / "checked"), str(tmp_path / "quarantine")
+    telemetry.write_range_checked(rows, checked, quarantine)
+    good = spark.read.parquet(checked)
+    bad = spark.read.parquet(quarantine)
+    assert good.count() + bad.count() == 4
+    assert sorted(r.meter_id for r in good.collect()) == [2, 2]
+    assert set(good.columns) == set(rows.columns)

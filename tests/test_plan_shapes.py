@@ -14,22 +14,42 @@ from feederflow import jobs
 # Jobs whose one unpartitioned window runs over a bounded input: the top-k
 # rows (most_outages) or one row per landing hour (late_readings).
 BOUNDED_GLOBAL_WINDOW = {"most_outages", "late_readings"}
-WRITERS = {"grid_refresh"}
+WRITERS = {"grid_refresh", "meter_range_check"}
+
+# Jobs that publish their table; their plans are checked on the computation.
+LAZY = {
+    "fact_meters": lambda i: i.meters(),
+    "fact_transformers": lambda i: i.transformers(),
+    "fact_grid_events": lambda i: i.events(),
+    "dim_locations": lambda i: i.locations(),
+    "dim_tariffs": lambda i: i.tariffs(),
+    "area_demand": lambda i: i.area_demand(),
+    "transformer_health": lambda i: i.health(),
+    "outage_log": lambda i: i.outage_log(),
+    "billing_summary": lambda i: i.billing(),
+    "billing_by_area": lambda i: i.billing_by_area(),
+}
 
 BATCH_JOBS = sorted(
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and name not in WRITERS
+    if fn.__module__ == jobs.__name__ and name not in WRITERS and name != "publish"
 )
 
 
+def _job(spark, name, folder):
+    if name in LAZY:
+        return LAZY[name](jobs.Inputs(spark, folder))
+    return getattr(jobs, name)(spark, folder)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_plan_shape(spark, data_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    plan = _plan(_job(spark, name, f"{data_dir}/sf0.001"))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, f"{name} plans a {bad}"
     unpartitioned = re.findall(r"Window \[[^\n]*\], \[\], \[", plan)
@@ -38,7 +58,7 @@ def test_plan_shape(spark, data_dir, name):
 
 
 def test_scans_prune_columns(spark, data_dir):
-    plan = _plan(jobs.area_demand(spark, f"{data_dir}/sf0.001"))
+    plan = _plan(_job(spark, "area_demand", f"{data_dir}/sf0.001"))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "meter_readings" in line]
     assert scans, plan
     for line in scans:
