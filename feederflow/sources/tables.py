@@ -79,6 +79,13 @@ def overwrite_table(
     writer.save(path)
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append ``df`` to the table at ``path``."""
+def append_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool = True) -> bool:
+    """Append ``df`` to the table at ``path``; return whether anything was written.
+
+    With ``skip_empty`` an empty batch (for example a landing tick without
+    breaker events) adds no empty files to the table.
+    """
+    if skip_empty and df.isEmpty():
+        return False
     df.write.format(fmt).mode("append").save(path)
+    return True

@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from feederflow.operators import dimensions, facts, outages, telemetry
 from feederflow.sources.readers import stream_landing
 from feederflow.streaming.stateful import (
@@ -125,3 +127,27 @@ def test_breaker_event_stream_matches_batch_after_every_increment(spark):
         run_breaker_event_stream(spark, stream, f"{root}/out", buckets=2).awaitTermination()
         want = telemetry.breaker_events_from_snapshots(snapshots(spark, seen)).collect()
         assert_same_rows(read_breaker_event_table(spark, f"{root}/out").collect(), want)
+
+
+def test_silver_stream_stops_on_a_broken_rule(spark):
+    import pytest
+
+    from feederflow.streaming.ingest import run_bronze, run_silver
+
+    root = tempfile.mkdtemp(prefix="stream-rule-")
+    # a made-up breaker event whose event time is missing
+    bad = events(spark, [("e1", 1, "breaker_trip", 0)]).withColumn("event_time", F.lit(None).cast("timestamp"))
+    _land(bad, f"{root}/landing")
+    run_bronze(spark, "breaker_events", f"{root}/landing", f"{root}/bronze", f"{root}/cp_bronze").awaitTermination()
+    query = run_silver(spark, "breaker_events", f"{root}/bronze", f"{root}/silver", f"{root}/cp_silver")
+    with pytest.raises(Exception, match="valid_event_time"):
+        query.awaitTermination()
+
+
+def test_append_skips_empty_batches(spark):
+    from feederflow.sources.tables import append_table
+
+    path = f"{tempfile.mkdtemp(prefix='append-')}/events"
+    assert append_table(events(spark, [("e1", 1, "breaker_trip", 0)]), path)
+    assert not append_table(events(spark, [("e2", 1, "breaker_trip", 0)]).limit(0), path)
+    assert spark.read.parquet(path).count() == 1
