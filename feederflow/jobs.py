@@ -1,7 +1,10 @@
 """Runnable jobs: each takes a Spark session and the folder holding the five
 input tables (``meter_readings``, ``transformer_snapshots``,
 ``breaker_events``, ``feeder_locations``, ``band_tariffs`` as
-``<name>.parquet``) and returns the result DataFrame, lazily.
+``<name>.parquet``) and returns the result DataFrame.  Jobs for the pipeline
+tables (silver facts, dimensions, gold tables) write their table to a fresh
+folder under the shared work root (``spark.checkpoint.dir``) and return the
+stored table; report and audit jobs return their result lazily.
 
 The jobs pin the session time zone to UTC so that timestamps the caller
 collects read as UTC; all window, day and period arithmetic inside the
