@@ -14,9 +14,10 @@ small table holding one row per (device, segment):
 
 Segments are epoch-aligned time buckets of the first ordering column, so a
 segment holds at most a bucket's worth of one device's readings however
-skewed the device distribution is.  The boundary table has at most one row
-per non-empty (device, segment) and is joined on those keys, which the
-segment window has already clustered by.
+skewed the device distribution is.  The input is shuffled once, for the
+segment window; the boundary table (one row per non-empty device segment) is
+derived from the windowed rows and joined back on (device, segment), which
+the window output is already clustered by.
 """
 
 from __future__ import annotations
@@ -48,15 +49,17 @@ def rank_within(
 ) -> DataFrame:
     """Add ``rank_col`` = row number per ``keys`` in ``order``.
 
-    ``order`` must start with ``time_col`` ascending.
+    ``order`` must start with ``time_col`` ascending.  The input is shuffled
+    once, by (keys, segment); segment sizes are read off the windowed rows,
+    which are already clustered by those keys.
     """
     seg = df.withColumn(_SEG, _segment(time_col, segment_seconds))
     local = seg.withColumn(
         "_local_rank", F.row_number().over(Window.partitionBy(*keys, _SEG).orderBy(*order))
     )
-    counts = seg.groupBy(*keys, _SEG).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = local.groupBy(*keys, _SEG).agg(F.max("_local_rank").alias("_rows"))
     before = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
+    offsets = sizes.select(
         *keys, _SEG, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
     return (
@@ -70,7 +73,6 @@ def _neighbour_within(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    order_key: Column,
     time_col: str,
     values: Sequence[str],
     out_col: str,
@@ -80,11 +82,16 @@ def _neighbour_within(
     seg = df.withColumn(_SEG, _segment(time_col, segment_seconds))
     payload = F.struct(*[F.col(v) for v in values])
     w = Window.partitionBy(*keys, _SEG).orderBy(*order)
-    inside = (F.lead if forward else F.lag)(payload, 1).over(w)
-    local = seg.withColumn("_inside", inside)
-    # One row per (device, segment): its first or last row by the full order.
-    edge_agg = F.min_by if forward else F.max_by
-    edges = seg.groupBy(*keys, _SEG).agg(edge_agg(payload, order_key).alias("_edge"))
+    local = seg.select(
+        "*",
+        (F.lead if forward else F.lag)(payload, 1).over(w).alias("_inside"),
+        F.row_number().over(w).alias("_pos"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys, _SEG)).alias("_size"),
+        payload.alias("_self"),
+    )
+    # One row per (device, segment): its first (forward) or last row.
+    edge = F.col("_pos") == (F.lit(1) if forward else F.col("_size"))
+    edges = local.filter(edge).select(*keys, _SEG, F.col("_self").alias("_edge"))
     seg_w = Window.partitionBy(*keys).orderBy(_SEG)
     boundary = edges.select(
         *keys, _SEG, (F.lead if forward else F.lag)("_edge", 1).over(seg_w).alias("_boundary")
@@ -92,7 +99,7 @@ def _neighbour_within(
     return (
         local.join(boundary, [*keys, _SEG], "inner")
         .withColumn(out_col, F.coalesce("_inside", "_boundary"))
-        .drop(_SEG, "_inside", "_boundary")
+        .drop(_SEG, "_inside", "_boundary", "_pos", "_size", "_self")
     )
 
 
@@ -100,7 +107,7 @@ def previous_within(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    order_key: Column,
+    order_key: Column | None,
     time_col: str,
     values: Sequence[str],
     out_col: str,
@@ -108,25 +115,22 @@ def previous_within(
 ) -> DataFrame:
     """Add ``out_col``: struct of ``values`` of the previous row per ``keys``.
 
-    ``order_key`` is one comparable expression (usually a struct) equal to
-    ``order``; it picks a segment's last row.  Null for a device's first row.
+    Null for a device's first row.  ``order_key`` is accepted for callers
+    that state the order as one expression; segment edges are taken from the
+    windowed rows, so it is not needed.
     """
-    return _neighbour_within(
-        df, keys, order, order_key, time_col, values, out_col, False, segment_seconds
-    )
+    return _neighbour_within(df, keys, order, time_col, values, out_col, False, segment_seconds)
 
 
 def next_within(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    order_key: Column,
+    order_key: Column | None,
     time_col: str,
     values: Sequence[str],
     out_col: str,
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
 ) -> DataFrame:
     """Add ``out_col``: struct of ``values`` of the next row per ``keys``."""
-    return _neighbour_within(
-        df, keys, order, order_key, time_col, values, out_col, True, segment_seconds
-    )
+    return _neighbour_within(df, keys, order, time_col, values, out_col, True, segment_seconds)
