@@ -14,6 +14,7 @@ operators is time-zone independent anyway.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feederflow.functions.timeutil import utc_date
 from feederflow.operators import billing, demand, dimensions, facts, health, outages, telemetry
@@ -227,8 +228,14 @@ def open_outages(spark, folder, as_of: str = "2026-03-16 00:00:00"):
 
 
 def most_outages(spark, folder, as_of: str = "2026-03-11", k: int = 5):
-    """Top transformers by outages in the week of ``as_of``."""
-    return outages.most_outages(Inputs(spark, folder).outage_log(), as_of, k)
+    """Top transformers by outages in the week of ``as_of``.
+
+    The outage log has one row per trip, starting at the trip, so the count
+    is of trips in that week; the week and event-type filters reach the
+    Parquet scan and no pairing is needed.
+    """
+    i = Inputs(spark, folder)
+    return outages.most_outages_from_trips(i.events(), i.locations(), as_of, k)
 
 
 def unmatched_recloses(spark, folder):
@@ -268,8 +275,21 @@ def daily_energy_by_band(spark, folder):
 
 
 def area_month_cost(spark, folder, area: str = "Harbour", as_of: str = "2026-03-10"):
-    """Cost of the areas named by a prefix in the month of ``as_of``."""
-    return billing.area_month_cost(Inputs(spark, folder).billing_by_area(), area, as_of)
+    """Cost of the areas named by a prefix in the month of ``as_of``.
+
+    Billing days are UTC days of event time, so only readings whose event
+    time falls in that month are read: the range filter reaches the Parquet
+    scan and skips row groups outside it.
+    """
+    i = Inputs(spark, folder)
+    start, end = billing.month_bounds(as_of)
+    readings = i.raw("meter_readings").filter(
+        (F.col("event_time") >= outages.utc_timestamp(start)) & (F.col("event_time") < outages.utc_timestamp(end))
+    )
+    by_area = billing.billing_by_area(
+        billing.billing_summary(facts.fact_meters(readings), i.locations(), i.tariffs())
+    )
+    return billing.area_month_cost(by_area, area, as_of)
 
 
 # ------------------------------------------------------------ dimensions ---

@@ -154,6 +154,17 @@ def daily_cost(by_area: DataFrame) -> DataFrame:
     )
 
 
+def month_bounds(as_of: str) -> tuple[str, str]:
+    """First instants (UTC) of the month holding ``as_of`` and of the next month."""
+    import datetime as dt
+
+    day = dt.date.fromisoformat(as_of[:10])
+    start = day.replace(day=1)
+    end = (start.replace(year=start.year + 1, month=1) if start.month == 12
+           else start.replace(month=start.month + 1))
+    return f"{start} 00:00:00", f"{end} 00:00:00"
+
+
 def area_month_cost(by_area: DataFrame, area: str = "Harbour", as_of: str = "2026-03-10") -> DataFrame:
     """Total cost and energy of the areas named by a prefix, in ``as_of``'s month.
 

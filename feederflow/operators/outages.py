@@ -237,6 +237,40 @@ def most_outages(log: DataFrame, as_of: str = "2026-03-11", k: int = 5) -> DataF
     )
 
 
+def week_bounds(as_of: str) -> tuple[str, str]:
+    """Monday 00:00 UTC of the week holding ``as_of`` and of the next week."""
+    import datetime as dt
+
+    day = dt.date.fromisoformat(as_of[:10])
+    monday = day - dt.timedelta(days=day.weekday())
+    return f"{monday} 00:00:00", f"{monday + dt.timedelta(days=7)} 00:00:00"
+
+
+def most_outages_from_trips(
+    events: DataFrame, locations: DataFrame, as_of: str = "2026-03-11", k: int = 5
+) -> DataFrame:
+    """``most_outages`` computed from the trips themselves.
+
+    Each outage-log row is one trip and starts at it, so counting the
+    transformer's trips in the week gives the same counts without ranking or
+    pairing, and the time and type filters are pushed into the scan.
+    """
+    start, end = week_bounds(as_of)
+    trips = events.filter(
+        (F.col("event_type") == F.lit(TRIP))
+        & (F.col("event_time") >= utc_timestamp(start))
+        & (F.col("event_time") < utc_timestamp(end))
+    )
+    counts = trips.groupBy("transformer_id").agg(F.count(F.lit(1)).alias("outage_count")).join(
+        locations.select("transformer_id", "area_name"), "transformer_id", "left"
+    )
+    top = counts.orderBy(F.desc("outage_count"), F.asc("transformer_id")).limit(k)
+    w = Window.orderBy(F.desc("outage_count"), F.asc("transformer_id"))
+    return top.select(
+        F.row_number().over(w).cast("int").alias("rank"), "transformer_id", "area_name", "outage_count"
+    )
+
+
 def offline_minutes_reconcile(snapshots: DataFrame, log: DataFrame) -> DataFrame:
     """Per transformer and UTC day: snapshot offline minutes vs logged outage minutes."""
     snap = snapshots.groupBy(

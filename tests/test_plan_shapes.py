@@ -65,3 +65,12 @@ def test_scans_prune_columns(spark, data_dir):
         columns = re.search(r"FileScan parquet \[([^\]]*)\]", line).group(1)
         assert "current_a" not in columns and "ingestion_time" not in columns
         assert "power_kw" in columns
+
+
+def test_question_queries_push_time_filters_into_the_scan(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    for job, table in (("area_month_cost", "meter_readings"), ("most_outages", "breaker_events")):
+        plan = _plan(getattr(jobs, job)(spark, folder))
+        scans = [line for line in plan.splitlines() if "FileScan" in line and table in line]
+        assert scans and all("PushedFilters: [" in s and "event_time" in s.split("PushedFilters: [")[1]
+                             for s in scans), scans
