@@ -75,9 +75,8 @@ def outage_log_next_reclose(events: DataFrame, locations: DataFrame) -> DataFram
         F.when(F.col("event_type") == TRIP, 0).otherwise(1).alias("_type_order"),
     )
     order = [F.col("event_time"), F.col("event_id"), F.col("_type_order")]
-    order_key = F.struct("event_time", "event_id", "_type_order")
     with_next = next_within(
-        seq, ["transformer_id"], order, order_key, "event_time",
+        seq, ["transformer_id"], order, "event_time",
         ["event_id", "event_type", "event_time"], "_next",
     )
     ends = F.col("_next.event_type") == F.lit(RECLOSE)

@@ -107,7 +107,6 @@ def previous_within(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    order_key: Column | None,
     time_col: str,
     values: Sequence[str],
     out_col: str,
@@ -115,9 +114,8 @@ def previous_within(
 ) -> DataFrame:
     """Add ``out_col``: struct of ``values`` of the previous row per ``keys``.
 
-    Null for a device's first row.  ``order_key`` is accepted for callers
-    that state the order as one expression; segment edges are taken from the
-    windowed rows, so it is not needed.
+    ``order`` must start with ``time_col`` ascending.  Null for a device's
+    first row.
     """
     return _neighbour_within(df, keys, order, time_col, values, out_col, False, segment_seconds)
 
@@ -126,7 +124,6 @@ def next_within(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    order_key: Column | None,
     time_col: str,
     values: Sequence[str],
     out_col: str,

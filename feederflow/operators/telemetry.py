@@ -137,9 +137,7 @@ def breaker_events_from_snapshots(
     """
     state = snapshot_states(snapshots)
     order = [F.col(c) for c in STATE_ORDER]
-    with_prev = previous_within(
-        state, ["transformer_id"], order, F.struct(*STATE_ORDER), "event_time", ["_off"], "_prev"
-    )
+    with_prev = previous_within(state, ["transformer_id"], order, "event_time", ["_off"], "_prev")
     prev = F.col("_prev._off")
     if initial is not None:
         with_prev = with_prev.join(

@@ -40,10 +40,9 @@ def test_rank_within_matches_row_number(spark):
 def test_previous_and_next_within_match_lag_and_lead(spark):
     df = _random_events(spark, seed=11).dropDuplicates()
     order = [F.col("ts"), F.col("id")]
-    ok = F.struct("ts", "id")
     w = Window.partitionBy("k").orderBy(*order)
-    prev = sequence.previous_within(df, ["k"], order, ok, "ts", ["id", "ts"], "p", segment_seconds=600)
-    nxt = sequence.next_within(df, ["k"], order, ok, "ts", ["id", "ts"], "n", segment_seconds=600)
+    prev = sequence.previous_within(df, ["k"], order, "ts", ["id", "ts"], "p", segment_seconds=600)
+    nxt = sequence.next_within(df, ["k"], order, "ts", ["id", "ts"], "n", segment_seconds=600)
     want_p = df.withColumn("p", F.lag(F.struct("id", "ts")).over(w))
     want_n = df.withColumn("n", F.lead(F.struct("id", "ts")).over(w))
     assert _rows_with(prev, "p") == _rows_with(want_p, "p")
