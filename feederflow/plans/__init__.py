@@ -1,5 +1,5 @@
 """Whole-pipeline jobs: full refresh of the thirteen tables, their row
-counts, and the incremental billing refresh."""
+counts, incremental by-date refresh of billing and health, and SQL views."""
 
 from feederflow.plans.refresh import (
     TABLES,
@@ -9,8 +9,12 @@ from feederflow.plans.refresh import (
 )
 from feederflow.plans.incremental import (
     read_billing_table,
+    read_health_table,
     refresh_billing_dates,
+    refresh_dates,
+    refresh_health_dates,
     write_billing_table,
+    write_health_table,
 )
 
 from feederflow.plans.views import register_pipeline_views, register_stored_views, register_views
@@ -24,6 +28,10 @@ __all__ = [
     "pipeline_frames",
     "table_counts",
     "read_billing_table",
+    "read_health_table",
     "refresh_billing_dates",
+    "refresh_dates",
+    "refresh_health_dates",
     "write_billing_table",
+    "write_health_table",
 ]

@@ -1,21 +1,27 @@
-"""Incremental billing refresh: rebuild only the dates new readings touch.
+"""Incremental refresh: rebuild only the dates new rows touch.
 
-The billing table is stored partitioned by ``date``.  When readings land,
+Billing (per meter-day) and transformer health (15-minute windows) are
+stored partitioned by ``date``.  When readings land,
 the UTC dates of their event times are the only dates whose billing can
 change; those dates are rebuilt from *all* readings of the date (so late
 rows on old dates are merged correctly) and written with dynamic partition
 overwrite, which replaces exactly those date folders and leaves every other
-date's files untouched.  The result equals a full rebuild.
+date's files untouched.  The result equals a full rebuild.  Gold tables whose
+rows depend on the whole history (area demand prices windows against the
+largest rating ever seen) are not refreshed this way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederflow.functions.timeutil import utc_date
 from feederflow.operators.billing import BILLING_COLUMNS, billing_summary
-from feederflow.operators.facts import fact_meters
+from feederflow.operators.facts import fact_meters, fact_transformers
+from feederflow.operators.health import HEALTH_COLUMNS, transformer_health
 from feederflow.sources.tables import overwrite_table
 
 
@@ -27,6 +33,31 @@ def write_billing_table(
     overwrite_table(billing, path, partition_by=["date"])
 
 
+def refresh_dates(
+    new_rows: DataFrame,
+    all_rows: DataFrame,
+    build: Callable[[DataFrame], DataFrame],
+    path: str,
+) -> DataFrame:
+    """Rebuild the ``date`` partitions of the table at ``path`` touched by ``new_rows``.
+
+    ``build`` turns feed rows into table rows carrying a ``date`` column
+    (the UTC day of the rows' event time); a day's output must depend only on
+    that day's rows.  ``all_rows`` must already contain ``new_rows``.  When it
+    carries an ``event_date`` column (a silver fact stored partitioned by
+    day), the date filter is a join on that partition column, so Spark's
+    dynamic partition pruning reads only the touched days.  Returns the
+    touched dates.
+    """
+    touched = new_rows.select(utc_date("event_time").alias("_date")).distinct()
+    day = F.col("event_date") if "event_date" in all_rows.columns else utc_date("event_time")
+    rows = all_rows.join(touched, day == F.col("_date"), "left_semi").select(
+        *[c for c in all_rows.columns if c != "event_date"]
+    )
+    overwrite_table(build(rows), path, partition_by=["date"], dynamic_partitions=True)
+    return touched.withColumnRenamed("_date", "date")
+
+
 def refresh_billing_dates(
     new_readings: DataFrame,
     all_readings: DataFrame,
@@ -34,24 +65,38 @@ def refresh_billing_dates(
     tariffs: DataFrame,
     path: str,
 ) -> DataFrame:
-    """Rebuild the billing dates touched by ``new_readings``; return those dates.
+    """Rebuild the billing dates touched by ``new_readings``; return those dates."""
+    return refresh_dates(
+        new_readings,
+        all_readings,
+        lambda rows: billing_summary(fact_meters(rows), locations, tariffs),
+        path,
+    )
 
-    ``all_readings`` must already contain ``new_readings``.  When it carries
-    an ``event_date`` column (the silver fact stored partitioned by day), the
-    date filter is a join on that partition column, so Spark's dynamic
-    partition pruning reads only the touched days.
-    """
-    touched = new_readings.select(utc_date("event_time").alias("_date")).distinct()
-    if "event_date" in all_readings.columns:
-        day = F.col("event_date")
-    else:
-        day = utc_date("event_time")
-    rows = all_readings.join(touched, day == F.col("_date"), "left_semi").select(
-        *[c for c in all_readings.columns if c != "event_date"]
+
+def _health_by_day(snapshots: DataFrame, locations: DataFrame) -> DataFrame:
+    health = transformer_health(fact_transformers(snapshots), locations)
+    return health.withColumn("date", utc_date("window_start"))
+
+
+def write_health_table(snapshots: DataFrame, locations: DataFrame, path: str) -> None:
+    """Full build of the transformer-health table, partitioned by window day."""
+    overwrite_table(_health_by_day(snapshots, locations), path, partition_by=["date"])
+
+
+def refresh_health_dates(
+    new_snapshots: DataFrame, all_snapshots: DataFrame, locations: DataFrame, path: str
+) -> DataFrame:
+    """Rebuild the health days touched by ``new_snapshots`` (15-minute windows
+    never cross a UTC day, so a day's windows need only that day's rows)."""
+    return refresh_dates(
+        new_snapshots, all_snapshots, lambda rows: _health_by_day(rows, locations), path
     )
-    billing = billing_summary(fact_meters(rows), locations, tariffs)
-    overwrite_table(billing, path, partition_by=["date"], dynamic_partitions=True)
-    return touched.withColumnRenamed("_date", "date")
+
+
+def read_health_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored transformer-health table with its columns in published order."""
+    return spark.read.option("basePath", path).parquet(path).select(*HEALTH_COLUMNS)
 
 
 def read_billing_table(spark: SparkSession, path: str) -> DataFrame:

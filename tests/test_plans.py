@@ -105,3 +105,16 @@ def test_incremental_billing_prunes_date_partitioned_facts(spark, data_dir):
     assert "dynamicpruning" in probe._jdf.queryExecution().executedPlan().toString().lower()
     refresh_billing_dates(new, stored, loc, tar, path)
     assert_same_rows(read_billing_table(spark, path).collect(), jobs.billing_summary(spark, folder).collect())
+
+
+def test_incremental_health_equals_full_rebuild(spark, data_dir):
+    from feederflow.plans.incremental import read_health_table, refresh_health_dates, write_health_table
+
+    folder = f"{data_dir}/sf0.01"
+    i = jobs.Inputs(spark, folder)
+    snaps, loc = i.raw("transformer_snapshots"), i.locations()
+    cut = F.lit("2026-03-12 00:00:00").cast("timestamp")
+    path = f"{tempfile.mkdtemp(prefix='health-')}/health"
+    write_health_table(snaps.filter(F.col("ingestion_time") < cut), loc, path)
+    refresh_health_dates(snaps.filter(F.col("ingestion_time") >= cut), snaps, loc, path)
+    assert_same_rows(read_health_table(spark, path).collect(), jobs.transformer_health(spark, folder).collect())
