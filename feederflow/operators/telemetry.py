@@ -185,57 +185,77 @@ def apply_outages(
 
     An outage covers ``[outage_start, outage_end)``, open outages up to the
     transformer's last reading; pairs ending before they start cover nothing.
-    The interval match is a range join made an equi-join: each outage is
-    expanded to the epoch-aligned buckets it overlaps and joined on
-    (transformer, bucket) before the exact time test, so a reading meets only
-    the few outages of its own bucket.  Readings in an outage are found with
-    a semi join and the rest with an anti join, so overlapping outages never
-    duplicate a reading.
+    The interval match is a range join made an equi-join: each outage is cut
+    into its pieces per epoch-aligned bucket, overlapping pieces of one
+    (transformer, bucket) are merged into disjoint intervals (a window over
+    the few outages of one transformer-hour), and readings are left-joined on
+    (transformer, bucket) with the time test.  Intervals being disjoint, a
+    reading matches at most once, so one pass over the readings keeps every
+    row, exact repeats included.
     """
     width = bucket_seconds * MICROS_PER_SECOND
-    micros = F.unix_micros("event_time")
-    rows = readings.withColumn("_bucket", micros - F.pmod(micros, F.lit(width)))
+    t_us = F.unix_micros("event_time")
+    rows = readings.withColumn("_bucket", t_us - F.pmod(t_us, F.lit(width)))
     last_seen = readings.groupBy(
         F.col("transformer_id").cast("long").alias("_tid")
     ).agg(F.max("event_time").alias("_last"))
     spans = (
         log.select(
             F.col("transformer_id").cast("long").alias("_tid"),
-            F.col("outage_start").alias("_start"),
-            F.col("outage_end").alias("_end"),
+            F.unix_micros("outage_start").alias("_start_us"),
+            F.unix_micros("outage_end").alias("_end_us"),
         )
-        .filter(F.col("_end").isNull() | (F.col("_end") > F.col("_start")))
+        .filter(F.col("_end_us").isNull() | (F.col("_end_us") > F.col("_start_us")))
         .join(last_seen, "_tid", "inner")
+        # exclusive end: the outage end, or just after the last reading
         .withColumn(
-            "_stop_us",
-            F.coalesce(F.unix_micros("_end") - F.lit(1), F.unix_micros("_last")),
+            "_end_us", F.coalesce(F.col("_end_us"), F.unix_micros("_last") + F.lit(1))
         )
-        .filter(F.col("_stop_us") >= F.unix_micros("_start"))
+        .filter(F.col("_end_us") > F.col("_start_us"))
     )
-    first_b = F.unix_micros("_start") - F.pmod(F.unix_micros("_start"), F.lit(width))
-    last_b = F.col("_stop_us") - F.pmod(F.col("_stop_us"), F.lit(width))
-    covered = spans.select(
-        "_tid", "_start", "_end",
+    first_b = F.col("_start_us") - F.pmod(F.col("_start_us"), F.lit(width))
+    last_us = F.col("_end_us") - F.lit(1)
+    last_b = last_us - F.pmod(last_us, F.lit(width))
+    pieces = spans.select(
+        "_tid", "_start_us", "_end_us",
         F.explode(F.sequence(first_b, last_b, F.lit(width))).alias("_bucket"),
+    ).select(
+        "_tid",
+        "_bucket",
+        F.greatest("_start_us", "_bucket").alias("_from"),
+        F.least("_end_us", F.col("_bucket") + F.lit(width)).alias("_to"),
     )
+    order = Window.partitionBy("_tid", "_bucket").orderBy("_from", "_to")
+    reach = F.max("_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts_island = (reach.isNull() | (F.col("_from") > reach)).cast("int")
+    islands = pieces.withColumn("_new", starts_island).withColumn(
+        "_island", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    merged = islands.groupBy("_tid", "_bucket", "_island").agg(
+        F.min("_from").alias("_from"), F.max("_to").alias("_to")
+    )
+    r, m = rows.alias("r"), merged.alias("m")
     cond = (
-        (F.col("r.transformer_id") == F.col("o._tid"))
-        & (F.col("r._bucket") == F.col("o._bucket"))
-        & (F.col("o._start") <= F.col("r.event_time"))
-        & (F.col("o._end").isNull() | (F.col("r.event_time") < F.col("o._end")))
+        (F.col("r.transformer_id") == F.col("m._tid"))
+        & (F.col("r._bucket") == F.col("m._bucket"))
+        & (F.col("m._from") <= F.unix_micros(F.col("r.event_time")))
+        & (F.unix_micros(F.col("r.event_time")) < F.col("m._to"))
     )
-    r, o = rows.alias("r"), covered.alias("o")
-    inside = r.join(o, cond, "left_semi")
-    outside = r.join(o, cond, "left_anti")
+    joined = r.join(m, cond, "left")
+    inside = F.col("m._from").isNotNull()
     zero = F.lit(0.0)
-    zeroed = inside.select(
-        "meter_id", "transformer_id", "event_time",
-        zero.alias("voltage_v"), zero.alias("current_a"), zero.alias("power_kw"),
-        "power_factor", zero.alias("energy_kwh_interval"), "ingestion_time",
-        F.lit(True).alias("in_outage"),
+    return joined.select(
+        F.col("r.meter_id").alias("meter_id"),
+        F.col("r.transformer_id").alias("transformer_id"),
+        F.col("r.event_time").alias("event_time"),
+        F.when(inside, zero).otherwise(F.col("r.voltage_v")).alias("voltage_v"),
+        F.when(inside, zero).otherwise(F.col("r.current_a")).alias("current_a"),
+        F.when(inside, zero).otherwise(F.col("r.power_kw")).alias("power_kw"),
+        F.col("r.power_factor").alias("power_factor"),
+        F.when(inside, zero).otherwise(F.col("r.energy_kwh_interval")).alias("energy_kwh_interval"),
+        F.col("r.ingestion_time").alias("ingestion_time"),
+        inside.alias("in_outage"),
     )
-    kept = outside.select(*READING_COLUMNS, F.lit(False).alias("in_outage"))
-    return zeroed.unionByName(kept)
 
 
 def unknown_grid_events(events: DataFrame) -> DataFrame:
