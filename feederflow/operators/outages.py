@@ -34,14 +34,21 @@ def duration_minutes(start: Column, end: Column) -> Column:
     return ratio_half_up(whole_seconds(end) - whole_seconds(start), F.lit(60), 2)
 
 
-def _ranked(events: DataFrame, event_type: str, id_col: str, time_col: str) -> DataFrame:
-    typed = events.filter(F.col("event_type") == F.lit(event_type)).select(
+def ranked_trips_and_recloses(events: DataFrame) -> DataFrame:
+    """Trips and recloses numbered 1, 2, ... per transformer and kind.
+
+    One pass ranks both kinds (keyed by transformer and kind), ordered by
+    event time then event id.
+    """
+    typed = events.filter(F.col("event_type").isin(TRIP, RECLOSE)).select(
         "transformer_id",
-        F.col("event_id").alias(id_col),
-        F.col("event_time").alias(time_col),
+        "event_id",
+        "event_time",
+        (F.col("event_type") == F.lit(TRIP)).alias("_is_trip"),
     )
     return rank_within(
-        typed, ["transformer_id"], [F.col(time_col), F.col(id_col)], time_col, "rn"
+        typed, ["transformer_id", "_is_trip"], [F.col("event_time"), F.col("event_id")],
+        "event_time", "rn",
     )
 
 
@@ -52,8 +59,15 @@ def _with_location(pairs: DataFrame, locations: DataFrame) -> DataFrame:
 
 def outage_log(events: DataFrame, locations: DataFrame) -> DataFrame:
     """Gold outage log: one row per trip, paired with the same-rank reclose."""
-    trips = _ranked(events, TRIP, "trip_event_id", "outage_start")
-    recloses = _ranked(events, RECLOSE, "reclose_event_id", "outage_end")
+    ranked = ranked_trips_and_recloses(events)
+    trips = ranked.filter(F.col("_is_trip")).select(
+        "transformer_id", "rn", F.col("event_id").alias("trip_event_id"),
+        F.col("event_time").alias("outage_start"),
+    )
+    recloses = ranked.filter(~F.col("_is_trip")).select(
+        "transformer_id", "rn", F.col("event_id").alias("reclose_event_id"),
+        F.col("event_time").alias("outage_end"),
+    )
     pairs = trips.join(recloses, ["transformer_id", "rn"], "left").withColumn(
         "duration_minutes", duration_minutes(F.col("outage_start"), F.col("outage_end"))
     )
