@@ -118,3 +118,12 @@ def test_incremental_health_equals_full_rebuild(spark, data_dir):
     write_health_table(snaps.filter(F.col("ingestion_time") < cut), loc, path)
     refresh_health_dates(snaps.filter(F.col("ingestion_time") >= cut), snaps, loc, path)
     assert_same_rows(read_health_table(spark, path).collect(), jobs.transformer_health(spark, folder).collect())
+
+
+def test_command_line_writes_a_job_result(spark, sample):
+    from feederflow.__main__ import available_jobs, main
+
+    assert "area_demand" in available_jobs() and "publish" not in available_jobs()
+    out = f"{tempfile.mkdtemp(prefix='cli-')}/outage_frequency"
+    main(["outage_frequency", sample, "--out", out])
+    assert_same_rows(spark.read.parquet(out).collect(), jobs.outage_frequency(spark, sample).collect())
