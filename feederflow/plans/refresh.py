@@ -116,18 +116,41 @@ def table_counts(spark: SparkSession, paths: LandingPaths) -> DataFrame:
     return _counts(pipeline_frames(spark, paths)).select("table_name", "row_count")
 
 
-def grid_refresh(spark: SparkSession, paths: LandingPaths, out_dir: str) -> DataFrame:
+def _stream_bronze(spark: SparkSession, paths: LandingPaths, out_dir: str) -> None:
+    """Append newly landed files of each feed to its bronze table, once each."""
+    from feederflow.streaming.ingest import run_bronze
+
+    for bronze, source in _BRONZE_SOURCES.items():
+        run_bronze(
+            spark, source, getattr(paths, source), f"{out_dir}/bronze/{bronze}",
+            f"{out_dir}/_checkpoints/{bronze}",
+        ).awaitTermination()
+
+
+def grid_refresh(
+    spark: SparkSession, paths: LandingPaths, out_dir: str, stream_bronze: bool = False
+) -> DataFrame:
     """Build and write all thirteen tables under ``out_dir``; return row counts.
 
-    A full refresh: bronze tables are complete copies of the landing inputs,
-    so a second run on the same inputs writes identical tables.
+    Bronze tables are either complete copies of the landing inputs or, with
+    ``stream_bronze`` (landing folders), checkpointed incremental appends of
+    the files that arrived since the last run.  Either way a second run on
+    the same inputs writes identical tables.  Silver and gold are rebuilt
+    from the stored bronze tables.
     """
     out_dir = out_dir.rstrip("/")
     t = _landing(spark, paths)
+    if stream_bronze:
+        _stream_bronze(spark, paths, out_dir)
     stored: dict[str, DataFrame] = {}
     for layer, name in TABLES:
-        df = t[name] if name in _BRONZE_SOURCES else _build(name, {**t, **stored})
         path = f"{out_dir}/{layer}/{name}"
+        if name in _BRONZE_SOURCES:
+            if not stream_bronze:
+                overwrite_table(t[name], path)
+            stored[name] = read_table(spark, path).select(*t[name].columns)
+            continue
+        df = _build(name, {**t, **stored})
         if name in _FACTS:
             columns = df.columns
             overwrite_table(

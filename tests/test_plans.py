@@ -127,3 +127,18 @@ def test_command_line_writes_a_job_result(spark, sample):
     out = f"{tempfile.mkdtemp(prefix='cli-')}/outage_frequency"
     main(["outage_frequency", sample, "--out", out])
     assert_same_rows(spark.read.parquet(out).collect(), jobs.outage_frequency(spark, sample).collect())
+
+
+def test_refresh_with_streamed_bronze_from_landing_folders(spark, sample):
+    from feederflow.plans.refresh import grid_refresh
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    paths = LandingPaths.in_folder(sample)
+    folders = {}
+    for name in ("meter_readings", "transformer_snapshots", "breaker_events", "feeder_locations", "band_tariffs"):
+        read_landing(spark, name, getattr(paths, name)).write.parquet(f"{landing}/{name}")
+        folders[name] = f"{landing}/{name}"
+    out = tempfile.mkdtemp(prefix="refresh-stream-")
+    first = {r.table_name: r.row_count for r in grid_refresh(spark, LandingPaths(**folders), out, stream_bronze=True).collect()}
+    again = {r.table_name: r.row_count for r in grid_refresh(spark, LandingPaths(**folders), out, stream_bronze=True).collect()}
+    assert first == again == {r.table_name: r.row_count for r in jobs.table_counts(spark, sample).collect()}
