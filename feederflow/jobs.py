@@ -202,6 +202,17 @@ def area_reliability(spark, folder):
     return outages.area_reliability(i.outage_log(), i.meters(), i.locations())
 
 
+def meter_energy_anomalies(spark, folder):
+    """Meter-days far above or below the meter's recent median energy."""
+    return billing.meter_energy_anomalies(Inputs(spark, folder).billing())
+
+
+def feeder_loss_estimate(spark, folder):
+    """Energy reported by transformer load vs energy metered, per day."""
+    i = Inputs(spark, folder)
+    return telemetry.feeder_loss_estimate(i.raw("transformer_snapshots"), i.raw("meter_readings"))
+
+
 def outage_frequency(spark, folder):
     """Outage count, mean duration and downtime per area and band."""
     return outages.outage_frequency(Inputs(spark, folder).outage_log())

@@ -11,7 +11,7 @@ threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feederflow.functions.rounding import exact_units, units_ratio_half_up
@@ -186,3 +186,45 @@ def area_month_cost(by_area: DataFrame, area: str = "Harbour", as_of: str = "202
         "total_kwh",
         "matched_areas",
     )
+
+
+def meter_energy_anomalies(
+    billing: DataFrame, lookback_days: int = 7, min_days: int = 3, factor: float = 3.0
+) -> DataFrame:
+    """Meter-days whose energy departs from the meter's own recent median.
+
+    A meter's daily energy (summed over transformers) is compared with the
+    median of its daily energy over the previous ``lookback_days`` calendar
+    days (at least ``min_days`` of them with readings).  Days at or above
+    ``factor`` times the median are 'high', at or below median / ``factor``
+    'low' (theft, bypass or a stuck register).  The window is per meter over
+    one row per day, so its partitions hold a meter's days, not its readings.
+    """
+    daily = billing.groupBy("meter_id", "date").agg(
+        (F.sum(exact_units("total_kwh", 6)).cast("double") / F.lit(1e6)).alias("total_kwh")
+    )
+    day = F.unix_date("date")
+    prior = Window.partitionBy("meter_id").orderBy(day).rangeBetween(-lookback_days, -1)
+    # at most ``lookback_days`` values per row: one per earlier day
+    earlier = F.array_sort(F.collect_list("total_kwh").over(prior))
+    n = F.size("_earlier")
+    lower = F.element_at("_earlier", F.floor((n + F.lit(1)) / 2).cast("int"))
+    upper = F.element_at("_earlier", (F.floor(n / 2) + F.lit(1)).cast("int"))
+    scored = daily.select("meter_id", "date", "total_kwh", earlier.alias("_earlier")).select(
+        "meter_id",
+        "date",
+        "total_kwh",
+        F.when(n > 0, (lower + upper) / F.lit(2.0)).alias("baseline_kwh"),
+        n.cast("long").alias("baseline_days"),
+    )
+    ratio = F.col("total_kwh") / F.col("baseline_kwh")
+    direction = F.when(ratio >= F.lit(factor), F.lit("high")).when(
+        ratio <= F.lit(1.0 / factor), F.lit("low")
+    )
+    return (
+        scored.filter((F.col("baseline_days") >= min_days) & (F.col("baseline_kwh") > 0))
+        .withColumn("ratio", ratio)
+        .withColumn("direction", direction)
+        .filter(F.col("direction").isNotNull())
+        .select("meter_id", "date", "total_kwh", "baseline_kwh", "baseline_days", "ratio", "direction")
+    )

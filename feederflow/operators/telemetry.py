@@ -542,3 +542,41 @@ def write_range_checked(readings: DataFrame, checked_path: str, quarantine_path:
     stored = staged.sparkSession.read.parquet(stage_path)
     overwrite_table(stored.filter(F.size("broken_rules") == 0).drop("broken_rules"), checked_path)
     overwrite_table(stored.filter(F.size("broken_rules") > 0), quarantine_path)
+
+
+def feeder_loss_estimate(
+    snapshots: DataFrame, readings: DataFrame, cadence_s: int = 30
+) -> DataFrame:
+    """Per transformer and UTC day: energy its load reports vs energy metered on it.
+
+    ``reported_kwh`` integrates snapshot load over the cadence (each snapshot
+    stands for ``cadence_s`` seconds), ``metered_kwh`` sums the interval
+    energy of the transformer's meter readings; both rounded to 4 places half
+    up.  ``loss_kwh`` is their difference and ``loss_pct`` its share of the
+    reported energy (technical losses, unmetered or bypassed load).  A side
+    without data is null.
+    """
+    reported = snapshots.groupBy(
+        F.col("transformer_id").cast("long").alias("transformer_id"), utc_date("event_time").alias("date")
+    ).agg(
+        units_ratio_half_up(
+            F.sum(exact_units("load_kw", 6)) * F.lit(cadence_s), 6, F.lit(3600), 0, 4
+        ).alias("reported_kwh")
+    )
+    metered = readings.groupBy(
+        F.col("transformer_id").cast("long").alias("transformer_id"), utc_date("event_time").alias("date")
+    ).agg(
+        units_ratio_half_up(F.sum(exact_units("energy_kwh_interval", 8)), 8, F.lit(1), 0, 4).alias(
+            "metered_kwh"
+        )
+    )
+    both = reported.join(metered, ["transformer_id", "date"], "full_outer")
+    loss = exact_units("reported_kwh", 4) - exact_units("metered_kwh", 4)
+    return both.select(
+        "transformer_id",
+        "date",
+        "reported_kwh",
+        "metered_kwh",
+        (loss.cast("double") / F.lit(1e4)).alias("loss_kwh"),
+        F.when(F.col("reported_kwh") > 0, units_ratio_half_up(loss * F.lit(100), 4, exact_units("reported_kwh", 4), 4, 2)).alias("loss_pct"),
+    )
