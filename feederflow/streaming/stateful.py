@@ -39,6 +39,11 @@ from feederflow.operators.telemetry import (
     snapshot_states,
 )
 
+OUTAGE_SCHEMA = (
+    "trip_event_id string, reclose_event_id string, transformer_id int, area_name string, "
+    "service_band string, outage_start timestamp, outage_end timestamp, "
+    "duration_minutes double, latitude double, longitude double"
+)
 DEFAULT_BUCKETS = 64
 _BUCKET = "_bucket"
 _DAY = "_day"
@@ -126,8 +131,11 @@ class IncrementalOutageLog:
         )
         batch_dir = f"{self.events}/batch_id={batch_id}"
         kinds.write.mode("overwrite").partitionBy(_BUCKET, _DAY).parquet(batch_dir)
+        written = _read_or_none(spark, batch_dir)
+        if written is None:
+            return  # no trips or recloses in this batch
         # One row per touched bucket (at most ``buckets``): its earliest touched day.
-        touched = spark.read.parquet(batch_dir).groupBy(_BUCKET).agg(F.min(_DAY).alias("d"))
+        touched = written.groupBy(_BUCKET).agg(F.min(_DAY).alias("d"))
         cuts = {r[_BUCKET]: r["d"] for r in touched.collect()}
         if not cuts:
             return
@@ -241,7 +249,9 @@ def run_outage_log_stream(
 
 def read_outage_log_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The streamed outage log: the latest version of each (transformer, trip rank)."""
-    changes = spark.read.parquet(f"{out_dir.rstrip('/')}/outage_changes")
+    changes = _read_or_none(spark, f"{out_dir.rstrip('/')}/outage_changes")
+    if changes is None:
+        return spark.createDataFrame([], OUTAGE_SCHEMA)
     values = [c for c in OUTAGE_COLUMNS if c != "transformer_id"]
     latest = changes.groupBy("transformer_id", "trip_rank").agg(
         F.max_by(F.struct(*values), "batch_id").alias("row")
@@ -283,8 +293,11 @@ class IncrementalBreakerEvents:
         self._partitioned(batch, "transformer_id", "event_time").write.mode("overwrite").partitionBy(
             _BUCKET, _DAY
         ).parquet(batch_dir)
+        written = _read_or_none(spark, batch_dir)
+        if written is None:
+            return  # an empty batch
         # One row per touched bucket (at most ``buckets``): the earliest day it touches.
-        cuts = spark.read.parquet(batch_dir).groupBy(_BUCKET).agg(F.min(_DAY).alias("d")).collect()
+        cuts = written.groupBy(_BUCKET).agg(F.min(_DAY).alias("d")).collect()
         if not cuts:
             return
         from_cut = _any([(F.col(_BUCKET) == r[_BUCKET]) & (F.col(_DAY) >= F.lit(r["d"])) for r in cuts])
@@ -349,8 +362,13 @@ def run_breaker_event_stream(
 
 def read_breaker_event_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The streamed breaker events with their published columns."""
+    stored = _read_or_none(spark, f"{out_dir.rstrip('/')}/breaker_events")
+    if stored is None:
+        return spark.createDataFrame(
+            [], "event_id string, transformer_id bigint, event_type string, event_time timestamp"
+        )
     return (
-        spark.read.parquet(f"{out_dir.rstrip('/')}/breaker_events")
+        stored
         .filter(F.col("event_id").isNotNull())
         .select("event_id", "transformer_id", "event_type", "event_time")
     )

@@ -151,3 +151,22 @@ def test_append_skips_empty_batches(spark):
     assert append_table(events(spark, [("e1", 1, "breaker_trip", 0)]), path)
     assert not append_table(events(spark, [("e2", 1, "breaker_trip", 0)]).limit(0), path)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_outage_log_stream_with_a_batch_of_other_events(spark):
+    root = tempfile.mkdtemp(prefix="stream-outage-other-")
+    landing = f"{root}/landing"
+    loc = dimensions.dim_locations(locations(spark))
+    increments = [
+        [("i1", 1, "inspection", 0)],
+        [("t1", 1, "breaker_trip", 60), ("r1", 1, "breaker_reclose", 120)],
+        [("i2", 2, None, 180)],
+    ]
+    seen = []
+    for rows in increments:
+        seen += rows
+        _land(events(spark, rows), landing)
+        stream = stream_landing(spark, "breaker_events", landing)
+        run_outage_log_stream(spark, stream, loc, f"{root}/out", buckets=2).awaitTermination()
+    want = outages.outage_log(facts.fact_grid_events(events(spark, seen)), loc).collect()
+    assert_same_rows(read_outage_log_table(spark, f"{root}/out").collect(), want)
