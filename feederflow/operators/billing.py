@@ -98,18 +98,24 @@ def _rollup(billing: DataFrame, keys: list[str]) -> DataFrame:
     shrinks the rows shuffled to the final aggregate.
     """
     per_meter = billing.groupBy(*keys, "meter_id").agg(
-        F.sum(exact_units("total_kwh", 6)).alias("_kwh"),
-        F.sum(exact_units("estimated_cost_naira", 6)).alias("_cost"),
+        F.sum(exact_units("total_kwh", KWH_PLACES)).alias("_kwh"),
+        F.sum(exact_units("estimated_cost_naira", COST_PLACES)).alias("_cost"),
     )
     return per_meter.groupBy(*keys).agg(
-        units_ratio_half_up(F.sum("_kwh"), 6, F.lit(1), 0, 4).alias("total_kwh"),
-        units_ratio_half_up(F.sum("_cost"), 6, F.lit(1), 0, 2).alias("total_cost_naira"),
+        units_ratio_half_up(F.sum("_kwh"), KWH_PLACES, F.lit(1), 0, 4).alias("total_kwh"),
+        units_ratio_half_up(F.sum("_cost"), COST_PLACES, F.lit(1), 0, 2).alias("total_cost_naira"),
         F.count("meter_id").alias("active_meters"),
     )
 
 
-def units_total(col: str, scale: int = 6):
-    """Exact sum of a decimal-valued double column, as the nearest double."""
+# Decimal places of the rounded billing values; sums at exactly these scales
+# keep whole-history totals far inside the 64-bit range.
+KWH_PLACES = 4
+COST_PLACES = 2
+
+
+def units_total(col: str, scale: int):
+    """Exact sum of a column rounded to ``scale`` places, as the nearest double."""
     return F.sum(exact_units(col, scale)).cast("double") / F.lit(float(10**scale))
 
 
@@ -129,7 +135,7 @@ def daily_energy_by_band(billing: DataFrame) -> DataFrame:
 
 def total_energy(by_area: DataFrame) -> DataFrame:
     """One row: total kWh over everything billed (null when nothing is)."""
-    return by_area.agg(units_total("total_kwh").alias("total_kwh_consumed"))
+    return by_area.agg(units_total("total_kwh", KWH_PLACES).alias("total_kwh_consumed"))
 
 
 def energy_by_area(by_area: DataFrame) -> DataFrame:
@@ -137,8 +143,8 @@ def energy_by_area(by_area: DataFrame) -> DataFrame:
     return (
         by_area.groupBy("area_name")
         .agg(
-            units_total("total_kwh").alias("total_kwh"),
-            units_total("total_cost_naira").alias("total_cost_naira"),
+            units_total("total_kwh", KWH_PLACES).alias("total_kwh"),
+            units_total("total_cost_naira", COST_PLACES).alias("total_cost_naira"),
         )
         .orderBy(F.desc("total_cost_naira"))
     )
@@ -176,8 +182,8 @@ def area_month_cost(by_area: DataFrame, area: str = "Harbour", as_of: str = "202
     matches = F.lower(F.ltrim(F.col("area_name"))).startswith(F.lit(prefix))
     picked = by_area.filter(in_month & F.coalesce(matches, F.lit(False)))
     return picked.agg(
-        units_total("total_cost_naira").alias("total_cost_naira"),
-        units_total("total_kwh").alias("total_kwh"),
+        units_total("total_cost_naira", COST_PLACES).alias("total_cost_naira"),
+        units_total("total_kwh", KWH_PLACES).alias("total_kwh"),
         F.count_distinct("area_name").alias("matched_areas"),
     ).select(
         F.lit(area).alias("area_prefix"),
@@ -201,7 +207,7 @@ def meter_energy_anomalies(
     one row per day, so its partitions hold a meter's days, not its readings.
     """
     daily = billing.groupBy("meter_id", "date").agg(
-        (F.sum(exact_units("total_kwh", 6)).cast("double") / F.lit(1e6)).alias("total_kwh")
+        units_total("total_kwh", KWH_PLACES).alias("total_kwh")
     )
     day = F.unix_date("date")
     prior = Window.partitionBy("meter_id").orderBy(day).rangeBetween(-lookback_days, -1)
