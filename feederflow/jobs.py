@@ -196,6 +196,11 @@ def hourly_load_profile(spark, folder):
     return demand.hourly_load_profile(Inputs(spark, folder).area_demand())
 
 
+def weekday_demand_profile(spark, folder):
+    """Hourly load profile per transformer for weekdays and weekends."""
+    return demand.weekday_demand_profile(Inputs(spark, folder).area_demand())
+
+
 def area_reliability(spark, folder):
     """Customer interruptions and minutes per area (SAIFI / SAIDI style)."""
     i = Inputs(spark, folder)

@@ -266,6 +266,39 @@ def demand_map(demand: DataFrame) -> DataFrame:
     )
 
 
+def _hour_of_day():
+    return F.call_function(
+        "div", F.pmod(F.unix_micros("window_start"), F.lit(86_400_000_000)), F.lit(3_600_000_000)
+    ).cast("int")
+
+
+def weekday_demand_profile(demand: DataFrame) -> DataFrame:
+    """Hourly load profile per transformer split into weekdays and weekends (UTC).
+
+    Evening peaks differ between working days and weekends; sizing a
+    transformer on the mixed profile hides the larger of the two.
+    """
+    days_since_epoch = F.call_function(
+        "div", F.unix_micros("window_start"), F.lit(86_400_000_000)
+    )
+    # 1970-01-01 was a Thursday: day index 2 and 3 (mod 7) are Saturday and Sunday
+    weekend = F.pmod(days_since_epoch, F.lit(7)).isin(2, 3)
+    return (
+        demand.withColumn("day_type", F.when(weekend, F.lit("weekend")).otherwise(F.lit("weekday")))
+        .withColumn("hour_of_day", _hour_of_day())
+        .groupBy("transformer_id", "day_type", "hour_of_day")
+        .agg(
+            F.first("area_name", ignorenulls=True).alias("area_name"),
+            F.avg("total_load_kw").alias("avg_load_kw"),
+            F.max("total_load_kw").alias("peak_load_kw"),
+            F.avg("load_pct").alias("avg_load_pct"),
+            F.count(F.lit(1)).alias("window_count"),
+        )
+        .select("transformer_id", "area_name", "day_type", "hour_of_day", "avg_load_kw",
+                "peak_load_kw", "avg_load_pct", "window_count")
+    )
+
+
 def hourly_load_profile(demand: DataFrame) -> DataFrame:
     """Typical load per transformer and UTC hour of day, from the 15-minute windows.
 
@@ -273,10 +306,8 @@ def hourly_load_profile(demand: DataFrame) -> DataFrame:
     start in each hour of the day over the whole history: the daily shape a
     planner compares with the rating (evening peaks, night troughs).
     """
-    hour = F.call_function("div", F.pmod(F.unix_micros("window_start"), F.lit(86_400_000_000)),
-                           F.lit(3_600_000_000)).cast("int")
     return (
-        demand.withColumn("hour_of_day", hour)
+        demand.withColumn("hour_of_day", _hour_of_day())
         .groupBy("transformer_id", "hour_of_day")
         .agg(
             F.first("area_name", ignorenulls=True).alias("area_name"),
