@@ -9,11 +9,14 @@ from feederflow.plans.refresh import (
 )
 from feederflow.plans.incremental import (
     read_billing_table,
+    read_demand_table,
     read_health_table,
     refresh_billing_dates,
     refresh_dates,
+    refresh_demand_dates,
     refresh_health_dates,
     write_billing_table,
+    write_demand_table,
     write_health_table,
 )
 
@@ -28,10 +31,13 @@ __all__ = [
     "pipeline_frames",
     "table_counts",
     "read_billing_table",
+    "read_demand_table",
     "read_health_table",
     "refresh_billing_dates",
     "refresh_dates",
+    "refresh_demand_dates",
     "refresh_health_dates",
     "write_billing_table",
+    "write_demand_table",
     "write_health_table",
 ]

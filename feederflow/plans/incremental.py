@@ -6,9 +6,9 @@ the UTC dates of their event times are the only dates whose billing can
 change; those dates are rebuilt from *all* readings of the date (so late
 rows on old dates are merged correctly) and written with dynamic partition
 overwrite, which replaces exactly those date folders and leaves every other
-date's files untouched.  The result equals a full rebuild.  Gold tables whose
-rows depend on the whole history (area demand prices windows against the
-largest rating ever seen) are not refreshed this way.
+date's files untouched.  The result equals a full rebuild.  Area demand also
+depends on each transformer's largest rating over the whole history, so its
+refresh adds the days of transformers whose rating changed.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from feederflow.functions.timeutil import utc_date
 from feederflow.operators.billing import BILLING_COLUMNS, billing_summary
+from feederflow.operators.demand import AREA_DEMAND_COLUMNS, area_demand, transformer_capacity
 from feederflow.operators.facts import fact_meters, fact_transformers
 from feederflow.operators.health import HEALTH_COLUMNS, transformer_health
 from feederflow.sources.tables import overwrite_table
@@ -103,3 +104,57 @@ def read_billing_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored billing table with its columns in published order."""
     df = spark.read.option("basePath", path).parquet(path)
     return df.withColumn("date", F.col("date").cast("date")).select(*BILLING_COLUMNS)
+
+
+def write_demand_table(
+    readings: DataFrame, snapshots: DataFrame, locations: DataFrame, path: str
+) -> None:
+    """Full build of the area-demand table, partitioned by window day."""
+    demand = area_demand(fact_meters(readings), fact_transformers(snapshots), locations)
+    overwrite_table(demand.withColumn("date", utc_date("window_start")), path, partition_by=["date"])
+
+
+def refresh_demand_dates(
+    new_readings: DataFrame,
+    all_readings: DataFrame,
+    all_snapshots: DataFrame,
+    locations: DataFrame,
+    path: str,
+) -> list:
+    """Rebuild the area-demand days that new data can change; return them.
+
+    A day changes when new readings fall on it, or when it holds a window of
+    a transformer whose largest rating over all snapshots is no longer the
+    one stored (an upgrade, or a late snapshot).  The day list (one entry per
+    day) is computed first, then those days are rebuilt from the readings of
+    those days only and written with dynamic partition overwrite.
+    """
+    spark = new_readings.sparkSession
+    capacity = transformer_capacity(fact_transformers(all_snapshots))
+    stored = spark.read.option("basePath", path).parquet(path).select(
+        "transformer_id", "capacity_kva", F.col("date").cast("date").alias("date")
+    )
+    stale = (
+        stored.join(capacity.withColumnRenamed("capacity_kva", "_now"), "transformer_id", "left")
+        .filter(~F.col("capacity_kva").eqNullSafe(F.col("_now")))
+        .select("date")
+    )
+    touched = new_readings.select(utc_date("event_time").alias("date"))
+    days = sorted(r["date"] for r in touched.union(stale).distinct().collect())
+    if not days:
+        return []
+    day = F.col("event_date") if "event_date" in all_readings.columns else utc_date("event_time")
+    rows = all_readings.filter(day.isin(days)).select(
+        *[c for c in all_readings.columns if c != "event_date"]
+    )
+    demand = area_demand(fact_meters(rows), fact_transformers(all_snapshots), locations)
+    overwrite_table(
+        demand.withColumn("date", utc_date("window_start")), path,
+        partition_by=["date"], dynamic_partitions=True,
+    )
+    return days
+
+
+def read_demand_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored area-demand table with its columns in published order."""
+    return spark.read.option("basePath", path).parquet(path).select(*AREA_DEMAND_COLUMNS)

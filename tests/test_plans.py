@@ -142,3 +142,18 @@ def test_refresh_with_streamed_bronze_from_landing_folders(spark, sample):
     first = {r.table_name: r.row_count for r in grid_refresh(spark, LandingPaths(**folders), out, stream_bronze=True).collect()}
     again = {r.table_name: r.row_count for r in grid_refresh(spark, LandingPaths(**folders), out, stream_bronze=True).collect()}
     assert first == again == {r.table_name: r.row_count for r in jobs.table_counts(spark, sample).collect()}
+
+
+def test_incremental_demand_equals_full_rebuild(spark, data_dir):
+    from feederflow.plans.incremental import read_demand_table, refresh_demand_dates, write_demand_table
+
+    folder = f"{data_dir}/sf0.01"
+    i = jobs.Inputs(spark, folder)
+    readings, snaps, loc = i.raw("meter_readings"), i.raw("transformer_snapshots"), i.locations()
+    cut = F.lit("2026-03-12 00:00:00").cast("timestamp")
+    path = f"{tempfile.mkdtemp(prefix='demand-')}/demand"
+    old = F.col("ingestion_time") < cut
+    write_demand_table(readings.filter(old), snaps.filter(old), loc, path)
+    days = refresh_demand_dates(readings.filter(~old), readings, snaps, loc, path)
+    assert days
+    assert_same_rows(read_demand_table(spark, path).collect(), jobs.area_demand(spark, folder).collect())
