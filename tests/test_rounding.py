@@ -27,7 +27,7 @@ def test_units_ratio_matches_decimal(spark):
         cases.append((a, a_scale, b, b_scale, digits))
     # exact ties: 5 at the first dropped digit
     cases += [(2300050, 4, 1, 0, 2), (-2300050, 4, 1, 0, 2), (35995, 4, 1, 0, 3), (1, 0, 8, 0, 2), (-1, 0, 8, 0, 2)]
-    # scales are static arguments, so evaluate one job per scale combination
+    # scales are static arguments: one projection per scale combination, unioned
     by_scales: dict[tuple, list] = {}
     for a, sa, b, sb, d in cases:
         by_scales.setdefault((sa, sb, d), []).append((a, b))
