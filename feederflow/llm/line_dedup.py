@@ -206,7 +206,7 @@ def without_shared_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_i
 
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row")
     texts = docs.select(F.col(id_col).cast("bigint").alias(id_col), F.col(text_col).cast("string").alias(text_col), row)
-    schema = T.StructType().add(id_col, "bigint").add("kept_text", "string").add("n_lines", "bigint").add("n_dropped", "bigint").add(texts.schema["row"])
+    schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField("kept_text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType()), texts.schema["row"]])
     return texts.join(joinable(lost, size), id_col, "left").mapInArrow(run, schema)
 
 
