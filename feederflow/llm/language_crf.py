@@ -167,7 +167,11 @@ def fit(texts: list[str], languages: list[str], settings: TrainingSettings = Tra
 def train(labelled: DataFrame, settings: TrainingSettings = TrainingSettings(), id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit on a bounded sample of rows that have a text and a language."""
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & (F.length(text_col) <= settings.longest_text))
-    rows = usable.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col).alias("at")).orderBy("at", "text").limit(settings.documents).collect()
+    rows = usable.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col).alias("at"))
+    # A range of hashes that holds about as many rows as are wanted, so that
+    # tasks send the driver little more than the sample.
+    share = min(1.0, 1.2 * settings.documents / max(1, usable.count()))
+    rows = rows.where(F.shiftrightunsigned("at", 34) <= int(share * 2**30)).orderBy("at", "text").limit(settings.documents).collect()
     return fit([r.text for r in rows], [r.lang for r in rows], settings)
 
 
