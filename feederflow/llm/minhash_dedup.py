@@ -8,10 +8,12 @@ that share a band are candidates, and a link counts only after the exact
 Jaccard similarity of the full shingle sets.
 
 Groups of thousands of near copies are resolved without listing their pairs.
-Equal sets are one class. Every class first compares itself with one pivot of
-its buckets, a few times with other pivots; what is then connected needs no
-further comparison. Only classes still outside their bucket's main component
-are compared with all of the bucket's other members, so no link is lost.
+Equal sets are one class. Every class compares itself with one pivot of its
+buckets, then with a few others; what is connected by then needs no further
+comparison. A class that shares too few shingles with all remaining candidates
+together cannot be linked to any of them and leaves. Only classes still outside
+their bucket's main component are compared with all of the bucket's other
+members, so no link is lost.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ class MinHashSettings:
     bands: int = 30
     rows: int = 6
     pivot_rounds: int = 3
+    pivots: int = 4  # per class, from the second round on
 
 
 def _scatter(x: np.ndarray, spare: np.ndarray) -> None:
@@ -164,40 +167,71 @@ def near_duplicate_groups(
     classes = real.groupBy(*mark).agg(F.min("id").alias("first"))
     # A class is compared through the row that holds its smallest id.
     own = real.join(classes, mark).select("id", "first", "keys")
-    copies = own.where("id <> first").select(F.col("id").alias("u"), F.col("first").alias("v")).distinct()
+    copies = stored(own.where("id <> first").select(F.col("id").alias("u"), F.col("first").alias("v")).distinct(), "copies")
     banded = own.where("id = first").select("id", F.explode("keys").alias("key"))
     busy = banded.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b")
     members = stored(banded.join(busy.select("key"), "key", "left_semi").distinct(), "buckets")
-    links = stored(copies, "copies")
 
     ids = stored(members.select("id").distinct(), "candidates")
     texts = docs.select(F.col(id_col).cast("bigint").alias(id_col), F.col(text_col).cast("string").alias(text_col))
     wanted = texts.join(joinable(ids.withColumnRenamed("id", id_col), 16 * ids.count()), id_col, "left_semi")
     sets = stored(_shingle_sets(wanted, settings, id_col, text_col), "shingles")
 
-    labels = None
+    labels = links = None
     for turn in range(settings.pivot_rounds + 1):
         members = _unsettled(members, labels)
         if turn:
             members = stored(members, "unsettled")
-            if members.isEmpty():
-                break
+        if turn == settings.pivot_rounds:
+            members = stored(_linkable(members, sets, settings.threshold_percent), "linkable")
+        if turn and members.isEmpty():
+            break
         if turn < settings.pivot_rounds:
-            rank = F.struct(F.xxhash64("id", F.lit(turn)).alias("rank"), F.col("id").alias("v"), F.col("label").alias("v_label"))
-            pivots = members.groupBy("key").agg(F.min(rank).alias("pivot"))
-            each = members.join(pivots, "key").groupBy("id", "label").agg(F.min("pivot").alias("pivot"))
-            pairs = each.where("label <> pivot.v_label").select(F.col("id").alias("u"), "pivot.v")
+            pairs = _pivot_pairs(members, turn, settings.pivots if turn else 1)
         else:
             pairs = _remaining_pairs(members)
         found = stored(_linked(pairs, sets, settings.threshold_percent), "links")
-        links = links.unionByName(found)
+        links = links.unionByName(found) if links else found
         labels = stored(connected_components(links), "labels")
-    named = labels.withColumnRenamed("node", "id")
-    return signed.join(named, "id", "left").select(
+    # Copies follow their class, and the class its component.
+    named = labels.withColumnRenamed("node", "first")
+    firsts = copies.select(F.col("u").alias("id"), F.col("v").alias("first")).join(named, "first", "left").select("id", F.coalesce("root", "first").alias("root"))
+    roots = firsts.unionByName(labels.withColumnRenamed("node", "id")).groupBy("id").agg(F.min("root").alias("root"))
+    return signed.join(roots, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("root", "id").alias("component_id"), F.col("root").isNull().alias("kept")
     )
 
 
+def _pivot_pairs(members: DataFrame, turn: int, pivots: int) -> DataFrame:
+    """Each member with the first member, in ``pivots`` hashed orders, of all its buckets."""
+    names = [f"pivot{i}" for i in range(pivots)]
+    ranks = [F.struct(F.xxhash64("id", F.lit(turn), F.lit(i)).alias("rank"), F.col("id").alias("v"), F.col("label").alias("v_label")) for i in range(pivots)]
+    first = members.groupBy("key").agg(*[F.min(r).alias(n) for r, n in zip(ranks, names, strict=True)])
+    each = members.join(first, "key").groupBy("id", "label").agg(*[F.min(n).alias(n) for n in names])
+    chosen = each.select(F.col("id").alias("u"), "label", F.explode(F.array(*names)).alias("pivot"))
+    return chosen.where("label <> pivot.v_label").select("u", "pivot.v").distinct()
+
+
+def _linkable(members: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
+    """Members that share enough shingles with the others taken together.
+
+    Two sets at the threshold have at least that share of either in common, so
+    a member with more shingles of its own than that has no link here.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, own in zip(batch.column("id").to_pylist(), batch.column("shingles"), strict=True):
+                values = np.frombuffer(own.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), i)), pa.array(values)], ["id", "shingle"])
+
+    shingles = sets.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(spread, "id bigint, shingle bigint")
+    single = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+    sizes = sets.select("id", (F.octet_length("shingles") / 8).alias("size"))
+    alone = single.join(sizes, "id").where(100 * (F.col("size") - F.col("own")) < threshold_percent * F.col("size")).select("id")
+    return members.join(alone, "id", "left_anti")
+
+
 def _remaining_pairs(members: DataFrame) -> DataFrame:
     """Members outside their bucket's largest component against those of other components."""
     sizes = members.groupBy("key", "label").agg(F.count("*").alias("n"))

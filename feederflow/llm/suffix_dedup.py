@@ -163,8 +163,10 @@ def _minimiser_filters(texts: DataFrame, settings: PassageSettings, shards: int)
     part = 1 << (_FILTER_BITS - bits)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, _, keys, _, _ in _slices(batches, settings.length):
-            names, counts = np.unique(keys, return_counts=True)
+        for _, _, _, keys, _, text in _slices(batches, settings.length):
+            # A document that repeats itself counts once.
+            _, once = np.unique(keys ^ mix64(text.astype(np.uint64)), return_index=True)
+            names, counts = np.unique(keys[once], return_counts=True)
             names = np.repeat(names, np.minimum(counts, 2))
             shard = (names >> np.uint64(64 - bits)).astype(np.int64)
             marks = (names >> np.uint64(32 - bits)).astype(np.uint32)
@@ -196,12 +198,15 @@ def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & np.uint8(1) == 1
 
 
+# A span is one number: its start times this, plus its length.
+_SPAN = 1 << 10
+
 _ROW = np.dtype([("stretch", "<i4"), ("id", "<i8"), ("place", "<i8")])
 
 
 def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """``id``, ``start`` and ``stop`` (bytes) of passages to remove from ``docs``
-    (``id``, ``text``). Spans of one document may overlap."""
+    """``id`` and ``span`` (start and length in bytes, see ``_SPAN``) of passages
+    to remove from ``docs`` (``id``, ``text``). Spans of a document may overlap."""
     spark, length = docs.sparkSession, settings.length
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     wanted = max(4 * shuffle_width(spark), total // settings.shard_bytes)
@@ -263,11 +268,11 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
             holder = holders[np.repeat(a - np.cumsum(b - a) + (b - a), b - a) + np.arange(len(run))]
             spans.append((holder["id"], holder["place"] + offset[low][run], holder["place"] + offset[high][run] + length))
         ids, starts, stops = (np.concatenate(x).astype(np.int64) for x in zip(*spans, strict=True))
-        return pa.table({"id": ids, "start": starts, "stop": stops, "passage": pa.nulls(len(ids), pa.binary())})
+        return pa.table({"id": ids, "span": starts * _SPAN + stops - starts, "passage": pa.nulls(len(ids), pa.binary())})
 
     sent = docs.mapInArrow(send, "shard bigint, common boolean, body binary, sizes binary, rows binary")
-    found = stored(sent.groupBy("shard", "common").applyInArrow(sort, "id bigint, start bigint, stop bigint, passage binary"), "repeated-passages")
-    return found.where("passage is null").select("id", "start", "stop").unionByName(_merged(found.where("passage is not null")))
+    found = stored(sent.groupBy("shard", "common").applyInArrow(sort, "id bigint, span bigint, passage binary"), "repeated-passages")
+    return found.where("passage is null").select("id", "span").unionByName(_merged(found.where("passage is not null")))
 
 
 def _listed(data: np.ndarray, sizes: np.ndarray, rows: np.ndarray, length: int) -> pa.Table:
@@ -279,7 +284,7 @@ def _listed(data: np.ndarray, sizes: np.ndarray, rows: np.ndarray, length: int)
     begin = (starts[rows["stretch"]][row] + offset).tolist()
     body = data.tobytes()
     place = rows["place"][row] + offset
-    return pa.table({"id": rows["id"][row], "start": place, "stop": place + length, "passage": pa.array([body[a : a + length] for a in begin], pa.binary())})
+    return pa.table({"id": rows["id"][row], "span": place * _SPAN + length, "passage": pa.array([body[a : a + length] for a in begin], pa.binary())})
 
 
 def _merged(listed: DataFrame) -> DataFrame:
@@ -288,7 +293,7 @@ def _merged(listed: DataFrame) -> DataFrame:
     Spark merges the sorted lists: a partial minimum per passage, joined back.
     """
     least = listed.groupBy("passage").agg(F.min("id").alias("first"))
-    return listed.join(least, "passage").where("id > first").select("id", "start", "stop")
+    return listed.join(least, "passage").where("id > first").select("id", "span")
 
 
 def without_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -303,17 +308,20 @@ def without_repeated_passages(docs: DataFrame, settings: PassageSettings = Passa
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     spans = repeated_spans(texts.where("id is not null"), settings)
-    lost = stored(spans.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")), "lost-spans")
-    size = lost.agg(F.sum(32 + 16 * F.size("starts"))).first()[0] or 0
+    lost = stored(spans.groupBy("id").agg(F.collect_list("span").alias("spans")), "lost-spans")
+    size = lost.agg(F.sum(32 + 8 * F.size("spans"))).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, part in text_slices(batch, "text"):
                 kept, removed, runs = [], [], []
-                for text, starts, stops in zip(part, *(batch.column(c)[first:last] for c in ("starts", "stops")), strict=True):
+                for text, spans in zip(part, batch.column("spans")[first:last], strict=True):
                     n = 0
-                    if starts.is_valid:
-                        change = np.bincount(starts.values.to_numpy(), minlength=len(text) + 1)[: len(text) + 1] - np.bincount(stops.values.to_numpy(), minlength=len(text) + 1)[: len(text) + 1]
+                    if spans.is_valid:
+                        starts, sizes = np.divmod(spans.values.to_numpy(), _SPAN)
+                        # Under a repeated id, a span may reach past a shorter text.
+                        at = [np.minimum(x, len(text)) for x in (starts, starts + sizes)]
+                        change = np.bincount(at[0], minlength=len(text) + 1) - np.bincount(at[1], minlength=len(text) + 1)
                         stay = np.cumsum(change[:-1]) == 0
                         n = int(np.count_nonzero(np.diff(stay, prepend=True) & ~stay))
                         removed.append(len(text) - int(stay.sum()))
