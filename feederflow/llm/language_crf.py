@@ -93,6 +93,7 @@ def word_probabilities(emissions: np.ndarray, transitions: np.ndarray, resets: n
     e = e.reshape(stretches, _STEPS, labels).transpose(1, 0, 2).copy()
     anew = np.zeros(stretches * _STEPS, bool)
     anew[resets] = True
+    anew[words:] = True  # what fills the last stretch must not weigh on its words
     anew = anew.reshape(stretches, _STEPS).T.copy()
     step = np.exp(transitions - transitions.max())
     even = np.full((labels, labels), 1 / labels)
