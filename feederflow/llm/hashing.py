@@ -6,11 +6,12 @@ with A-Z lower-cased; every other character counts as it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 SLICE_BYTES = 1 << 20
@@ -120,11 +121,22 @@ def utf8_column(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
     return batch.column(name).cast(pa.binary()).to_pylist()
 
 
-def text_slices(batch: pa.RecordBatch, name: str, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, list[bytes | None]]]:
-    """Consecutive row ranges of a batch whose texts add up to about ``size`` bytes."""
-    texts, start, held = utf8_column(batch, name), 0, 0
-    for i, text in enumerate(texts):
-        held += len(text or b"")
-        if held >= size or i == len(texts) - 1:
-            yield start, i + 1, texts[start : i + 1]
-            start, held = i + 1, 0
+def small_batches(batches: Iterable[pa.RecordBatch], name: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts add up to about ``size`` bytes, so
+    that a task's memory does not follow the session's batch size."""
+    for batch in batches:
+        lengths = pc.binary_length(batch.column(name)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends, start = np.cumsum(lengths), 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def text_slices(batch: pa.RecordBatch, name: str) -> Iterator[tuple[int, int, list[bytes | None]]]:
+    """Consecutive row ranges of a batch with their texts, as in ``small_batches``."""
+    start = 0
+    for part in small_batches([batch], name):
+        yield start, start + len(part), utf8_column(part, name)
+        start += len(part)

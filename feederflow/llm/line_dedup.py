@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feederflow.llm.cuckoo import CuckooFilter
-from feederflow.llm.hashing import utf8_column
+from feederflow.llm.hashing import small_batches, utf8_column
 from feederflow.llm.storage import joinable, shuffle_width, stored
 
 MIN_CODE_POINTS = 10
@@ -58,7 +58,7 @@ class LineIndex:
 
 def _line_references(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             ids, keys = [], []
             for i, text in zip(batch.column(id_col).to_pylist(), utf8_column(batch, text_col), strict=True):
                 own = {line_key(line) for line in (text or b"").split(b"\n")} - {None}
@@ -188,7 +188,7 @@ def without_shared_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_i
     size = lost.agg(F.sum(32 + 24 * F.size("lost"))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             kept, lines, dropped = [], [], []
             for text, keys in zip(utf8_column(batch, text_col), batch.column("lost").to_pylist(), strict=True):
                 parts = (text or b"").split(b"\n")

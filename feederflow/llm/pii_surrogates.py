@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feederflow.llm.hashing import small_batches
 from feederflow.llm.storage import joinable, stored
 
 TITLES = {"Mr": "m", "Herr": "m", "Señor": "m", "Monsieur": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Señora": "f", "Madame": "f", "Dr": "n", "Prof": "n"}
@@ -146,13 +147,13 @@ def pseudonymised(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             rows = [(at, kind, value) for at, text in zip(batch.column("at").to_pylist(), batch.column("text").to_pylist(), strict=True) if text
                     for kind, value in {(k, v) for _, _, k, v in entities(text)}]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), *(pa.array([r[i] for r in rows], pa.string()) for i in (1, 2))], ["at", "kind", "value"])
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             texts, counts = [], []
             for text, known in zip(batch.column("text").to_pylist(), batch.column("known").to_pylist(), strict=True):
                 parts, end, n = [], 0, 0
