@@ -55,7 +55,7 @@ def ratio_half_up(numerator: Column, denominator: Column, digits: int) -> Column
     two_d = F.abs(d) * F.lit(2).cast(_WIDE)
     q = F.call_function("div", F.abs(n) * F.lit(2).cast(_WIDE) + F.abs(d), two_d)
     value = (sign * q.cast("double")) / F.lit(float(10**digits))
-    return F.when(d != 0, value)
+    return F.when(d != 0, value + F.lit(0.0))  # no negative zero
 
 
 # ---------------------------------------------------------------------------
@@ -71,9 +71,17 @@ def ratio_half_up(numerator: Column, denominator: Column, digits: int) -> Column
 
 
 def exact_units(col: Column | str, scale: int) -> Column:
-    """Value of a decimal-valued double as a long count of ``10**-scale`` units."""
+    """Value of a decimal-valued double as a long count of ``10**-scale`` units.
+
+    A value with more than ``scale`` decimal places stops the job: rounding it
+    here would change sums without a sign.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.rint(c * F.lit(float(10**scale))).cast("long")
+    units = c * F.lit(float(10**scale))
+    whole = F.rint(units)
+    # Binary noise of a decimal value stays far below a thousandth of a unit.
+    finer = F.abs(units - whole) > F.lit(1e-3)
+    return F.when(finer, F.raise_error(F.lit(f"value with more than {scale} decimal places")).cast("long")).otherwise(whole.cast("long"))
 
 
 def units_ratio_half_up(
@@ -95,4 +103,4 @@ def units_ratio_half_up(
         "div", F.abs(num) * F.lit(2) + F.abs(den), F.abs(den) * F.lit(2)
     )
     sign = F.signum(num) * F.signum(den)
-    return F.when(den != 0, sign * q.cast("double") / F.lit(float(10**digits)))
+    return F.when(den != 0, sign * q.cast("double") / F.lit(float(10**digits)) + F.lit(0.0))

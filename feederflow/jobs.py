@@ -193,12 +193,12 @@ def daily_peak_load(spark, folder):
 
 def hourly_load_profile(spark, folder):
     """Mean and peak load per transformer and UTC hour of day."""
-    return demand.hourly_load_profile(Inputs(spark, folder).area_demand())
+    return demand.hourly_load_profile(Inputs(spark, folder).area_demand(load="meter_means"))
 
 
 def weekday_demand_profile(spark, folder):
     """Hourly load profile per transformer for weekdays and weekends."""
-    return demand.weekday_demand_profile(Inputs(spark, folder).area_demand())
+    return demand.weekday_demand_profile(Inputs(spark, folder).area_demand(load="meter_means"))
 
 
 def area_reliability(spark, folder):

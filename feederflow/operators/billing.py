@@ -51,9 +51,12 @@ def daily_usage(meters: DataFrame) -> DataFrame:
 
 
 def estimated_cost(kwh_col: str = "total_kwh", price_col: str = "tariff_price_per_kwh"):
-    """round(kWh * price, 2) half up; a missing price costs 0."""
-    price = F.coalesce(exact_units(price_col, 4), F.lit(0).cast("long"))
-    return units_ratio_half_up(exact_units(kwh_col, 4) * price, 8, F.lit(1), 0, 2)
+    """round(kWh * price, 2) half up; a missing price costs 0.
+
+    Prices of up to eight decimal places count in full; finer ones are refused.
+    """
+    price = F.coalesce(exact_units(price_col, 8), F.lit(0).cast("long"))
+    return units_ratio_half_up(exact_units(kwh_col, 4) * price, 12, F.lit(1), 0, 2)
 
 
 def _located(usage: DataFrame, locations: DataFrame) -> DataFrame:
@@ -179,7 +182,7 @@ def area_month_cost(by_area: DataFrame, area: str = "Harbour", as_of: str = "202
     month_start = F.trunc(F.to_date(F.lit(as_of)), "month")
     in_month = (F.col("date") >= month_start) & (F.col("date") < F.add_months(month_start, 1))
     prefix = area.lstrip().lower()
-    matches = F.lower(F.ltrim(F.col("area_name"))).startswith(F.lit(prefix))
+    matches = F.lower(F.regexp_replace("area_name", r"^\s+", "")).startswith(F.lit(prefix))
     picked = by_area.filter(in_month & F.coalesce(matches, F.lit(False)))
     return picked.agg(
         units_total("total_cost_naira", COST_PLACES).alias("total_cost_naira"),

@@ -267,7 +267,9 @@ def unknown_grid_events(events: DataFrame) -> DataFrame:
     )
 
 
-_EVENT_ID_PATTERN = r"^EVT_([0-9]+)_([0-9]+)_[0-9]{4}$"
+_EVENT_ID_PATTERN = r"^EVT_([0-9]+)_([0-9]+)_[0-9]{4}\z"
+# The last millisecond of the year 9999; later times have no timestamp.
+_LAST_MILLISECOND = 253_402_300_799_999
 
 
 def event_id_consistency(events: DataFrame) -> DataFrame:
@@ -278,9 +280,10 @@ def event_id_consistency(events: DataFrame) -> DataFrame:
     parsed = events.select(
         "event_id", "asset_id", "event_time", tid.alias("_tid"), ms.alias("_ms")
     )
-    ok = F.col("_tid").isNotNull() & F.col("_ms").isNotNull()
-    id_time = F.when(ok, F.timestamp_millis("_ms"))
-    gap_us = F.col("_ms") * F.lit(1000) - F.unix_micros("event_time")
+    ok = F.col("_tid").isNotNull() & F.coalesce(F.col("_ms") <= _LAST_MILLISECOND, F.lit(False))
+    bounded = F.least("_ms", F.lit(_LAST_MILLISECOND))
+    id_time = F.when(ok, F.timestamp_millis(bounded))
+    gap_us = bounded * F.lit(1000) - F.unix_micros("event_time")
     return parsed.select(
         "event_id",
         "asset_id",

@@ -59,6 +59,12 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/feederflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()).exists(place)
+
+
 def overwrite_table(
     df: DataFrame,
     path: str,
@@ -68,9 +74,15 @@ def overwrite_table(
 ) -> None:
     """Write ``df`` as the table at ``path``, replacing its previous content.
 
+    Where a table exists, the new rows are first written to the shared work
+    folder, so that a row that breaks a rule leaves the old table as it was.
     With ``dynamic_partitions`` only the partitions present in ``df`` are
     replaced; the others keep their files.
     """
+    if not dynamic_partitions and _exists(df.sparkSession, path):
+        staged = run_folder(df.sparkSession, "staged")
+        df.write.format(fmt).save(staged)
+        df = df.sparkSession.read.format(fmt).schema(df.schema).load(staged)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,5 +1,5 @@
 -- Hourly load profile per transformer, weekdays and weekends (UTC) apart.
-WITH demand AS {area_demand}
+WITH demand AS {area_demand_meter_means}
 SELECT transformer_id, MAX(area_name) AS area_name,
        CASE WHEN isodow(window_start) IN (6, 7) THEN 'weekend' ELSE 'weekday' END AS day_type,
        CAST(hour(window_start) AS INTEGER) AS hour_of_day,

@@ -35,5 +35,5 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine; a cluster session names a shared folder.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="feederflow-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feederflow-tests-"))
     yield session

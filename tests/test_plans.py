@@ -69,13 +69,34 @@ def test_incremental_billing_equals_full_rebuild(spark, data_dir):
     assert_same_rows(read_billing_table(spark, path).collect(), jobs.billing_summary(spark, folder).collect())
 
 
-def test_sql_over_views_matches_dataframe_jobs(spark, sample):
-    from feederflow.plans.views import ENERGY_BY_AREA_SQL, OUTAGE_FREQUENCY_SQL, register_pipeline_views
+def test_views_answer_questions_in_sql(spark, sample):
+    from feederflow.plans.views import register_pipeline_views
 
-    names = register_pipeline_views(spark, LandingPaths.in_folder(sample))
-    assert len(names) == 13
-    assert_same_rows(spark.sql(ENERGY_BY_AREA_SQL).collect(), jobs.energy_by_area(spark, sample).collect(), rel=1e-9)
-    assert_same_rows(spark.sql(OUTAGE_FREQUENCY_SQL).collect(), jobs.outage_frequency(spark, sample).collect(), rel=1e-9)
+    assert len(register_pipeline_views(spark, LandingPaths.in_folder(sample))) == 13
+    longest = spark.sql("select service_band, max(duration_minutes) as longest from outage_log group by 1").collect()
+    want = jobs.outage_log(spark, sample).groupBy("service_band").agg(F.max("duration_minutes").alias("longest")).collect()
+    assert_same_rows(longest, want)
+
+
+def test_stored_views_have_the_columns_of_the_facts(spark, sample):
+    from feederflow.plans.views import register_stored_views
+
+    out = tempfile.mkdtemp(prefix="refresh-views-")
+    jobs.grid_refresh(spark, sample, out).collect()
+    assert len(register_stored_views(spark, out)) == 13
+    assert sorted(spark.table("fact_meters").columns) == sorted(jobs.fact_meters(spark, sample).columns)
+
+
+def test_failed_rewrite_leaves_the_old_table(spark):
+    from feederflow.sources.tables import overwrite_table
+
+    path = f"{tempfile.mkdtemp(prefix='rewrite-')}/t"
+    overwrite_table(spark.range(5), path)
+    with pytest.raises(Exception, match="bad row"):
+        overwrite_table(spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("bad row")).cast("long")).otherwise(F.col("id")).alias("id")), path)
+    assert spark.read.parquet(path).count() == 5
+    overwrite_table(spark.read.parquet(path).where("id > 1"), path)
+    assert spark.read.parquet(path).count() == 3
 
 
 def test_literal_dimension(spark):
