@@ -29,11 +29,16 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
+        self.folder = folder.rstrip("/")
         self.paths = LandingPaths.in_folder(folder)
 
     def raw(self, name: str) -> DataFrame:
         return read_landing(self.spark, name, getattr(self.paths, name))
 
+    def survey(self) -> DataFrame:
+        """Readings of the temporary load survey, ``load_survey.parquet`` beside the feeds."""
+        return read_landing(self.spark, "load_survey", f"{self.folder}/load_survey.parquet")
+
     @property
     def feeds(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in telemetry.FEEDS}
@@ -204,7 +209,27 @@ def weekday_demand_profile(spark, folder):
 def area_reliability(spark, folder):
     """Customer interruptions and minutes per area (SAIFI / SAIDI style)."""
     i = Inputs(spark, folder)
-    return outages.area_reliability(i.outage_log(), i.meters(), i.locations())
+    log = outages.outage_log_next_reclose(i.events(), i.locations())
+    return outages.area_reliability(log, i.meters(), i.locations())
+
+
+def unserved_energy(spark, folder):
+    """Energy and revenue each transformer's outages cost."""
+    i = Inputs(spark, folder)
+    log = outages.outage_log_next_reclose(i.events(), i.locations())
+    return outages.unserved_energy(log, i.raw("transformer_snapshots"), dimensions.latest_tariffs(i.tariffs()))
+
+
+def capacity_upgrade_candidates(spark, folder, threshold_pct: float = 80.0, min_weeks: int = 4):
+    """Transformers to upgrade first, from the load survey's weekday evenings."""
+    i = Inputs(spark, folder)
+    surveyed = demand.area_demand(facts.fact_meters(i.survey()), i.transformers(), i.locations(), load="meter_means")
+    return demand.capacity_upgrade_candidates(surveyed, threshold_pct, min_weeks)
+
+
+def load_forecast(spark, folder, first_week: str = "2026-02-02", weeks: int = 5):
+    """Hourly load forecasts per transformer from the load survey, with the loads they missed."""
+    return demand.load_forecast(demand.hourly_load(Inputs(spark, folder).survey()), first_week, weeks)
 
 
 def meter_energy_anomalies(spark, folder):
@@ -394,6 +419,11 @@ def meter_window_coverage(spark, folder):
     return telemetry.meter_window_coverage(Inputs(spark, folder).raw("meter_readings"))
 
 
+def meter_assignment_history(spark, folder):
+    """Which transformer fed each meter, from when to when."""
+    return telemetry.meter_assignment_history(Inputs(spark, folder).raw("meter_readings"))
+
+
 def unmapped_transformers(spark, folder):
     """Reporting transformers without a location."""
     i = Inputs(spark, folder)

@@ -202,38 +202,46 @@ def meter_energy_anomalies(
 ) -> DataFrame:
     """Meter-days whose energy departs from the meter's own recent median.
 
-    A meter's daily energy (summed over transformers) is compared with the
-    median of its daily energy over the previous ``lookback_days`` calendar
-    days (at least ``min_days`` of them with readings).  Days at or above
+    Meters report for a different part of each day, so days are compared by
+    their energy per reading (summed over transformers), in Wh to 5 places.
+    The baseline is the median over the previous ``lookback_days`` calendar
+    days (at least ``min_days`` of them with energy).  Days at or above
     ``factor`` times the median are 'high', at or below median / ``factor``
-    'low' (theft, bypass or a stuck register).  The window is per meter over
-    one row per day, so its partitions hold a meter's days, not its readings.
+    'low' (theft, bypass or a stuck register); both tests are exact.  The
+    window is per meter over one row per day, so its partitions hold a meter's
+    days, not its readings.
     """
-    daily = billing.groupBy("meter_id", "date").agg(
-        units_total("total_kwh", KWH_PLACES).alias("total_kwh")
+    daily = billing.filter("total_kwh is not null").groupBy("meter_id", "date").agg(
+        F.sum(exact_units("total_kwh", KWH_PLACES)).alias("_kwh"), F.sum("reading_count").alias("reading_count")
     )
+    # Hundred-thousandths of a Wh, so that thresholds compare whole numbers.
+    per_reading = units_ratio_half_up(F.col("_kwh") * F.lit(1000), KWH_PLACES, F.col("reading_count"), 0, 5)
     day = F.unix_date("date")
     prior = Window.partitionBy("meter_id").orderBy(day).rangeBetween(-lookback_days, -1)
     # at most ``lookback_days`` values per row: one per earlier day
-    earlier = F.array_sort(F.collect_list("total_kwh").over(prior))
+    earlier = F.array_sort(F.collect_list("_units").over(prior))
     n = F.size("_earlier")
-    lower = F.element_at("_earlier", F.floor((n + F.lit(1)) / 2).cast("int"))
-    upper = F.element_at("_earlier", (F.floor(n / 2) + F.lit(1)).cast("int"))
-    scored = daily.select("meter_id", "date", "total_kwh", earlier.alias("_earlier")).select(
+    lower = F.get("_earlier", F.floor((n - F.lit(1)) / 2).cast("int"))
+    upper = F.get("_earlier", F.floor(n / 2).cast("int"))
+    scored = (
+        daily.withColumn("_units", exact_units(per_reading, 5))
+        .withColumn("_earlier", earlier)
+        .filter(n >= max(1, min_days))
+        .withColumn("_twice_median", lower + upper)
+        .filter("_twice_median > 0")
+    )
+    twice = F.col("_units") * F.lit(2)
+    direction = F.when(twice >= F.col("_twice_median") * F.lit(factor), F.lit("high")).when(
+        twice * F.lit(factor) <= F.col("_twice_median"), F.lit("low")
+    )
+    return scored.withColumn("direction", direction).filter("direction is not null").select(
         "meter_id",
         "date",
-        "total_kwh",
-        F.when(n > 0, (lower + upper) / F.lit(2.0)).alias("baseline_kwh"),
+        (F.col("_kwh") / F.lit(float(10**KWH_PLACES))).alias("total_kwh"),
+        "reading_count",
+        (F.col("_units") / F.lit(1e5)).alias("wh_per_reading"),
+        (F.col("_twice_median") / F.lit(2e5)).alias("baseline_wh_per_reading"),
         n.cast("long").alias("baseline_days"),
-    )
-    ratio = F.col("total_kwh") / F.col("baseline_kwh")
-    direction = F.when(ratio >= F.lit(factor), F.lit("high")).when(
-        ratio <= F.lit(1.0 / factor), F.lit("low")
-    )
-    return (
-        scored.filter((F.col("baseline_days") >= min_days) & (F.col("baseline_kwh") > 0))
-        .withColumn("ratio", ratio)
-        .withColumn("direction", direction)
-        .filter(F.col("direction").isNotNull())
-        .select("meter_id", "date", "total_kwh", "baseline_kwh", "baseline_days", "ratio", "direction")
+        (twice / F.col("_twice_median")).alias("ratio"),
+        "direction",
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from feederflow.functions.rounding import exact_units, ratio_half_up, units_ratio_half_up
-from feederflow.functions.timeutil import MICROS_PER_SECOND, utc_date
+from feederflow.functions.timeutil import MICROS_PER_SECOND, floor_div, time_bucket_start, utc_date
 
 WINDOW_MINUTES = 15
 _MEAN_SCALE = DecimalType(38, 18)
@@ -266,6 +266,106 @@ def demand_map(demand: DataFrame) -> DataFrame:
     )
 
 
+def capacity_upgrade_candidates(
+    demand: DataFrame, threshold_pct: float = 80.0, min_weeks: int = 4
+) -> DataFrame:
+    """Transformers whose weekday evenings stay above a share of the rating.
+
+    Reads area demand with per-meter mean load.  Evening windows start Monday
+    to Friday from 18:00 to before 22:00 UTC.  A Monday-based week is high when
+    its largest evening load % exceeds ``threshold_pct``.  Transformers with
+    ``min_weeks`` high calendar weeks in unbroken succession are ranked by
+    their longest succession, then by peak load %, then by id.
+    """
+    # 1970-01-05 was a Monday, so days count from the Monday before the epoch.
+    day = F.unix_date(utc_date("window_start")) + F.lit(3)
+    hour = _hour_of_day()
+    week = F.floor(day / 7).cast("int")
+    evening = (F.pmod(day, F.lit(7)) < 5) & (hour >= 18) & (hour < 22)
+    place = ["transformer_id", "area_name", "service_band", "capacity_kva"]
+    weeks = demand.filter(evening).groupBy(*place, week.alias("_week")).agg(F.max("load_pct").alias("_peak"))
+    # From here on a transformer has one row per week.
+    high = weeks.filter(F.col("_peak") > F.lit(threshold_pct))
+    nth = F.row_number().over(Window.partitionBy("transformer_id").orderBy("_week"))
+    runs = high.withColumn("_run", F.col("_week") - nth).groupBy(*place, "_run").agg(
+        F.count(F.lit(1)).alias("_weeks"), F.max("_peak").alias("_peak")
+    )
+    picked = runs.groupBy(*place).agg(
+        F.max("_weeks").alias("longest_run_weeks"),
+        F.sum("_weeks").alias("high_weeks"),
+        F.max("_peak").alias("peak_load_pct"),
+    ).filter(F.col("longest_run_weeks") >= min_weeks)
+    # The final ranking sees one row per transformer to upgrade.
+    order = Window.orderBy(F.desc("longest_run_weeks"), F.desc("peak_load_pct"), F.asc("transformer_id"))
+    return picked.select(
+        F.row_number().over(order).cast("int").alias("upgrade_rank"), *place,
+        "longest_run_weeks", "high_weeks", "peak_load_pct",
+    )
+
+
+def hourly_load(readings: DataFrame) -> DataFrame:
+    """Per transformer and UTC hour: the sum of its meters' mean power in kW."""
+    per_meter = (
+        readings.filter("power_kw is not null")
+        .groupBy("transformer_id", time_bucket_start("event_time", 3600).alias("hour_start"), "meter_id")
+        .agg(F.sum(exact_units("power_kw", POWER_SCALE)).alias("_kw"), F.count(F.lit(1)).alias("_n"))
+    )
+    mean = F.col("_kw").cast(_MEAN_SCALE) / F.col("_n").cast(DecimalType(20, 0))
+    return per_meter.groupBy("transformer_id", "hour_start").agg(
+        (F.sum(mean.cast(_MEAN_SCALE)).cast("double") / F.lit(10.0**POWER_SCALE)).alias("load_kw")
+    )
+
+
+def load_forecast(hourly: DataFrame, first_week: str, weeks: int = 5, history_weeks: int = 4) -> DataFrame:
+    """Hourly load forecasts for ``weeks`` weeks from Monday ``first_week`` on.
+
+    ``hourly`` holds ``transformer_id``, ``hour_start`` and ``load_kw``.  A
+    week's forecast uses only hours before it: the mean load at the same hour
+    of the week over the last ``history_weeks`` weeks, else the transformer's
+    mean at that hour of the day, else its mean over everything known.  Each
+    row also has the hour's own load and that of a week earlier, null where
+    unknown, to judge the forecast by.  Transformers without any load before a
+    week have no rows in it.
+    """
+    start = F.unix_date(F.lit(first_week).cast("date")).cast("long") * F.lit(24)
+    hour = floor_div(F.unix_micros("hour_start"), 3600 * MICROS_PER_SECOND)
+    known = hourly.select("transformer_id", (hour - start).alias("_hour"), "load_kw")
+    # Each known hour serves the weeks that start after it.
+    first_served = F.greatest(floor_div(F.col("_hour"), 168) + F.lit(1), F.lit(0))
+    served = known.filter(F.col("_hour") < (weeks - 1) * 168).withColumn(
+        "_week", F.explode(F.sequence(first_served, F.lit(weeks - 1).cast("long")))
+    )
+    by_slot = served.groupBy("transformer_id", "_week", F.pmod("_hour", F.lit(168)).alias("_slot")).agg(
+        F.avg(F.when(F.col("_hour") >= (F.col("_week") - history_weeks) * 168, F.col("load_kw"))).alias("_recent"),
+        F.sum("load_kw").alias("_sum"),
+        F.count("load_kw").alias("_n"),
+    )
+    slots = by_slot.groupBy("transformer_id", "_week").agg(F.min("_slot").alias("_any")).select(
+        "transformer_id", "_week", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(167).cast("long"))).alias("_slot")
+    )
+    in_day = Window.partitionBy("transformer_id", "_week", F.pmod("_slot", F.lit(24)))
+    in_week = Window.partitionBy("transformer_id", "_week")
+    forecast = slots.join(by_slot, ["transformer_id", "_week", "_slot"], "left").select(
+        "transformer_id",
+        (F.col("_week") * F.lit(168) + F.col("_slot")).alias("_hour"),
+        F.coalesce(
+            "_recent",
+            F.sum("_sum").over(in_day) / F.nullif(F.sum("_n").over(in_day), F.lit(0)),
+            F.sum("_sum").over(in_week) / F.sum("_n").over(in_week),
+        ).alias("forecast_kw"),
+    )
+    actual = known.withColumnRenamed("load_kw", "actual_kw")
+    earlier = known.select("transformer_id", (F.col("_hour") + F.lit(168)).alias("_hour"), F.col("load_kw").alias("week_earlier_kw"))
+    return (
+        forecast.join(actual, ["transformer_id", "_hour"], "left")
+        .join(earlier, ["transformer_id", "_hour"], "left")
+        .select(
+            "transformer_id", F.timestamp_seconds((F.col("_hour") + start) * F.lit(3600)).alias("hour_start"),
+            "forecast_kw", "actual_kw", "week_earlier_kw",
+        )
+    )
+
+
 def _hour_of_day():
     return F.call_function(
         "div", F.pmod(F.unix_micros("window_start"), F.lit(86_400_000_000)), F.lit(3_600_000_000)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feederflow.functions.rounding import as_decimal, exact_units, ratio_half_up
 from feederflow.functions.timeutil import period_start, utc_date, whole_seconds
-from feederflow.operators.facts import RECLOSE, TRIP
+from feederflow.operators.facts import OFFLINE, RECLOSE, TRIP
 from feederflow.operators.sequence import next_within, rank_within
 
 OUTAGE_COLUMNS = [
@@ -221,35 +221,6 @@ def transformer_reliability(log: DataFrame) -> DataFrame:
     )
 
 
-def most_outages(log: DataFrame, as_of: str = "2026-03-11", k: int = 5) -> DataFrame:
-    """Top ``k`` transformers by outages starting in the Monday week of ``as_of``.
-
-    Ties go to the smaller transformer id.  The per-transformer counts are
-    reduced with a top-k (per-partition partial top-k, then merge), so no
-    task sees more than k rows per partition.
-    """
-    week = period_start(utc_timestamp(f"{as_of} 00:00:00"), "week")
-    in_week = (F.col("outage_start") >= week) & (
-        F.col("outage_start") < F.timestamp_micros(F.unix_micros(week) + F.lit(7 * 86_400_000_000))
-    )
-    counts = (
-        log.filter(in_week)
-        .groupBy("transformer_id")
-        .agg(
-            F.count(F.lit(1)).alias("outage_count"),
-            F.first("area_name", ignorenulls=True).alias("area_name"),
-        )
-    )
-    top = counts.orderBy(F.desc("outage_count"), F.asc("transformer_id")).limit(k)
-    w = Window.orderBy(F.desc("outage_count"), F.asc("transformer_id"))
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"),
-        "transformer_id",
-        "area_name",
-        "outage_count",
-    )
-
-
 def week_bounds(as_of: str) -> tuple[str, str]:
     """Monday 00:00 UTC of the week holding ``as_of`` and of the next week."""
     import datetime as dt
@@ -262,9 +233,9 @@ def week_bounds(as_of: str) -> tuple[str, str]:
 def most_outages_from_trips(
     events: DataFrame, locations: DataFrame, as_of: str = "2026-03-11", k: int = 5
 ) -> DataFrame:
-    """``most_outages`` computed from the trips themselves.
+    """Top ``k`` transformers by outages starting in the Monday week of ``as_of``.
 
-    Each outage-log row is one trip and starts at it, so counting the
+    Ties go to the smaller transformer id.  Each outage-log row is one trip and starts at it, so counting the
     transformer's trips in the week gives the same counts without ranking or
     pairing, and the time and type filters are pushed into the scan.
     """
@@ -314,50 +285,83 @@ def offline_minutes_reconcile(snapshots: DataFrame, log: DataFrame) -> DataFrame
     )
 
 
-def meters_per_transformer(meters: DataFrame) -> DataFrame:
-    """Distinct meters that ever reported on each transformer (two-level count)."""
-    pairs = meters.groupBy("transformer_id", "meter_id").agg(F.count(F.lit(1)).alias("_n"))
-    return pairs.groupBy("transformer_id").agg(F.count("meter_id").alias("meters"))
-
-
 def area_reliability(log: DataFrame, meters: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer-weighted reliability per area (SAIFI / SAIDI style).
 
-    Customers of a transformer are the distinct meters that reported on it; an
-    area's customers are summed over its transformers (transformers without a
-    location form the null area).  Every outage-log row interrupts its
-    transformer's customers; customer minutes weight each known duration by
-    them (open outages add interruptions but no minutes).  ``saifi`` is
-    interruptions per customer and ``saidi`` customer minutes per customer.
+    An area's customers are the distinct meters that reported on any of its
+    transformers (transformers without a location form the null area).  Every
+    row of ``log`` interrupts the distinct meters of its transformer; customer
+    minutes weight each known duration by them (open outages add interruptions
+    but no minutes).  ``saifi`` is interruptions per customer and ``saidi``
+    customer minutes per customer.  Pass a log without negative durations, as
+    ``outage_log_next_reclose`` gives.
     """
-    per_tx = meters_per_transformer(meters).join(
-        locations.select("transformer_id", "area_name"), "transformer_id", "left"
+    served = meters.groupBy("transformer_id", "meter_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_transformer = served.groupBy("transformer_id").agg(F.count("meter_id").alias("_meters"))
+    area_meters = (
+        served.join(locations.select("transformer_id", "area_name"), "transformer_id", "left")
+        .groupBy("area_name", "meter_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    customers = per_tx.groupBy("area_name").agg(F.sum("meters").alias("customers"))
-    hits = (
-        log.join(meters_per_transformer(meters), "transformer_id", "left")
-        .withColumn("_affected", F.coalesce(F.col("meters"), F.lit(0)))
+    zero = F.lit(0).cast("long")
+    customers = area_meters.select(
+        "area_name", F.lit(1).cast("long").alias("customers"), zero.alias("outage_count"),
+        zero.alias("customer_interruptions"), F.lit(None).cast("long").alias("_minute_units"),
+    )
+    affected = F.coalesce(F.col("_meters"), zero)
+    interruptions = log.join(per_transformer, "transformer_id", "left").select(
+        "area_name", zero.alias("customers"), F.lit(1).cast("long").alias("outage_count"),
+        affected.alias("customer_interruptions"),
+        (exact_units("duration_minutes", 2) * affected).alias("_minute_units"),
+    )
+    minutes = F.col("_minute_units").cast("double") / F.lit(100.0)
+    return (
+        customers.unionByName(interruptions)
         .groupBy("area_name")
-        .agg(
-            F.count(F.lit(1)).alias("outage_count"),
-            F.sum("_affected").alias("customer_interruptions"),
-            F.sum(
-                F.when(F.col("duration_minutes").isNotNull(),
-                       exact_units("duration_minutes", 2) * F.col("_affected"))
-            ).alias("_cm_units"),
+        .agg(*[F.sum(c).alias(c) for c in customers.columns[1:]])
+        .select(
+            "area_name",
+            "customers",
+            "outage_count",
+            "customer_interruptions",
+            minutes.alias("customer_minutes"),
+            F.when(F.col("customers") > 0, F.col("customer_interruptions") / F.col("customers")).alias("saifi"),
+            F.when(F.col("customers") > 0, minutes / F.col("customers")).alias("saidi"),
         )
     )
-    both = customers.join(hits, customers["area_name"].eqNullSafe(hits["area_name"]), "full_outer")
-    area = F.coalesce(customers["area_name"], hits["area_name"])
-    cust = F.coalesce(F.col("customers"), F.lit(0)).cast("long")
-    interruptions = F.coalesce(F.col("customer_interruptions"), F.lit(0)).cast("long")
-    minutes = F.col("_cm_units").cast("double") / F.lit(100.0)
-    return both.select(
-        area.alias("area_name"),
-        cust.alias("customers"),
-        F.coalesce(F.col("outage_count"), F.lit(0)).cast("long").alias("outage_count"),
-        interruptions.alias("customer_interruptions"),
-        minutes.alias("customer_minutes"),
-        F.when(cust > 0, interruptions / cust).alias("saifi"),
-        F.when(cust > 0, minutes / cust).alias("saidi"),
+
+
+def unserved_energy(
+    log: DataFrame, snapshots: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """Energy and revenue lost to outages, per transformer with at least one.
+
+    A transformer's normal load is its mean reported load while not offline.
+    Each closed outage of ``log`` loses that load for its duration; open ones
+    are counted and add no time.  ``prices`` holds one
+    ``tariff_price_per_kwh`` per ``service_band``; a missing price counts as 0.
+    A transformer that never reported a load has null energy and revenue.
+    """
+    online = ~F.col("status").eqNullSafe(F.lit(OFFLINE))
+    normal = (
+        snapshots.filter(online)
+        .groupBy(F.col("transformer_id").cast("int").alias("transformer_id"))
+        .agg(F.sum(exact_units("load_kw", 6)).alias("_load"), F.count("load_kw").alias("_n"))
+        .select("transformer_id", F.when(F.col("_n") > 0, F.col("_load") / F.col("_n") / F.lit(1e6)).alias("normal_load_kw"))
+    )
+    per_transformer = log.groupBy("transformer_id", "area_name", "service_band").agg(
+        F.count(F.lit(1)).alias("outage_count"),
+        F.count_if(F.col("outage_end").isNull()).alias("open_count"),
+        (F.coalesce(F.sum(exact_units("duration_minutes", 2)), F.lit(0)) / F.lit(100.0)).alias("downtime_minutes"),
+    )
+    price = F.coalesce("tariff_price_per_kwh", F.lit(0.0))
+    return (
+        per_transformer.join(normal, "transformer_id", "left")
+        .join(prices.select("service_band", "tariff_price_per_kwh"), "service_band", "left")
+        .withColumn("unserved_kwh", F.col("normal_load_kw") * F.col("downtime_minutes") / F.lit(60.0))
+        .select(
+            "transformer_id", "area_name", "service_band", "outage_count", "open_count",
+            "downtime_minutes", "normal_load_kw", "unserved_kwh",
+            (F.col("unserved_kwh") * price).alias("lost_revenue_naira"),
+        )
     )

@@ -523,12 +523,6 @@ def meter_range_check(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passing, failing
 
 
-def quarantined_readings(readings: DataFrame) -> DataFrame:
-    """Readings that break a range rule, with the rules they break."""
-    _, failing = meter_range_check(readings)
-    return failing.select("meter_id", "transformer_id", "event_time", "ingestion_time", "broken_rules")
-
-
 def write_range_checked(readings: DataFrame, checked_path: str, quarantine_path: str) -> None:
     """Write passing readings to ``checked_path`` and failing ones, with their
     rules, to ``quarantine_path``; together they hold every reading once.
@@ -552,34 +546,76 @@ def feeder_loss_estimate(
 ) -> DataFrame:
     """Per transformer and UTC day: energy its load reports vs energy metered on it.
 
-    ``reported_kwh`` integrates snapshot load over the cadence (each snapshot
-    stands for ``cadence_s`` seconds), ``metered_kwh`` sums the interval
-    energy of the transformer's meter readings; both rounded to 4 places half
-    up.  ``loss_kwh`` is their difference and ``loss_pct`` its share of the
-    reported energy (technical losses, unmetered or bypassed load).  A side
-    without data is null.
+    Snapshots and readings cover different sessions, so only the intervals of
+    ``cadence_s`` seconds that have both are compared; ``matched_intervals``
+    counts them.  In an interval the latest snapshot stands for the
+    transformer and the latest reading for each meter, so rows delivered twice
+    count once.  ``reported_kwh`` integrates the load over the intervals,
+    ``metered_kwh`` sums the meters' energy; both rounded to 4 places half up.
+    ``loss_kwh`` is their difference and ``loss_pct`` its share of the reported
+    energy (technical losses, unmetered or bypassed load).
     """
-    reported = snapshots.groupBy(
-        F.col("transformer_id").cast("long").alias("transformer_id"), utc_date("event_time").alias("date")
-    ).agg(
-        units_ratio_half_up(
-            F.sum(exact_units("load_kw", 6)) * F.lit(cadence_s), 6, F.lit(3600), 0, 4
-        ).alias("reported_kwh")
-    )
-    metered = readings.groupBy(
-        F.col("transformer_id").cast("long").alias("transformer_id"), utc_date("event_time").alias("date")
-    ).agg(
-        units_ratio_half_up(F.sum(exact_units("energy_kwh_interval", 8)), 8, F.lit(1), 0, 4).alias(
-            "metered_kwh"
-        )
+    interval = [F.col("transformer_id").cast("long").alias("transformer_id"),
+                time_bucket_start("event_time", cadence_s).alias("interval_start")]
+    keys = ["transformer_id", "interval_start"]
+    load, energy = exact_units("load_kw", 6), exact_units("energy_kwh_interval", 8)
+    reported = snapshots.filter("load_kw is not null").groupBy(*interval).agg(
+        F.max(F.struct("event_time", load.alias("units"))).alias("_load")
+    )
+    metered = (
+        readings.filter("energy_kwh_interval is not null")
+        .groupBy(*interval, "meter_id")
+        .agg(F.max(F.struct("event_time", energy.alias("units"))).alias("_energy"))
+        .groupBy(*keys)
+        .agg(F.sum("_energy.units").alias("_energy"))
+    )
+    days = reported.join(metered, keys).groupBy("transformer_id", utc_date("interval_start").alias("date")).agg(
+        F.count(F.lit(1)).alias("matched_intervals"),
+        units_ratio_half_up(F.sum("_load.units") * F.lit(cadence_s), 6, F.lit(3600), 0, 4).alias("reported_kwh"),
+        units_ratio_half_up(F.sum("_energy"), 8, F.lit(1), 0, 4).alias("metered_kwh"),
     )
-    both = reported.join(metered, ["transformer_id", "date"], "full_outer")
     loss = exact_units("reported_kwh", 4) - exact_units("metered_kwh", 4)
-    return both.select(
+    return days.select(
         "transformer_id",
         "date",
+        "matched_intervals",
         "reported_kwh",
         "metered_kwh",
         (loss.cast("double") / F.lit(1e4)).alias("loss_kwh"),
         F.when(F.col("reported_kwh") > 0, units_ratio_half_up(loss * F.lit(100), 4, exact_units("reported_kwh", 4), 4, 2)).alias("loss_pct"),
     )
+
+
+def meter_assignment_history(readings: DataFrame) -> DataFrame:
+    """Which transformer fed each meter, from when to when.
+
+    A meter's readings are taken in the order of event time, then transformer;
+    a period is an unbroken succession on one transformer, whatever the gaps.
+    ``valid_to`` is the start of the meter's next period.
+
+    A meter-day spent on one transformer is reduced to one row before anything
+    is ordered.  Only days with several transformers keep a row per time.
+    """
+    keys = ["meter_id", "transformer_id"]
+    spans = [F.min("event_time").alias("_from"), F.max("event_time").alias("_to"), F.count(F.lit(1)).alias("_rows")]
+    dated = readings.select(*keys, "event_time", utc_date("event_time").alias("_day"))
+    days = dated.groupBy(*keys, "_day").agg(*spans)
+    mixed = days.groupBy("meter_id", "_day").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("meter_id", "_day")
+    times = dated.join(mixed, ["meter_id", "_day"], "left_semi").groupBy(*keys, "event_time").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    steps = days.join(mixed, ["meter_id", "_day"], "left_anti").drop("_day").unionByName(
+        times.select(*keys, F.col("event_time").alias("_from"), F.col("event_time").alias("_to"), "_rows")
+    )
+    order = Window.partitionBy("meter_id").orderBy("_from", "transformer_id")
+    moved = ~F.col("transformer_id").eqNullSafe(F.lag("transformer_id").over(order))
+    periods = (
+        steps.withColumn("_moved", moved.cast("int"))
+        .withColumn("_period", F.sum("_moved").over(order))
+        .groupBy(*keys, "_period")
+        .agg(F.min("_from").alias("valid_from"), F.max("_to").alias("last_reading_time"), F.sum("_rows").alias("reading_count"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("meter_id").orderBy("_period"))
+    return periods.withColumn("valid_to", following).select(
+        *keys, "valid_from", "valid_to", "last_reading_time", "reading_count", F.col("valid_to").isNull().alias("is_current")
+    )

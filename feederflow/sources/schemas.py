@@ -69,6 +69,7 @@ BAND_TARIFFS = _schema(
 
 LANDING_SCHEMAS: dict[str, StructType] = {
     "meter_readings": METER_READINGS,
+    "load_survey": METER_READINGS,
     "transformer_snapshots": TRANSFORMER_SNAPSHOTS,
     "breaker_events": BREAKER_EVENTS,
     "feeder_locations": FEEDER_LOCATIONS,

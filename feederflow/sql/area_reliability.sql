@@ -1,13 +1,12 @@
--- Customer interruptions and customer minutes per area from the outage log.
-WITH log AS {outage_log},
+-- Customer interruptions and customer minutes per area; a trip ends at the next event if that is a reclose.
+WITH log AS {outage_log_next_reclose},
 mpt AS (
     SELECT CAST(transformer_id AS INTEGER) AS transformer_id, COUNT(DISTINCT meter_id) AS meters
     FROM meter_readings GROUP BY 1
 ),
 cust AS (
-    SELECT l.area_name, SUM(mpt.meters) AS customers
-    FROM mpt LEFT JOIN (SELECT CAST(transformer_id AS INTEGER) AS transformer_id, area_name FROM feeder_locations) l
-    USING (transformer_id) GROUP BY l.area_name
+    SELECT l.area_name, COUNT(DISTINCT meter_id) AS customers
+    FROM meter_readings LEFT JOIN feeder_locations l USING (transformer_id) GROUP BY l.area_name
 ),
 hits AS (
     SELECT log.area_name, COUNT(*) AS outage_count, SUM(coalesce(mpt.meters, 0)) AS interruptions,

@@ -211,8 +211,8 @@ def test_most_outages_ties_by_id_and_area_prefix(spark):
         ("a", 2, "breaker_trip", 0), ("b", 1, "breaker_trip", 60), ("c", 3, "breaker_trip", 0),
         ("d", 3, "breaker_trip", 90),
     ]))
-    log = outages.outage_log(ev, dimensions.dim_locations(locations(spark)))
-    top = [(r.rank, r.transformer_id, r.outage_count) for r in outages.most_outages(log, "2026-03-04", 2).collect()]
+    top = [(r.rank, r.transformer_id, r.outage_count)
+           for r in outages.most_outages_from_trips(ev, locations(spark), "2026-03-04", 2).collect()]
     assert top == [(1, 3, 2), (2, 1, 1)]
 
 

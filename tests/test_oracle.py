@@ -11,7 +11,7 @@ from feederflow import jobs
 from feederflow.sql import oracle_queries
 from tests.compare import assert_same_rows
 
-TABLES = ["meter_readings", "transformer_snapshots", "breaker_events", "feeder_locations", "band_tariffs"]
+TABLES = ["meter_readings", "transformer_snapshots", "breaker_events", "feeder_locations", "band_tariffs", "load_survey"]
 FOLDERS = ["sf0.01", "odd"]
 
 
