@@ -12,8 +12,9 @@ Equal sets are one class. Every class compares itself with one pivot of its
 buckets, then with a few others; what is connected by then needs no further
 comparison. A class that shares too few shingles with all remaining candidates
 together cannot be linked to any of them and leaves. Only classes still outside
-their bucket's main component are compared with all of the bucket's other
-members, so no link is lost.
+their bucket's main component meet all of the bucket's other members, and a
+pair is compared in full only if a short bitmap of each set allows the link, so
+no link is lost.
 """
 
 from __future__ import annotations
@@ -189,7 +190,7 @@ def near_duplicate_groups(
         if turn < settings.pivot_rounds:
             pairs = _pivot_pairs(members, turn, settings.pivots if turn else 1)
         else:
-            pairs = _remaining_pairs(members)
+            pairs = _remaining_pairs(_with_parities(members, sets), settings.threshold_percent)
         found = stored(_linked(pairs, sets, settings.threshold_percent), "links")
         links = links.unionByName(found) if links else found
         labels = stored(connected_components(links), "labels")
@@ -232,12 +233,44 @@ def _linkable(members: DataFrame, sets: DataFrame, threshold_percent: int) -> Da
     return members.join(alone, "id", "left_anti")
 
 
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """Members outside their bucket's largest component against those of other components."""
+_PARITY_BITS = 1024
+
+
+def _with_parities(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members with ``size`` and ``odd`` of their sets: a bit per range of
+    hashes that tells whether the set holds an odd number of shingles in it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shift = np.uint64(64 - (_PARITY_BITS.bit_length() - 1))
+        for batch in batches:
+            values = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("shingles")]
+            counts = [np.bincount((v >> shift).astype(np.int64), minlength=_PARITY_BITS) for v in values]
+            odd = [np.packbits((c & 1).astype(np.uint8)).view(np.int64) for c in counts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([len(v) for v in values], pa.int64()), pa.array(odd, pa.list_(pa.int64()))], ["id", "size", "odd"])
+
+    wanted = sets.join(members.select("id").distinct(), "id", "left_semi")
+    return members.join(wanted.mapInArrow(run, "id bigint, size bigint, odd array<bigint>"), "id")
+
+
+def _remaining_pairs(members: DataFrame, threshold_percent: int) -> DataFrame:
+    """Members outside their bucket's largest component with those of other components.
+
+    Every bit in which two parities differ stands for a shingle that only one
+    of the sets holds. Pairs with more of them than the threshold allows have
+    no link and are left out.
+    """
     sizes = members.groupBy("key", "label").agg(F.count("*").alias("n"))
     main = sizes.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main")).select("key", F.col("main.label").alias("main"))
     marked = members.join(main, "key")
-    outside = marked.where("label <> main").select("key", F.col("id").alias("u"), F.col("label").alias("u_label"))
-    others = marked.select("key", F.col("id").alias("v"), F.col("label").alias("v_label"), (F.col("label") != F.col("main")).alias("out"))
+
+    def side(rows: DataFrame, name: str, *more) -> DataFrame:
+        return rows.select("key", F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("label", "size", "odd")], *more)
+
+    outside = side(marked.where("label <> main"), "u")
+    others = side(marked, "v", (F.col("label") != F.col("main")).alias("out"))
+    words = range(_PARITY_BITS // 64)
+    differing = sum((F.bit_count(F.col("u_odd")[i].bitwiseXOR(F.col("v_odd")[i])) for i in words), F.lit(0))
+    possible = differing * (100 + threshold_percent) <= (F.col("u_size") + F.col("v_size")) * (100 - threshold_percent)
     # Two members that are both outside meet once, in the order of their ids.
-    return outside.join(others, "key").where("u_label <> v_label and (not out or u > v)").select("u", "v").distinct()
+    return outside.join(others, "key").where("u_label <> v_label and (not out or u > v)").where(possible).select("u", "v").distinct()
