@@ -104,7 +104,7 @@ def _components(texts, words, percent):
     return {i: (len(sets[i]), root[i]) for i in texts}
 
 
-@pytest.mark.parametrize("rounds", [3, 1])
+@pytest.mark.parametrize("rounds", [3, 1, 0])
 def test_near_duplicate_groups(spark, rounds):
     settings = minhash_dedup.MinHashSettings(shingle_words=4, pivot_rounds=rounds, pivots=1)
     got = minhash_dedup.near_duplicate_groups(documents(spark), settings).collect()
