@@ -9,7 +9,7 @@ alternative that pairs a trip with the event right after it.
 
 Ranks and neighbours come from ``sequence`` (segment windows stitched with a
 small offset table), so a transformer with a huge event history is spread
-over many tasks; the rank pairing is then an equi-join on
+over many tasks; the rank pairing is then an aggregate by
 (transformer, rank), which distributes evenly.
 """
 
@@ -37,7 +37,7 @@ def duration_minutes(start: Column, end: Column) -> Column:
 def ranked_trips_and_recloses(events: DataFrame) -> DataFrame:
     """Trips and recloses numbered 1, 2, ... per transformer and kind.
 
-    One pass ranks both kinds (keyed by transformer and kind), ordered by
+    Both kinds are ranked together (keyed by transformer and kind), ordered by
     event time then event id.
     """
     typed = events.filter(F.col("event_type").isin(TRIP, RECLOSE)).select(
@@ -59,17 +59,19 @@ def _with_location(pairs: DataFrame, locations: DataFrame) -> DataFrame:
 
 def outage_log(events: DataFrame, locations: DataFrame) -> DataFrame:
     """Gold outage log: one row per trip, paired with the same-rank reclose."""
-    ranked = ranked_trips_and_recloses(events)
-    trips = ranked.filter(F.col("_is_trip")).select(
-        "transformer_id", "rn", F.col("event_id").alias("trip_event_id"),
-        F.col("event_time").alias("outage_start"),
-    )
-    recloses = ranked.filter(~F.col("_is_trip")).select(
-        "transformer_id", "rn", F.col("event_id").alias("reclose_event_id"),
-        F.col("event_time").alias("outage_end"),
-    )
-    pairs = trips.join(recloses, ["transformer_id", "rn"], "left").withColumn(
-        "duration_minutes", duration_minutes(F.col("outage_start"), F.col("outage_end"))
+    trip = F.col("_is_trip")
+    # A transformer has at most one trip and one reclose of each rank.
+    pairs = (
+        ranked_trips_and_recloses(events)
+        .groupBy("transformer_id", "rn")
+        .agg(
+            F.max(F.when(trip, F.col("event_id"))).alias("trip_event_id"),
+            F.max(F.when(trip, F.col("event_time"))).alias("outage_start"),
+            F.max(F.when(~trip, F.col("event_id"))).alias("reclose_event_id"),
+            F.max(F.when(~trip, F.col("event_time"))).alias("outage_end"),
+        )
+        .filter(F.col("outage_start").isNotNull())
+        .withColumn("duration_minutes", duration_minutes(F.col("outage_start"), F.col("outage_end")))
     )
     return _with_location(pairs, locations)
 

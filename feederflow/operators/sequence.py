@@ -14,10 +14,11 @@ small table holding one row per (device, segment):
 
 Segments are epoch-aligned time buckets of the first ordering column, so a
 segment holds at most a bucket's worth of one device's readings however
-skewed the device distribution is.  The input is shuffled once, for the
-segment window; the boundary table (one row per non-empty device segment) is
-derived from the windowed rows and joined back on (device, segment), which
-the window output is already clustered by.
+skewed the device distribution is.  Only the segment window shuffles and sorts
+whole rows.  The boundary table (one row per non-empty device segment) comes
+from a second read of the input, reduced before its shuffle, and is joined back
+on (device, segment), which the window output is already clustered by.
+``order`` must be ascending and determine the values that are returned.
 """
 
 from __future__ import annotations
@@ -49,15 +50,15 @@ def rank_within(
 ) -> DataFrame:
     """Add ``rank_col`` = row number per ``keys`` in ``order``.
 
-    ``order`` must start with ``time_col`` ascending.  The input is shuffled
-    once, by (keys, segment); segment sizes are read off the windowed rows,
-    which are already clustered by those keys.
+    ``order`` must start with ``time_col`` ascending.  The rows are sorted
+    once, by (keys, segment); segment sizes are a plain count of the input,
+    reduced before it is shuffled.
     """
     seg = df.withColumn(_SEG, _segment(time_col, segment_seconds))
     local = seg.withColumn(
         "_local_rank", F.row_number().over(Window.partitionBy(*keys, _SEG).orderBy(*order))
     )
-    sizes = local.groupBy(*keys, _SEG).agg(F.max("_local_rank").alias("_rows"))
+    sizes = seg.groupBy(*keys, _SEG).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *keys, _SEG, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
@@ -82,16 +83,14 @@ def _neighbour_within(
     seg = df.withColumn(_SEG, _segment(time_col, segment_seconds))
     payload = F.struct(*[F.col(v) for v in values])
     w = Window.partitionBy(*keys, _SEG).orderBy(*order)
-    local = seg.select(
-        "*",
-        (F.lead if forward else F.lag)(payload, 1).over(w).alias("_inside"),
-        F.row_number().over(w).alias("_pos"),
-        F.count(F.lit(1)).over(Window.partitionBy(*keys, _SEG)).alias("_size"),
-        payload.alias("_self"),
-    )
+    local = seg.select("*", (F.lead if forward else F.lag)(payload, 1).over(w).alias("_inside"))
     # One row per (device, segment): its first (forward) or last row.
-    edge = F.col("_pos") == (F.lit(1) if forward else F.col("_size"))
-    edges = local.filter(edge).select(*keys, _SEG, F.col("_self").alias("_edge"))
+    ordered = F.struct(*[c.alias(f"_{i}") for i, c in enumerate(order)], payload.alias("_self"))
+    edges = (
+        seg.groupBy(*keys, _SEG)
+        .agg((F.min if forward else F.max)(ordered).alias("_row"))
+        .select(*keys, _SEG, F.col("_row._self").alias("_edge"))
+    )
     seg_w = Window.partitionBy(*keys).orderBy(_SEG)
     boundary = edges.select(
         *keys, _SEG, (F.lead if forward else F.lag)("_edge", 1).over(seg_w).alias("_boundary")
@@ -99,7 +98,7 @@ def _neighbour_within(
     return (
         local.join(boundary, [*keys, _SEG], "inner")
         .withColumn(out_col, F.coalesce("_inside", "_boundary"))
-        .drop(_SEG, "_inside", "_boundary", "_pos", "_size", "_self")
+        .drop(_SEG, "_inside", "_boundary")
     )
 
 

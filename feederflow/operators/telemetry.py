@@ -68,9 +68,14 @@ def derive_power(readings: DataFrame, interval_s: int = 30) -> DataFrame:
 
 
 def transformer_load(readings: DataFrame, interval_s: int = 30) -> DataFrame:
-    """Summed meter power per transformer and epoch-aligned interval."""
+    """Summed meter power per transformer and epoch-aligned interval.
+
+    Rows are dealt out by the final keys, which serves both aggregates: an
+    interval has about one row per meter, so there is little to reduce before.
+    """
     per_meter = (
-        readings.withColumn("interval_start", time_bucket_start("event_time", interval_s))
+        readings.select("transformer_id", time_bucket_start("event_time", interval_s).alias("interval_start"), "meter_id", "power_kw")
+        .repartition("transformer_id", "interval_start")
         .groupBy("transformer_id", "interval_start", "meter_id")
         .agg(F.sum(exact_units("power_kw", 6)).alias("_kw"), F.count(F.lit(1)).alias("_rows"))
     )
@@ -95,8 +100,8 @@ def snapshot_load_reconcile(
             units_ratio_half_up(F.col("_s"), 6, F.col("_n"), 0, 2).alias("snapshot_load_kw"),
         )
     )
-    meters = transformer_load(readings, interval_s).select(
-        "transformer_id", "interval_start", F.col("load_kw").alias("meter_load_kw")
+    meters = readings.groupBy("transformer_id", time_bucket_start("event_time", interval_s).alias("interval_start")).agg(
+        units_ratio_half_up(F.sum(exact_units("power_kw", 6)), 6, F.lit(1), 0, 2).alias("meter_load_kw")
     )
     return snap.join(meters, ["transformer_id", "interval_start"], "left").withColumn(
         "difference_kw",
@@ -178,71 +183,80 @@ def with_event_ids(events: DataFrame) -> DataFrame:
     )
 
 
-def apply_outages(
-    readings: DataFrame, log: DataFrame, bucket_seconds: int = 3600
-) -> DataFrame:
-    """Zero volts, amps, power and energy of readings taken during an outage.
+def offline_pieces(log: DataFrame, bucket_seconds: int = 3600, segment_days: int = 30) -> DataFrame:
+    """Closed outages as disjoint intervals ``[_from, _to)`` in microseconds, cut
+    at buckets: ``_tid``, ``_bucket``, ``_from``, ``_to``.
 
-    An outage covers ``[outage_start, outage_end)``, open outages up to the
-    transformer's last reading; pairs ending before they start cover nothing.
-    The interval match is a range join made an equi-join: each outage is cut
-    into its pieces per epoch-aligned bucket, overlapping pieces of one
-    (transformer, bucket) are merged into disjoint intervals (a window over
-    the few outages of one transformer-hour), and readings are left-joined on
-    (transformer, bucket) with the time test.  Intervals being disjoint, a
-    reading matches at most once, so one pass over the readings keeps every
-    row, exact repeats included.
+    Each outage keeps the part after the latest end of those that started before
+    it, so overlapping outages do not multiply.  That latest end is taken within
+    segments of ``segment_days`` days and carried over from earlier segments,
+    which spreads a long history over tasks.
     """
-    width = bucket_seconds * MICROS_PER_SECOND
-    t_us = F.unix_micros("event_time")
-    rows = readings.withColumn("_bucket", t_us - F.pmod(t_us, F.lit(width)))
-    last_seen = readings.groupBy(
-        F.col("transformer_id").cast("long").alias("_tid")
-    ).agg(F.max("event_time").alias("_last"))
+    width, segment = bucket_seconds * MICROS_PER_SECOND, segment_days * 86_400 * MICROS_PER_SECOND
     spans = (
         log.select(
             F.col("transformer_id").cast("long").alias("_tid"),
-            F.unix_micros("outage_start").alias("_start_us"),
-            F.unix_micros("outage_end").alias("_end_us"),
-        )
-        .filter(F.col("_end_us").isNull() | (F.col("_end_us") > F.col("_start_us")))
-        .join(last_seen, "_tid", "inner")
-        # exclusive end: the outage end, or just after the last reading
-        .withColumn(
-            "_end_us", F.coalesce(F.col("_end_us"), F.unix_micros("_last") + F.lit(1))
+            F.unix_micros("outage_start").alias("_start"),
+            F.unix_micros("outage_end").alias("_to"),
         )
-        .filter(F.col("_end_us") > F.col("_start_us"))
-    )
-    first_b = F.col("_start_us") - F.pmod(F.col("_start_us"), F.lit(width))
-    last_us = F.col("_end_us") - F.lit(1)
-    last_b = last_us - F.pmod(last_us, F.lit(width))
-    pieces = spans.select(
-        "_tid", "_start_us", "_end_us",
-        F.explode(F.sequence(first_b, last_b, F.lit(width))).alias("_bucket"),
-    ).select(
+        .filter(F.col("_tid").isNotNull() & (F.col("_to") > F.col("_start")))
+        .withColumn("_segment", F.col("_start") - F.pmod("_start", F.lit(segment)))
+    )
+
+    def latest_before(keys: list[str], order: list[str]) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("_to").over(earlier)
+
+    carried = spans.groupBy("_tid", "_segment").agg(F.max("_to").alias("_to")).select(
+        "_tid", "_segment", latest_before(["_tid"], ["_segment"]).alias("_carried")
+    )
+    intervals = (
+        spans.withColumn("_reach", latest_before(["_tid", "_segment"], ["_start", "_to"]))
+        .join(carried, ["_tid", "_segment"])
+        .select("_tid", F.greatest("_start", "_reach", "_carried").alias("_from"), "_to")
+        .filter(F.col("_from") < F.col("_to"))
+    )
+    first = F.col("_from") - F.pmod("_from", F.lit(width))
+    buckets = F.explode(F.sequence(first, F.col("_to") - F.lit(1), F.lit(width)))
+    return intervals.select("*", buckets.alias("_bucket")).select(
         "_tid",
         "_bucket",
-        F.greatest("_start_us", "_bucket").alias("_from"),
-        F.least("_end_us", F.col("_bucket") + F.lit(width)).alias("_to"),
+        F.greatest("_from", "_bucket").alias("_from"),
+        F.least("_to", F.col("_bucket") + F.lit(width)).alias("_to"),
     )
-    order = Window.partitionBy("_tid", "_bucket").orderBy("_from", "_to")
-    reach = F.max("_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts_island = (reach.isNull() | (F.col("_from") > reach)).cast("int")
-    islands = pieces.withColumn("_new", starts_island).withColumn(
-        "_island", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    merged = islands.groupBy("_tid", "_bucket", "_island").agg(
-        F.min("_from").alias("_from"), F.max("_to").alias("_to")
+
+
+def apply_outages(
+    readings: DataFrame, log: DataFrame, bucket_seconds: int = 3600
+) -> DataFrame:
+    """Zero volts, amps, power and energy of readings taken during an outage.
+
+    An outage covers ``[outage_start, outage_end)``; an open one covers
+    everything from its start on; pairs ending before they start cover nothing.
+    Closed outages become disjoint intervals (``offline_pieces``) cut at
+    epoch-aligned buckets, so the range join is an equi-join on (transformer,
+    bucket) with a time test, and a reading matches at most once: one pass over
+    the readings keeps every row, exact repeats included.  Open outages come
+    down to the time of the first one per transformer.
+    """
+    width = bucket_seconds * MICROS_PER_SECOND
+    t_us = F.unix_micros("event_time")
+    rows = readings.withColumn("_bucket", t_us - F.pmod(t_us, F.lit(width)))
+    open_since = (
+        log.filter(F.col("outage_end").isNull())
+        .groupBy(F.col("transformer_id").cast("long").alias("_tid"))
+        .agg(F.min("outage_start").alias("_since"))
     )
-    r, m = rows.alias("r"), merged.alias("m")
+    r, m, o = rows.alias("r"), offline_pieces(log, bucket_seconds).alias("m"), open_since.alias("o")
     cond = (
         (F.col("r.transformer_id") == F.col("m._tid"))
         & (F.col("r._bucket") == F.col("m._bucket"))
         & (F.col("m._from") <= F.unix_micros(F.col("r.event_time")))
         & (F.unix_micros(F.col("r.event_time")) < F.col("m._to"))
     )
-    joined = r.join(m, cond, "left")
-    inside = F.col("m._from").isNotNull()
+    joined = r.join(m, cond, "left").join(o, F.col("r.transformer_id") == F.col("o._tid"), "left")
+    still_open = F.coalesce(F.col("r.event_time") >= F.col("o._since"), F.lit(False))
+    inside = F.col("m._from").isNotNull() | still_open
     zero = F.lit(0.0)
     return joined.select(
         F.col("r.meter_id").alias("meter_id"),
@@ -434,10 +448,15 @@ def late_readings(readings: DataFrame, lateness_minutes: int = 15, bucket_second
 def meter_window_coverage(
     readings: DataFrame, window_minutes: int = 15, cadence_s: int = 30
 ) -> DataFrame:
-    """Per meter, transformer and window: readings, distinct times and coverage %."""
+    """Per meter, transformer and window: readings, distinct times and coverage %.
+
+    Rows are dealt out once, by the final keys; both aggregates use that.
+    """
     expected = window_minutes * 60 // cadence_s
+    window_start = time_bucket_start("event_time", window_minutes * 60).alias("window_start")
     per_time = (
-        readings.withColumn("window_start", time_bucket_start("event_time", window_minutes * 60))
+        readings.select("meter_id", "transformer_id", window_start, "event_time", "power_kw")
+        .repartition("meter_id", "transformer_id", "window_start")
         .groupBy("meter_id", "transformer_id", "window_start", "event_time")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
