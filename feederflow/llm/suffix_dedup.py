@@ -11,7 +11,8 @@ refined by doubling, and only groups that are still tied are sorted again.
 Common prefixes follow Kasai's rule that the next suffix of a text loses one
 byte at most. Suffixes that agree in ``length`` bytes are one passage, and its
 smallest document keeps it. A minimiser met all over the corpus is split over
-many tasks; the passages they list are merged by their smallest document.
+many tasks. Each settles what repeats inside it and lists the passages left,
+and the lists are merged by their smallest document.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -198,6 +200,15 @@ def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & np.uint8(1) == 1
 
 
+def _packed(data: bytes) -> bytes:
+    """Text and row lists compressed for the way between tasks, their size first."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 # A span is one number: its start times this, plus its length.
 _SPAN = 1 << 10
 
@@ -216,8 +227,9 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, starts, ends, keys, ids, text in _slices(batches, length):
             keep = np.flatnonzero(_marked(twice.value, keys))
-            # A common minimiser's stretches are spread by document.
-            spread = np.where(_marked(common.value, keys[keep]), mix64(ids[keep].astype(np.uint64)) | np.uint64(1), np.uint64(0))
+            # A common minimiser's stretches are spread by document over an eighth of the shards.
+            part = np.uint64(1) + mix64(ids[keep].astype(np.uint64)) % np.uint64(max(1, shards // 8))
+            spread = np.where(_marked(common.value, keys[keep]), part, np.uint64(0))
             shard = ((keys[keep] + spread * _FACTORS[0]) >> np.uint64(8)) % np.uint64(shards)
             order = np.argsort(shard * np.uint64(2) + (spread > 0), kind="stable")
             rows = {"shard": [], "common": [], "body": [], "sizes": [], "rows": []}
@@ -230,18 +242,23 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
                 held["stretch"] = [bodies.setdefault(texts[t][a:b], len(bodies)) for t, a, b in zip(text[own].tolist(), starts[own].tolist(), ends[own].tolist(), strict=True)]
                 rows["shard"].append(int(shard[part[0]]))
                 rows["common"].append(bool(spread[part[0]] > 0))
-                rows["body"].append(b"".join(bodies))
+                rows["body"].append(_packed(b"".join(bodies)))
                 rows["sizes"].append(np.fromiter(map(len, bodies), np.int32, len(bodies)).tobytes())
-                rows["rows"].append(held.tobytes())
+                rows["rows"].append(_packed(b"".join(held[c].tobytes() for c in _ROW.names)))
             yield pa.RecordBatch.from_pydict(rows, pa.schema({"shard": pa.int64(), "common": pa.bool_(), "body": pa.binary(), "sizes": pa.binary(), "rows": pa.binary()}))
 
     def sort(table: pa.Table) -> pa.Table:
         bodies: dict[bytes, int] = {}
         found = []
         for body, sizes, rows in zip(*(table.column(c).to_pylist() for c in ("body", "sizes", "rows")), strict=True):
+            body, rows = _unpacked(body), _unpacked(rows)
             ends = np.cumsum(np.frombuffer(sizes, np.int32)).tolist()
             number = np.array([bodies.setdefault(body[a:b], len(bodies)) for a, b in zip([0, *ends[:-1]], ends, strict=True)], np.int32)
-            held = np.frombuffer(rows, _ROW).copy()
+            held = np.empty(len(rows) // _ROW.itemsize, _ROW)
+            at = 0
+            for c in _ROW.names:
+                held[c] = np.frombuffer(rows, _ROW[c], len(held), at)
+                at += len(held) * _ROW[c].itemsize
             held["stretch"] = number[held["stretch"]]
             found.append(held)
         rows = np.concatenate(found)
@@ -250,12 +267,13 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
         np.minimum.at(owners, rows["stretch"], rows["id"])
         data = np.frombuffer(b"".join(bodies), np.uint8)
         first = owners[rows["stretch"]] == rows["id"]
-        if table.column("common")[0].as_py():
-            return _listed(data, sizes, rows, length)
         # Whatever repeats a whole stretch goes; the first holder is compared inside.
         later = rows[~first]
         spans = [(later["id"], later["place"], later["place"] + sizes[later["stretch"]])]
         stretch, offset = repeated_passages(data, np.cumsum(sizes) - sizes, sizes, owners, length)
+        listed = []
+        if table.column("common")[0].as_py():
+            listed.append(_listed(data, sizes, rows[first], stretch, offset, length))
         if len(stretch):
             order = np.lexsort((offset, stretch))
             stretch, offset = stretch[order], offset[order]
@@ -268,22 +286,27 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
             holder = holders[np.repeat(a - np.cumsum(b - a) + (b - a), b - a) + np.arange(len(run))]
             spans.append((holder["id"], holder["place"] + offset[low][run], holder["place"] + offset[high][run] + length))
         ids, starts, stops = (np.concatenate(x).astype(np.int64) for x in zip(*spans, strict=True))
-        return pa.table({"id": ids, "span": starts * _SPAN + stops - starts, "passage": pa.nulls(len(ids), pa.binary())})
+        return pa.concat_tables([pa.table({"id": ids, "span": starts * _SPAN + stops - starts, "passage": pa.nulls(len(ids), pa.binary())}), *listed])
 
     sent = docs.mapInArrow(send, "shard bigint, common boolean, body binary, sizes binary, rows binary")
     found = stored(sent.groupBy("shard", "common").applyInArrow(sort, "id bigint, span bigint, passage binary"), "repeated-passages")
     return found.where("passage is null").select("id", "span").unionByName(_merged(found.where("passage is not null")))
 
 
-def _listed(data: np.ndarray, sizes: np.ndarray, rows: np.ndarray, length: int) -> pa.Table:
-    """Every passage of a common minimiser's stretches, to be merged with other tasks'."""
+def _listed(data: np.ndarray, sizes: np.ndarray, rows: np.ndarray, stretch: np.ndarray, offset: np.ndarray, length: int) -> pa.Table:
+    """The passages of ``rows``, to be merged with other tasks', without those
+    that this task has settled (``stretch``, ``offset``)."""
     starts = np.cumsum(sizes) - sizes
+    settled = np.zeros(len(data), bool)
+    settled[starts[stretch] + offset] = True
     count = sizes[rows["stretch"]] - length + 1
     row = np.repeat(np.arange(len(rows)), count)
-    offset = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    begin = (starts[rows["stretch"]][row] + offset).tolist()
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    begin = starts[rows["stretch"]][row] + inside
+    open_ = ~settled[begin]
+    row, inside, begin = row[open_], inside[open_], begin[open_].tolist()
     body = data.tobytes()
-    place = rows["place"][row] + offset
+    place = rows["place"][row] + inside
     return pa.table({"id": rows["id"][row], "span": place * _SPAN + length, "passage": pa.array([body[a : a + length] for a in begin], pa.binary())})
 
 
@@ -296,6 +319,28 @@ def _merged(listed: DataFrame) -> DataFrame:
     return listed.join(least, "passage").where("id > first").select("id", "span")
 
 
+def _runs(spans: DataFrame) -> DataFrame:
+    """Per id, its spans joined where they overlap or touch: ``starts`` and ``stops``."""
+    apart = 1 << 36  # more than the length of any text
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pc.list_value_length(batch.column("spans")).to_numpy(zero_copy_only=False)
+            starts, sizes = np.divmod(pc.list_flatten(batch.column("spans")).to_numpy(), _SPAN)
+            starts = starts + np.repeat(np.arange(len(counts)), counts) * apart
+            order = np.argsort(starts)
+            starts, reach = starts[order], np.maximum.accumulate((starts + sizes)[order])
+            first = np.flatnonzero(np.append(True, starts[1:] > reach[:-1])[: len(starts)])
+            row, low = np.divmod(starts[first], apart)
+            high = reach[np.append(first[1:], len(starts)) - 1] - row * apart if len(first) else low
+            bounds = pa.array(np.searchsorted(row, np.arange(len(counts) + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x, pa.int64())) for x in (low, high)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], ["id", "starts", "stops"])
+
+    grouped = spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
+    return grouped.mapInArrow(join, "id bigint, starts array<bigint>, stops array<bigint>")
+
+
 def without_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Texts without the bytes of passages that a document of smaller id holds.
 
@@ -308,19 +353,18 @@ def without_repeated_passages(docs: DataFrame, settings: PassageSettings = Passa
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     spans = repeated_spans(texts.where("id is not null"), settings)
-    lost = stored(spans.groupBy("id").agg(F.collect_list("span").alias("spans")), "lost-spans")
-    size = lost.agg(F.sum(32 + 8 * F.size("spans"))).first()[0] or 0
+    lost = stored(_runs(spans), "lost-spans")
+    size = lost.agg(F.sum(64 + 16 * F.size("starts"))).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, part in text_slices(batch, "text"):
                 kept, removed, runs = [], [], []
-                for text, spans in zip(part, batch.column("spans")[first:last], strict=True):
+                for text, *spans in zip(part, *(batch.column(c)[first:last] for c in ("starts", "stops")), strict=True):
                     n = 0
-                    if spans.is_valid:
-                        starts, sizes = np.divmod(spans.values.to_numpy(), _SPAN)
+                    if spans[0].is_valid:
                         # Under a repeated id, a span may reach past a shorter text.
-                        at = [np.minimum(x, len(text)) for x in (starts, starts + sizes)]
+                        at = [np.minimum(x.values.to_numpy(), len(text)) for x in spans]
                         change = np.bincount(at[0], minlength=len(text) + 1) - np.bincount(at[1], minlength=len(text) + 1)
                         stay = np.cumsum(change[:-1]) == 0
                         n = int(np.count_nonzero(np.diff(stay, prepend=True) & ~stay))
