@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feederflow.functions.rounding import exact_units, units_ratio_half_up
 from feederflow.operators.billing import area_month_cost, estimated_cost
-from feederflow.operators.telemetry import event_id_consistency
+from feederflow.operators.telemetry import event_id_consistency, offline_pieces
 from tests.builders import T0
 
 
@@ -38,3 +38,16 @@ def test_event_ids_of_another_form_are_not_parsed(spark):
 def test_area_prefix_ignores_any_white_space(spark):
     billed = spark.createDataFrame([(dt.date(2026, 3, 3), "\tHarbour Flats", 2.5, 1.0)], "date date, area_name string, total_cost_naira double, total_kwh double")
     assert area_month_cost(billed).first().total_cost_naira == 2.5
+
+
+def test_lost_recloses_do_not_multiply_offline_pieces(spark):
+    # Made-up log: each of 60 outages ends 40 days late, as after lost recloses.
+    log = spark.range(60).selectExpr(
+        "1 as transformer_id",
+        "timestamp_seconds(id * 86400 + 60) as outage_start",
+        "timestamp_seconds((id + 40) * 86400 + 60) as outage_end",
+    )
+    pieces = offline_pieces(log).selectExpr("_from", "_to").orderBy("_from").collect()
+    assert len(pieces) <= 99 * 24 + 1 + 60
+    assert (pieces[0]._from, pieces[-1]._to) == (60_000_000, (99 * 86_400 + 60) * 1_000_000)
+    assert all(a._to == b._from for a, b in zip(pieces, pieces[1:]))
