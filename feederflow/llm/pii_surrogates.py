@@ -2,8 +2,9 @@
 
 Every distinct entity of the corpus gets one surrogate, derived from a secret
 key: letters stay letters of their script and case, digits stay digits, and a
-person keeps the gender that the title gives. The same entity reads the same
-in every document. Assigned surrogates are checked against each other and
+person keeps the gender that a title gives. Persons are found after titles, and
+then wherever the same document names them without one. The same entity reads
+the same in every document. Assigned surrogates are checked against each other and
 against all real entities, and drawn anew until no two coincide.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -44,23 +46,71 @@ _SIGN = re.compile(r"[@\d]")
 _TITLE_SIGNS = [t + end for t in TITLES for end in (" ", ". ")]
 
 
-def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and value of each entity; a full name gives two, since
-    its parts also occur alone. Kinds of persons tell gender: ``given-f``."""
+def _mentions(text: str, name: str) -> Iterator[int]:
+    """Where ``name`` stands as words of its own."""
+    at = text.find(name)
+    while at >= 0:
+        end = at + len(name)
+        if not text[at - 1 : at].isalnum() and not text[end : end + 1].isalnum():
+            yield at
+        at = text.find(name, end)
+
+
+def entities(text: str) -> list[tuple[int, int, str, str]]:
+    """Start, end, kind and value of each entity in text order; a full name
+    gives two, since its parts also occur alone. Kinds of given names tell
+    gender: ``given-f``, or ``given-n`` if no title in the text does. A name in
+    capitals has the value of the same name in ordinary case, if there is one."""
     if not _SIGN.search(text) and not any(x in text for x in _TITLE_SIGNS):
-        return
+        return []
+    found, persons = [], []
     for m in ENTITIES.finditer(text):
         kind = m.lastgroup
         start, end = m.span(kind)
-        if kind != "person":
-            yield start, end, kind, m[kind]
-            continue
-        gender = TITLES[re.match(r"\w+", m[0])[0]]
-        given, space, family = m[kind].partition(" ")
-        if space:
-            yield start, start + len(given), f"given-{gender}", given
-            start += len(given) + 1
-        yield start, end, "family", family or given
+        if kind == "person":
+            given, _, family = m[kind].rpartition(" ")
+            persons.append((start, given, family, TITLES[re.match(r"\w+", m[0])[0]]))
+        else:
+            found.append((start, end, kind, m[kind]))
+    if not persons:
+        return found
+
+    genders: dict[str, str] = {}  # of full names and of given names
+    for _, given, family, gender in sorted(persons, key=lambda p: p[3] == "n"):
+        if given:
+            genders.setdefault(f"{given} {family}", gender)
+            genders.setdefault(given, gender)
+    for full in [x for x in genders if " " in x and genders[x] == "n"]:
+        genders[full] = genders[full.partition(" ")[0]]
+    families = {family for _, _, family, _ in persons}
+    spelled = {x.upper(): x for x in sorted(families | {x for x in genders if " " not in x})}
+    taken = {start for start, *_ in found}
+    covered = sorted((start, end) for start, end, *_ in found)
+
+    def add(start: int, word: str, kind: str) -> None:
+        at = bisect_right(covered, (start, len(text)))
+        if start not in taken and not (at and covered[at - 1][1] > start):
+            taken.add(start)
+            found.append((start, start + len(word), kind, spelled[word.upper()]))
+
+    for start, given, family, _ in persons:
+        if given:
+            add(start, given, f"given-{genders[f'{given} {family}']}")
+        add(start + len(given) + bool(given), family, "family")
+    # Full names come first: they tell whether a word is a given or a family name.
+    for name in sorted(genders, key=lambda x: " " not in x):
+        given, _, family = name.partition(" ")
+        if family:
+            for word in {name, name.upper()}:
+                for start in _mentions(text, word):
+                    add(start, word[: len(given)], f"given-{genders[name]}")
+                    add(start + len(given) + 1, word[len(given) + 1 :], "family")
+    for names, kind in ((families, "family"), ([x for x in genders if " " not in x], "given")):
+        for name in names:
+            for word in {name, name.upper()}:
+                for start in _mentions(text, word):
+                    add(start, word, kind if kind == "family" else f"given-{genders[name]}")
+    return sorted(found)
 
 
 class _Draws:
@@ -160,7 +210,9 @@ def pseudonymised(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
                 if known:
                     new = {(x["kind"], x["value"]): x["surrogate"] for x in known}
                     for start, stop, kind, value in entities(text):
-                        parts += [text[end:start], new[kind, value]]
+                        name = new[kind, value]
+                        shouted = value != text[start:stop] and text[start:stop].isupper()
+                        parts += [text[end:start], name.upper() if shouted else name]
                         end, n = stop, n + 1
                 texts.append("".join([*parts, text[end:]]) if n else text)
                 counts.append(n)
@@ -169,7 +221,11 @@ def pseudonymised(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
     # Equal texts share their entities, so a hash of the text serves as the key.
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"), F.xxhash64(F.col(text_col).cast("string")).alias("at"))
     found = stored(rows.select("at", "text").mapInArrow(find, "at bigint, kind string, value string").distinct(), "entities")
+    # A given name without gender takes the one that all other documents agree on.
+    gendered = found.where(F.col("kind").isin("given-m", "given-f")).groupBy("value").agg(F.min("kind").alias("gendered"), F.max("kind").alias("other")).where("gendered = other")
+    neutral = found.where("kind = 'given-n'").select("value").distinct().join(gendered, "value").select(F.lit("given-n").alias("kind"), "value", "gendered")
+    found = stored(found.join(neutral, ["kind", "value"], "left").select("at", "value", F.col("kind").alias("said"), F.coalesce("gendered", "kind").alias("kind")), "gendered-entities")
     names = assign_surrogates(found, key)
-    known = found.join(names, ["kind", "value"]).groupBy("at").agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("known"))
+    known = found.join(names, ["kind", "value"]).groupBy("at").agg(F.collect_list(F.struct(F.col("said").alias("kind"), "value", "surrogate")).alias("known"))
     size = found.agg(F.sum(80 + 2 * F.octet_length("value"))).first()[0] or 0
     return rows.join(joinable(known, size), "at", "left").select("id", "text", "known").mapInArrow(replace, f"`{id_col}` bigint, text string, n_replaced bigint")

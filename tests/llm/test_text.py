@@ -62,9 +62,9 @@ def test_surrogates_are_consistent_and_distinct(spark):
         3: "nothing here", 4: None, 5: "",
     }
     got = {r.doc_id: r for r in pii_surrogates.pseudonymised(documents(spark, texts), b"secret").collect()}
-    assert [got[i].n_replaced for i in range(1, 6)] == [5, 4, 0, 0, 0]
+    assert [got[i].n_replaced for i in range(1, 6)] == [5, 5, 0, 0, 0]
     assert (got[3].text, got[4].text, got[5].text) == ("nothing here", None, "")
-    for word in ("Clara", "clara", "614", "97.51", "4111", "Петров"):
+    for word in ("Clara", "clara", "614", "97.51", "4111", "Петров", "Weber"):
         assert word not in got[1].text + got[2].text
     family = got[1].text.split()[2]
     assert f"Mrs. {family} paid" in got[2].text
@@ -74,6 +74,22 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({r.surrogate for r in names}) == 6000 and not {r.surrogate for r in names} & {r.value for r in names}
 
 
+def test_persons_keep_one_surrogate_without_their_title(spark):
+    # All persons are made up for this test.
+    texts = {
+        1: "Mrs. Clara Weber called. Weber paid, and Clara Weber left. WEBER! Clara's Webern.",
+        2: "Dr Clara Weber and Dr. Clara Weber",
+        3: "Clara and Weber are no persons without a title.",
+        4: "Dr Toni Klein met Mr Toni Klein.",
+    }
+    got = {r.doc_id: r for r in pii_surrogates.pseudonymised(documents(spark, texts), b"secret").collect()}
+    given, family = got[1].text.split()[1:3]
+    assert got[1].text == f"Mrs. {given} {family} called. {family} paid, and {given} {family} left. {family.upper()}! {given}'s Webern."
+    assert got[2].text == f"Dr {given} {family} and Dr. {given} {family}" and {given, family}.isdisjoint({"Clara", "Weber"})
+    assert got[3].text == texts[3] and [got[i].n_replaced for i in range(1, 5)] == [7, 4, 0, 4]
+    assert got[4].text.split()[1:3] == got[4].text.rstrip(".").split()[5:7]
+
+
 def test_licences_follow_the_order_of_sentences(spark):
     grant, source, binary = (s for s, name in licence_rules.SENTENCES.items() if name.startswith("bsd"))
     texts = {
