@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 U64 = np.uint64
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 5
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * U64(2) + U64(1)
 _POWERS: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -85,7 +85,7 @@ class Words:
 def words_of(texts: list[bytes], lower: bool = True) -> Words:
     joined = b"\n" + b"\n".join(texts) + b"\n"
     data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
-    space = _SPACE[data]
+    space = SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     sizes = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
     text_starts = np.concatenate([[1], 1 + np.cumsum(sizes)])

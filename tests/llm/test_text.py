@@ -54,6 +54,18 @@ def test_reparameterised_items_are_found(spark):
     assert decontaminate.benchmark_matches(documents(spark), benchmark.limit(0)).count() == 0
 
 
+def test_every_verbatim_item_is_found(spark):
+    items = {
+        1: "What is 12 + 7 - 3 * 4?", 2: "Obama met Angela Merkel, Emmanuel Macron and Boris Johnson in Paris", 3: "Capital of Peru?",
+        4: "小明有3个苹果，他吃了一个。还剩几个？", 5: "東京は？", 6: "เมืองหลวงของไทยคืออะไร", 7: "Zebra",
+    }
+    benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    around = {i: f"Yesterday they said {t} and went on" for i, t in items.items()} | {10 + i: f"前文{t}后文" for i, t in items.items() if i in (4, 5, 6)}
+    clean = {20: "The capital of Chile, of Peru", 21: "小明有很多书", 22: "What is 12 to 7?", 23: None}
+    got = decontaminate.benchmark_matches(documents(spark, around | clean), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.cover, r.changed_slots) for r in got) == [(i, i % 10, 1.0, 0) for i in sorted(around)]
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All persons, numbers and addresses are made up for this test.
     texts = {
