@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders,
 other words lose case and outer punctuation. Windows of a template, and of the
-words as they are, are joined by hash with those of the benchmark. A match then has to use its slots
-consistently: one value of the item stands for one value of the document
-throughout, and the reverse.
+words as they are, are joined by hash with those of the benchmark. Windows with the item's own values always
+count. Those with other values have to be consistent: one value of the item
+stands for one value of the document throughout.
 """
 
 from __future__ import annotations
@@ -168,10 +168,12 @@ def _window_table(texts: DataFrame, id_col: str, text_col: str, settings: Templa
     return rows.where(F.col(id_col).isNotNull()).mapInArrow(run, "id bigint, words bigint, at bigint, key bigint, slots array<bigint>")
 
 
-def _one_to_one(pairs: str) -> Column:
-    """Whether an array of (item value, document value) maps both ways uniquely."""
-    size = F.size(pairs)
-    return (F.size(F.array_distinct(F.col(f"{pairs}.theirs"))) == size) & (F.size(F.array_distinct(F.col(f"{pairs}.ours"))) == size)
+def _consistent(changed: str) -> Column:
+    """The windows of an array of (at, slot) without an item value that stands
+    for several document values in them."""
+    pairs = F.array_distinct(F.flatten(F.col(f"{changed}.slot")))
+    several = F.filter(pairs, lambda x: F.exists(pairs, lambda y: (x.theirs == y.theirs) & (x.ours != y.ours)))
+    return F.filter(changed, lambda w: ~F.arrays_overlap(F.transform(w.slot, lambda x: x.theirs), F.transform(several, lambda x: x.theirs)))
 
 
 def benchmark_matches(
@@ -197,17 +199,18 @@ def benchmark_matches(
     found = _window_table(docs, id_col, text_col, settings, wanted, short).select("id", "key", F.col("at").alias("place"), F.col("slots").alias("values"))
     both = found.join(items.withColumnRenamed("id", "item"), "key")
     slots = F.filter(F.arrays_zip(F.col("slots").alias("theirs"), F.col("values").alias("ours")), lambda x: x.theirs != 0)
+    both = both.withColumn("slot", slots).withColumn("differs", F.exists("slot", lambda x: x.theirs != x.ours))
     # A document may hold an item in parts: each alignment has its own slots.
     aligned = (
-        both.withColumn("slot", slots)
-        .groupBy("id", "item", "words", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.collect_set("at").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slot"))).alias("slot"))
-        .where(_one_to_one("slot"))
+        both.groupBy("id", "item", "words", (F.col("place") - F.col("at")).alias("shift"))
+        .agg(F.collect_set(F.when(~F.col("differs"), F.col("at"))).alias("same"), F.collect_set(F.when(F.col("differs"), F.struct("at", "slot"))).alias("changed"))
+        .withColumn("changed", _consistent("changed"))
     )
-    spans = F.flatten(F.transform("windows", lambda at: F.sequence(at, at + F.least("words", F.lit(settings.window_words)) - 1)))
+    windows = F.array_union("same", F.col("changed.at"))
+    spans = F.flatten(F.transform(windows, lambda at: F.sequence(at, at + F.least("words", F.lit(settings.window_words)) - 1)))
     covered = aligned.withColumn("covered", spans).groupBy("id", "item", "words").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n"),
-        F.array_distinct(F.flatten(F.collect_list("slot"))).alias("slot"))
+        F.array_distinct(F.flatten(F.collect_list(F.flatten("changed.slot")))).alias("slot"))
     cover = F.col("n") / F.col("words")
     return covered.where(cover >= settings.min_cover).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), cover.alias("cover"),

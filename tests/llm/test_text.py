@@ -43,17 +43,26 @@ def test_reparameterised_items_are_found(spark):
     texts = {
         1: f"Some introduction first. {item} And more text.",
         2: item.replace("Anna", "Boris").replace("45", "60").lower().replace("boris", "Boris"),
-        3: item.replace("meets Anna", "meets Boris"),  # one name stands for two
+        3: item.replace("meets Anna", "meets Boris"),  # one of two mentions
         4: "A train leaves the old station, and nothing else happens here today.",
         5: None,
         6: "",
     }
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id bigint, text string")
     got = {r.doc_id: r for r in decontaminate.benchmark_matches(documents(spark, texts), benchmark).collect()}
-    assert set(got) == {1, 2} and got[1].changed_slots == 0 and got[2].changed_slots == 2
+    assert set(got) == {1, 2, 3} and got[1].changed_slots == 0 and got[2].changed_slots == 2
+    assert got[3].cover >= 22 / 23
     assert decontaminate.benchmark_matches(documents(spark), benchmark.limit(0)).count() == 0
 
 
+def test_different_values_may_become_equal(spark):
+    item = "Tom has 3 apples and 5 pears in his basket, how many fruits does he have?"
+    texts = {1: item.replace("3", "4").replace("5", "4"), 2: item.replace("3", "5").replace("5 pears", "3 pears")}
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    got = decontaminate.benchmark_matches(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.cover, r.changed_slots) for r in got) == [(1, 1.0, 2), (2, 1.0, 2)]
+
+
 def test_every_verbatim_item_is_found(spark):
     items = {
         1: "What is 12 + 7 - 3 * 4?", 2: "Obama met Angela Merkel, Emmanuel Macron and Boris Johnson in Paris", 3: "Capital of Peru?",
