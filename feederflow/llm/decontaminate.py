@@ -32,11 +32,14 @@ _FILTER_BITS = 23
 class TemplateSettings:
     """An item is found in a document that covers ``min_cover`` of its words
     with windows of ``window_words``. A window with placeholders needs
-    ``min_literals`` other words; one of unchanged words needs none."""
+    ``min_literals`` other words; one of unchanged words needs none. An
+    unbroken run of ``min_run`` of the item's words, with its own values, is
+    enough whatever the cover."""
 
     window_words: int = 5
     min_cover: float = 0.8
     min_literals: int = 3
+    min_run: int = 13
 
 
 def _flags(chars: bytes) -> np.ndarray:
@@ -207,11 +210,13 @@ def benchmark_matches(
         .withColumn("changed", _consistent("changed"))
     )
     windows = F.array_union("same", F.col("changed.at"))
+    ahead, places = max(0, settings.min_run - settings.window_words), F.array_sort("same")
+    long_run = F.exists(F.transform(places, lambda at, i: F.get(places, i + ahead) == at + ahead), lambda x: F.coalesce(x, F.lit(False)))
     spans = F.flatten(F.transform(windows, lambda at: F.sequence(at, at + F.least("words", F.lit(settings.window_words)) - 1)))
-    covered = aligned.withColumn("covered", spans).groupBy("id", "item", "words").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n"),
+    covered = aligned.withColumn("covered", spans).withColumn("quoted", long_run & (F.col("words") >= settings.min_run)).groupBy("id", "item", "words").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n"), F.max("quoted").alias("quoted"),
         F.array_distinct(F.flatten(F.collect_list(F.flatten("changed.slot")))).alias("slot"))
     cover = F.col("n") / F.col("words")
-    return covered.where(cover >= settings.min_cover).select(
+    return covered.where((cover >= settings.min_cover) | F.col("quoted")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), cover.alias("cover"),
         F.size(F.filter("slot", lambda x: x.theirs != x.ours)).alias("changed_slots"))

@@ -63,6 +63,14 @@ def test_different_values_may_become_equal(spark):
     assert sorted((r.doc_id, r.cover, r.changed_slots) for r in got) == [(1, 1.0, 2), (2, 1.0, 2)]
 
 
+def test_long_quotes_of_long_items_are_found(spark):
+    words = [f"w{i}x" for i in range(200)]
+    texts = {1: " ".join(words[20:170]), 2: " ".join(words[50:63]), 3: " ".join(words[50:62]), 4: " ".join([*words[:12], "other", *words[13:25]])}
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
+    got = decontaminate.benchmark_matches(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.cover) for r in got) == [(1, 0.75), (2, 0.065)]
+
+
 def test_every_verbatim_item_is_found(spark):
     items = {
         1: "What is 12 + 7 - 3 * 4?", 2: "Obama met Angela Merkel, Emmanuel Macron and Boris Johnson in Paris", 3: "Capital of Peru?",
