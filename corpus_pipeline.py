@@ -21,8 +21,15 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
-    found = language_crf.identify(docs, language_crf.train(docs))
+    """Drop documents in which no language can be told.
+
+    Without any labelled document there is no language to learn; then only
+    documents without letters are dropped.
+    """
+    model = language_crf.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_crf.identify(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == language_crf.UNDETERMINED).select("doc_id"))
 
 

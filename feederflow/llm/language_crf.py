@@ -27,7 +27,8 @@ _STEPS = 128
 @dataclass(frozen=True)
 class TrainingSettings:
     """The model is fitted on at most ``documents`` labelled texts, chosen by a
-    hash of the id among texts of at most ``longest_text`` characters."""
+    hash of the id. Of a longer text it reads the first ``longest_text``
+    characters."""
 
     documents: int = 1500
     longest_text: int = 20_000
@@ -167,8 +168,8 @@ def fit(texts: list[str], languages: list[str], settings: TrainingSettings = Tra
 
 def train(labelled: DataFrame, settings: TrainingSettings = TrainingSettings(), id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit on a bounded sample of rows that have a text and a language."""
-    usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & (F.length(text_col) <= settings.longest_text))
-    rows = usable.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col).alias("at"))
+    usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    rows = usable.select(F.substring(text_col, 1, settings.longest_text).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col).alias("at"))
     # A range of hashes that holds about as many rows as are wanted, so that
     # tasks send the driver little more than the sample.
     share = min(1.0, 1.2 * settings.documents / max(1, usable.count()))
