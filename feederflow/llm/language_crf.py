@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feederflow.llm.hashing import text_slices, words_of
@@ -27,8 +27,9 @@ _STEPS = 128
 @dataclass(frozen=True)
 class TrainingSettings:
     """The model is fitted on at most ``documents`` labelled texts, chosen by a
-    hash of the id. Of a longer text it reads the first ``longest_text``
-    characters."""
+    hash and dealt evenly over the languages; small languages leave their rest
+    to the others, and each has one text at least. Of a longer text it reads
+    the first ``longest_text`` characters."""
 
     documents: int = 1500
     longest_text: int = 20_000
@@ -169,12 +170,22 @@ def fit(texts: list[str], languages: list[str], settings: TrainingSettings = Tra
 def train(labelled: DataFrame, settings: TrainingSettings = TrainingSettings(), id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit on a bounded sample of rows that have a text and a language."""
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    rows = usable.select(F.substring(text_col, 1, settings.longest_text).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col).alias("at"))
-    # A range of hashes that holds about as many rows as are wanted, so that
-    # tasks send the driver little more than the sample.
-    share = min(1.0, 1.2 * settings.documents / max(1, usable.count()))
-    rows = rows.where(F.shiftrightunsigned("at", 34) <= int(share * 2**30)).orderBy("at", "text").limit(settings.documents).collect()
-    return fit([r.text for r in rows], [r.lang for r in rows], settings)
+    rows = usable.select(F.substring(text_col, 1, settings.longest_text).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col, text_col).alias("at"))
+    wanted, counts = {}, {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return fit([], [], settings)
+    left = settings.documents
+    for i, lang in enumerate(sorted(counts, key=lambda x: (counts[x], x))):
+        wanted[lang] = min(counts[lang], max(1, left // (len(counts) - i)))
+        left -= wanted[lang]
+    # Per language, a range of hashes that holds a few more rows than are wanted,
+    # so that little is sorted and the driver gets no more than the sample.
+    share = {x: min(1.0, (n + 4 * n**0.5 + 8) / counts[x]) for x, n in wanted.items()}
+    limits = F.create_map(*[F.lit(x) for lang in wanted for x in (lang, F.struct(F.lit(int(share[lang] * 2**30)).alias("hash"), F.lit(wanted[lang]).alias("n")))])
+    near = rows.withColumn("limit", limits[F.col("lang")]).where(F.shiftrightunsigned("at", 34) <= F.col("limit.hash"))
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("at", "text")))
+    sample = sorted(ranked.where(F.col("rank") <= F.col("limit.n")).select("at", "text", "lang").collect())
+    return fit([r.text for r in sample], [r.lang for r in sample], settings)
 
 
 def _has_letter(text: bytes) -> bool:

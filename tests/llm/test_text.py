@@ -38,6 +38,13 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert {r.lang_pred for r in language_crf.identify(odd, untaught).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = spark.range(4000).selectExpr("id as doc_id", "if(id % 2000 = 7, 'слова и дела', concat('plain words ', id)) as text", "if(id % 2000 = 7, 'ru', 'en') as lang")
+    model = language_crf.train(rows, language_crf.TrainingSettings(documents=40))
+    assert model.languages == ["en", "ru"]
+    assert {r.doc_id for r in language_crf.identify(rows, model).where("lang_pred = 'ru'").collect()} == {7, 2007}
+
+
 def test_reparameterised_items_are_found(spark):
     item = "A train leaves the old station at 9 and meets Anna after 45 km while Anna waits near the river for 3 hours."
     texts = {
