@@ -11,13 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederflow.llm import decontaminate, language_crf, line_dedup, minhash_dedup, piece_lattice
+from feederflow.llm.feistel_shards import with_row_numbers
 from feederflow.llm.storage import joinable, stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not in the one column of ``ids``."""
-    ids = stored(ids.toDF("doc_id").where("doc_id is not null").distinct(), "dropped-documents")
-    return docs.join(joinable(ids, 16 * ids.count()), "doc_id", "left_anti").select(docs.columns)
+_ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with row numbers, since ids may be null or repeated."""
+    return with_row_numbers(docs, ["doc_id"], _ROW)
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents whose row number is not in the one column of ``rows``."""
+    rows = stored(rows.toDF(_ROW).distinct(), "dropped-documents")
+    return numbered.join(joinable(rows, 16 * rows.count()), _ROW, "left_anti").drop(_ROW)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,8 +38,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     model = language_crf.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_crf.identify(docs, model)
-    return _without(docs, found.where(F.col("lang_pred") == language_crf.UNDETERMINED).select("doc_id"))
+    rows = _numbered(docs)
+    found = language_crf.identify(rows, model, id_col=_ROW)
+    return _without(rows, found.where(F.col("lang_pred") == language_crf.UNDETERMINED).select(_ROW))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,13 +52,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, minhash_dedup.near_duplicate_groups(docs).where("not kept").select("doc_id"))
+    rows = _numbered(docs)
+    return _without(rows, minhash_dedup.near_duplicate_groups(rows, id_col=_ROW).where("not kept").select(_ROW))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the table ``benchmark``."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, decontaminate.benchmark_matches(docs, benchmark).select("doc_id"))
+    rows = _numbered(docs)
+    return _without(rows, decontaminate.benchmark_matches(rows, benchmark, id_col=_ROW).select(_ROW))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,3 +13,15 @@ def test_languages_are_optional_and_long_texts_teach_them(spark):
     assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, unlabelled, "").collect()} == {1, 4}
     long = spark.createDataFrame([(1, "the old house " * 2000, "en"), (2, "das alte Haus " * 2000, "de"), (3, "!", None)], SCHEMA)
     assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, long, "").collect()} == {1, 2}
+
+
+def test_rows_are_dropped_one_by_one_whatever_their_id(spark, tmp_path):
+    item = "which river runs through the old town and then on to the sea"
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    copied = "some longer words that stand here twice for no reason at all"
+    rows = [(1, copied, "en"), (1, copied, "en"), (2, None, "en"), (2, "a clean text of its own", "en"), (None, item, "en"), (None, copied, "en")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for stage in (corpus_pipeline.identify_languages, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, str(tmp_path))
+    assert docs.columns == ["doc_id", "text", "lang"]
+    assert sorted(r.text for r in docs.collect()) == ["a clean text of its own", copied]
