@@ -9,6 +9,8 @@ from feederflow.llm import (
     block_topk,
     decontaminate,
     feistel_shards,
+    fingerprints,
+    hard_negatives,
     language_crf,
     licence_rules,
     line_dedup,
@@ -16,6 +18,7 @@ from feederflow.llm import (
     piece_lattice,
     pii_surrogates,
     suffix_dedup,
+    whitening,
 )
 
 
@@ -94,3 +97,36 @@ def passage_dedup_digests(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 50-byte passages of earlier ones."""
     kept = suffix_dedup.without_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector.
+
+    A seventh of the labels is moved on by one first, as labels in use are
+    never free of errors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").withColumn("label", label)
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of documents, and how well they tell an edited text from another one.
+
+    The edited text ends, for its last quarter, like the next document begins.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = fingerprints.with_next(_table(spark, folder, "documents"), "doc_id", {"text": text, "fingerprint": fingerprints.fingerprint(text)})
+    length, changed = F.length("text").cast("bigint"), F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(F.left("text", F.length("text") - changed), F.left("next_text", changed))
+    marked = docs.withColumn("edited", edited).withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
+    return marked.select(
+        "doc_id", length.alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading principal components of every vector, whitened."""
+    found = whitening.whitened_components(_table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "component", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "whitened", "explained", "identity_error")
