@@ -122,12 +122,13 @@ def with_next(rows: DataFrame, key: str, columns: dict[str, Column], range_rows:
     number = _range_number(F.col(at), sorted(set(cuts)))
     order = Window.partitionBy(part).orderBy(at, *names)
     made = rows.select(key, at, number.alias(part), *[c.alias(n) for n, c in columns.items()])
-    followed = made.withColumn("__next", F.lead(F.struct(*names)).over(order))
+    leads = {f"next_{n}": F.lead(n).over(order) for n in names}
+    followed = made.withColumns({"__more": F.lead(at).over(order)} | leads)
     # One row per range: bounded by ``most_ranges``.
     firsts = rows.groupBy(number.alias(part)).agg(F.min(at).alias(at)).orderBy(part).collect()
     before = [(row[at], firsts[i - 1][part]) for i, row in enumerate(firsts)]
     starts = joinable(rows.sparkSession.createDataFrame(before, f"{at} bigint, {part} int"), 16 * len(before))
     first_rows = rows.join(starts, at).select(part, F.struct(*[c.alias(n) for n, c in columns.items()]).alias("__row"))
     joined = followed.join(first_rows.groupBy(part).agg(F.min("__row").alias("__first")), part)
-    following = F.coalesce("__next", "__first")
-    return joined.select(key, *names, *[following[n].alias(f"next_{n}") for n in names])
+    last = F.col("__more").isNull()
+    return joined.select(key, *names, *[F.when(last, F.col("__first")[n]).otherwise(F.col(f"next_{n}")).alias(f"next_{n}") for n in names])
