@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from feederflow.functions.timeutil import utc_date
 from feederflow.operators import billing, demand, dimensions, facts, health, outages, telemetry
-from feederflow.plans import refresh
+from feederflow.plans import named, refresh
 from feederflow.sources.readers import read_landing, read_table
 from feederflow.sources.tables import LandingPaths, overwrite_table, run_folder
+from feederflow.streaming import status
 
 
 class Inputs:
@@ -174,8 +175,19 @@ def grid_refresh(spark, folder, out_dir: str | None = None):
     return refresh.grid_refresh(spark, i.paths, out_dir or run_folder(spark, "grid_refresh"))
 
 
+def publish_named_tables(spark, folder):
+    """Publish all thirteen tables by name and list what every column holds."""
+    return named.publish_named_tables(spark, Inputs(spark, folder).paths)
+
+
 # ------------------------------------------------------------ dashboards ---
 
+def grid_status(spark, folder):
+    """Newest load and state of each transformer and its last breaker operation."""
+    i = Inputs(spark, folder)
+    return status.grid_status(i.raw("transformer_snapshots"), i.raw("breaker_events"))
+
+
 def demand_map(spark, folder):
     """Mean load and load % per transformer, highest load first."""
     return demand.demand_map(Inputs(spark, folder).area_demand())
@@ -399,6 +411,13 @@ def ingestion_latency(spark, folder):
     return telemetry.ingestion_latency(Inputs(spark, folder).feeds)
 
 
+def latency_history(spark, folder, path: str | None = None):
+    """Latency percentiles of the last seven days, from stored daily summaries."""
+    path = path or f"{run_folder(spark, 'latency')}/summaries"
+    telemetry.store_latency_summaries(Inputs(spark, folder).feeds, path)
+    return telemetry.latency_history(read_table(spark, path))
+
+
 def approx_latency_percentiles(spark, folder):
     """Approximate landing-delay percentiles per feed and day."""
     return telemetry.approx_latency_percentiles(Inputs(spark, folder).feeds)

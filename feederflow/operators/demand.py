@@ -329,16 +329,20 @@ def load_forecast(hourly: DataFrame, first_week: str, weeks: int = 5, history_we
     """
     start = F.unix_date(F.lit(first_week).cast("date")).cast("long") * F.lit(24)
     hour = floor_div(F.unix_micros("hour_start"), 3600 * MICROS_PER_SECOND)
-    known = hourly.select("transformer_id", (hour - start).alias("_hour"), "load_kw")
+    # Sums of decimals do not depend on the order in which rows arrive.
+    exact = F.col("load_kw").cast(DecimalType(24, 12)).alias("_kw")
+    known = hourly.select("transformer_id", (hour - start).alias("_hour"), "load_kw", exact)
+    mean = lambda total, count: total.cast("double") / F.nullif(count, F.lit(0))
     # Each known hour serves the weeks that start after it.
     first_served = F.greatest(floor_div(F.col("_hour"), 168) + F.lit(1), F.lit(0))
     served = known.filter(F.col("_hour") < (weeks - 1) * 168).withColumn(
         "_week", F.explode(F.sequence(first_served, F.lit(weeks - 1).cast("long")))
     )
+    recent = F.when(F.col("_hour") >= (F.col("_week") - history_weeks) * 168, F.col("_kw"))
     by_slot = served.groupBy("transformer_id", "_week", F.pmod("_hour", F.lit(168)).alias("_slot")).agg(
-        F.avg(F.when(F.col("_hour") >= (F.col("_week") - history_weeks) * 168, F.col("load_kw"))).alias("_recent"),
-        F.sum("load_kw").alias("_sum"),
-        F.count("load_kw").alias("_n"),
+        mean(F.sum(recent), F.count(recent)).alias("_recent"),
+        F.sum("_kw").alias("_sum"),
+        F.count("_kw").alias("_n"),
     )
     slots = by_slot.groupBy("transformer_id", "_week").agg(F.min("_slot").alias("_any")).select(
         "transformer_id", "_week", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(167).cast("long"))).alias("_slot")
@@ -350,11 +354,11 @@ def load_forecast(hourly: DataFrame, first_week: str, weeks: int = 5, history_we
         (F.col("_week") * F.lit(168) + F.col("_slot")).alias("_hour"),
         F.coalesce(
             "_recent",
-            F.sum("_sum").over(in_day) / F.nullif(F.sum("_n").over(in_day), F.lit(0)),
-            F.sum("_sum").over(in_week) / F.sum("_n").over(in_week),
+            mean(F.sum("_sum").over(in_day), F.sum("_n").over(in_day)),
+            mean(F.sum("_sum").over(in_week), F.sum("_n").over(in_week)),
         ).alias("forecast_kw"),
     )
-    actual = known.withColumnRenamed("load_kw", "actual_kw")
+    actual = known.select("transformer_id", "_hour", F.col("load_kw").alias("actual_kw"))
     earlier = known.select("transformer_id", (F.col("_hour") + F.lit(168)).alias("_hour"), F.col("load_kw").alias("week_earlier_kw"))
     return (
         forecast.join(actual, ["transformer_id", "_hour"], "left")

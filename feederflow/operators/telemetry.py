@@ -9,6 +9,8 @@ malformed event ids, out-of-range readings.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,14 @@ from feederflow.functions.timeutil import (
     seconds_between,
     time_bucket_start,
     utc_date,
+    utc_day_start,
 )
 from feederflow.operators.facts import OFFLINE, RECLOSE, TRIP
 from feederflow.operators.sequence import previous_within
+from feederflow.sources.tables import overwrite_table, table_exists
+
+# Entries of a latency sketch; ranks are then exact to about a third of a percent.
+SKETCH_SIZE = 1024
 
 READING_COLUMNS = [
     "meter_id", "transformer_id", "event_time", "voltage_v", "current_a", "power_kw",
@@ -164,13 +171,19 @@ def breaker_events_from_snapshots(
 
 
 def with_event_ids(events: DataFrame) -> DataFrame:
-    """Attach ``EVT_<transformer>_<epoch ms>_<4 digits>`` ids to derived events."""
+    """Attach ``EVT_<transformer>_<epoch ms>_<4 digits>`` ids to derived events.
+
+    The digits tell up to 1,000 events of a kind apart that one transformer has
+    in one millisecond; more stop the job, as their ids would repeat.
+    """
     millis = F.unix_millis("event_time")
     same_ms = Window.partitionBy("transformer_id", millis, "event_type").orderBy(
         "event_time", "ingestion_time"
     )
     kind = F.when(F.col("event_type") == TRIP, F.lit(1)).otherwise(F.lit(2))
-    seq = F.pmod(F.row_number().over(same_ms) - F.lit(1), F.lit(1000))
+    nth = F.row_number().over(same_ms) - F.lit(1)
+    too_many = F.raise_error(F.lit("more than 1000 breaker events of one kind in a millisecond")).cast("int")
+    seq = F.when(nth < 1000, nth).otherwise(too_many)
     suffix = F.lpad((kind * F.lit(1000) + seq).cast("string"), 4, "0")
     return events.select(
         F.concat(
@@ -314,9 +327,10 @@ def event_id_consistency(events: DataFrame) -> DataFrame:
 FEEDS = ("meter_readings", "transformer_snapshots", "breaker_events")
 
 
-def _latency(df: DataFrame, source: str) -> DataFrame:
+def _latency(df: DataFrame, source: str, *more: Column) -> DataFrame:
     return df.select(
         F.lit(source).alias("source"),
+        *more,
         "event_time",
         (F.unix_micros("ingestion_time") - F.unix_micros("event_time")).alias("_lat_us"),
     )
@@ -331,17 +345,25 @@ def _all_latencies(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def ingestion_latency(feeds: dict[str, DataFrame], bound_s: float = 20.0) -> DataFrame:
-    """Landing delay per feed: min, max, mean, and rows beyond the bound or negative."""
+    """Landing delay per feed: min, max, mean, and rows beyond the bound or negative.
+
+    A feed without rows has a row with counts of 0.
+    """
     us = F.col("_lat_us")
     bound = F.lit(int(bound_s * MICROS_PER_SECOND))
-    return _all_latencies(feeds).groupBy("source").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        (F.min(us).cast("double") / F.lit(1e6)).alias("min_latency_s"),
-        (F.max(us).cast("double") / F.lit(1e6)).alias("max_latency_s"),
-        (F.sum(us).cast("double") / (F.count(F.lit(1)) * F.lit(1e6))).alias("avg_latency_s"),
-        F.count_if(us > bound).alias("over_bound_count"),
-        F.count_if(us < F.lit(0)).alias("negative_count"),
-    )
+    parts = [
+        _latency(feeds[name], name).agg(
+            F.lit(name).alias("source"),
+            F.count(F.lit(1)).alias("row_count"),
+            (F.min(us).cast("double") / F.lit(1e6)).alias("min_latency_s"),
+            (F.max(us).cast("double") / F.lit(1e6)).alias("max_latency_s"),
+            (F.sum(us).cast("double") / F.nullif(F.count(F.lit(1)) * F.lit(1e6), F.lit(0.0))).alias("avg_latency_s"),
+            F.count_if(us > bound).alias("over_bound_count"),
+            F.count_if(us < F.lit(0)).alias("negative_count"),
+        )
+        for name in FEEDS
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def approx_latency_percentiles(
@@ -369,6 +391,41 @@ def approx_latency_percentiles(
     )
 
 
+def store_latency_summaries(feeds: dict[str, DataFrame], path: str) -> None:
+    """Keep a summary of landing delays per feed and landing date in ``path``.
+
+    A summary is a row count and a mergeable quantile sketch of a few kilobytes.
+    A date is complete once a later one has landed, so another call reads the
+    feeds from the newest stored date on and replaces only the dates it reads.
+    """
+    spark = next(iter(feeds.values())).sparkSession
+    newest = spark.read.parquet(path).agg(F.max("date")).first()[0] if table_exists(spark, path) else None
+    parts = []
+    for name in FEEDS:
+        landed = feeds[name] if newest is None else feeds[name].filter(F.col("ingestion_time") >= utc_day_start(F.lit(newest)))
+        day = utc_date("ingestion_time").alias("date")
+        sketch = F.kll_sketch_agg_bigint("_lat_us", SKETCH_SIZE).alias("sketch")
+        parts.append(_latency(landed, name, day).groupBy("source", "date").agg(F.count(F.lit(1)).alias("row_count"), sketch))
+    overwrite_table(reduce(DataFrame.unionByName, parts), path, ["date"], dynamic_partitions=True)
+
+
+def latency_history(summaries: DataFrame, days: int = 7) -> DataFrame:
+    """Latency percentiles of the ``days`` days up to each landing date.
+
+    Reads only what ``store_latency_summaries`` keeps. A percentile is a delay
+    that occurred, with a rank within half a percent of the exact one.
+    """
+    covered = F.explode(F.sequence("date", F.date_add("date", days - 1)))
+    merged = (
+        summaries.select("source", covered.alias("date"), "row_count", "sketch", F.col("date").alias("landed"))
+        .groupBy("source", "date")
+        .agg(F.sum("row_count").alias("row_count"), F.kll_merge_agg_bigint("sketch").alias("_all"), F.max("landed").alias("_last"))
+        .filter(F.col("_last") == F.col("date"))  # something landed on the date itself
+    )
+    at = lambda q: F.kll_sketch_get_quantile_bigint("_all", F.lit(q)).cast("double") / F.lit(1e6)
+    return merged.select("source", "date", "row_count", at(0.5).alias("p50_s"), at(0.9).alias("p90_s"), at(0.99).alias("p99_s"))
+
+
 def repeated_landing_rows(feeds: dict[str, DataFrame]) -> DataFrame:
     """Whole-row repeats per feed (nulls equal nulls)."""
     parts = []

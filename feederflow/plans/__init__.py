@@ -20,9 +20,13 @@ from feederflow.plans.incremental import (
     write_health_table,
 )
 
+from feederflow.plans.named import named_table, publish_named_tables, stream_named_tables
 from feederflow.plans.views import register_pipeline_views, register_stored_views, register_views
 
 __all__ = [
+    "named_table",
+    "publish_named_tables",
+    "stream_named_tables",
     "register_pipeline_views",
     "register_stored_views",
     "register_views",

@@ -20,6 +20,7 @@ from feederflow.operators.dimensions import dim_locations, dim_tariffs
 from feederflow.operators.facts import fact_grid_events, fact_meters, fact_transformers
 from feederflow.operators.health import transformer_health
 from feederflow.operators.outages import outage_log
+from feederflow.sources.catalog import Counted
 from feederflow.sources.readers import read_landing, read_table
 from feederflow.sources.tables import LandingPaths, overwrite_table
 
@@ -52,7 +53,7 @@ _BRONZE_SOURCES = {
 }
 
 
-def _build(name: str, t: dict[str, DataFrame]) -> DataFrame:
+def build_table(name: str, t: dict[str, DataFrame]) -> DataFrame:
     """Table ``name`` from the already available tables ``t``."""
     builders = {
         "fact_meters": lambda: fact_meters(t["bronze_meters"]),
@@ -75,7 +76,8 @@ def _build(name: str, t: dict[str, DataFrame]) -> DataFrame:
     return builders[name]()
 
 
-def _landing(spark: SparkSession, paths: LandingPaths) -> dict[str, DataFrame]:
+def landing_frames(spark: SparkSession, paths: LandingPaths) -> dict[str, DataFrame]:
+    """The three feeds under their bronze names, and the two dimension inputs."""
     t = {
         bronze: read_landing(spark, source, getattr(paths, source))
         for bronze, source in _BRONZE_SOURCES.items()
@@ -87,10 +89,10 @@ def _landing(spark: SparkSession, paths: LandingPaths) -> dict[str, DataFrame]:
 
 def pipeline_frames(spark: SparkSession, paths: LandingPaths) -> dict[str, DataFrame]:
     """The thirteen tables as lazily evaluated DataFrames (nothing written)."""
-    t = _landing(spark, paths)
+    t = landing_frames(spark, paths)
     for _, name in TABLES:
         if name not in t:
-            t[name] = _build(name, t)
+            t[name] = build_table(name, t)
     return {name: t[name] for _, name in TABLES}
 
 
@@ -132,6 +134,9 @@ def grid_refresh(
 ) -> DataFrame:
     """Build and write all thirteen tables under ``out_dir``; return row counts.
 
+    Rows are counted by the jobs that write them; only bronze tables that a
+    stream appends to are counted from their files.
+
     Bronze tables are either complete copies of the landing inputs or, with
     ``stream_bronze`` (landing folders), checkpointed incremental appends of
     the files that arrived since the last run.  Either way a second run on
@@ -139,25 +144,23 @@ def grid_refresh(
     from the stored bronze tables.
     """
     out_dir = out_dir.rstrip("/")
-    t = _landing(spark, paths)
+    t = landing_frames(spark, paths)
     if stream_bronze:
         _stream_bronze(spark, paths, out_dir)
     stored: dict[str, DataFrame] = {}
+    rows = []
     for layer, name in TABLES:
         path = f"{out_dir}/{layer}/{name}"
-        if name in _BRONZE_SOURCES:
-            if not stream_bronze:
-                overwrite_table(t[name], path)
+        if stream_bronze and name in _BRONZE_SOURCES:
             stored[name] = read_table(spark, path).select(*t[name].columns)
+            rows.append((layer, name, stored[name].count()))
             continue
-        df = _build(name, {**t, **stored})
+        df = t[name] if name in _BRONZE_SOURCES else build_table(name, {**t, **stored})
+        written = Counted(df)
         if name in _FACTS:
-            columns = df.columns
-            overwrite_table(
-                df.withColumn(FACT_PARTITION, utc_date("event_time")), path, partition_by=[FACT_PARTITION]
-            )
-            stored[name] = read_table(spark, path).select(*columns)
+            overwrite_table(written.df.withColumn(FACT_PARTITION, utc_date("event_time")), path, partition_by=[FACT_PARTITION])
         else:
-            overwrite_table(df, path)
-            stored[name] = read_table(spark, path)
-    return _counts(stored)
+            overwrite_table(written.df, path)
+        rows.append((layer, name, written.counts().rows))
+        stored[name] = read_table(spark, path).select(*df.columns)
+    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")

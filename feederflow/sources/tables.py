@@ -59,12 +59,20 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/feederflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
     context = spark.sparkContext
     place = context._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(context._jsc.hadoopConfiguration()).exists(place)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has written itself."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def overwrite_table(
     df: DataFrame,
     path: str,
@@ -79,7 +87,7 @@ def overwrite_table(
     With ``dynamic_partitions`` only the partitions present in ``df`` are
     replaced; the others keep their files.
     """
-    if not dynamic_partitions and _exists(df.sparkSession, path):
+    if not dynamic_partitions and table_exists(df.sparkSession, path):
         staged = run_folder(df.sparkSession, "staged")
         df.write.format(fmt).save(staged)
         df = df.sparkSession.read.format(fmt).schema(df.schema).load(staged)

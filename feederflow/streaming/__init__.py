@@ -9,6 +9,7 @@ from feederflow.streaming.ingest import (
     run_silver_ingest,
 )
 from feederflow.streaming.stateful import run_breaker_event_stream, run_outage_log_stream
+from feederflow.streaming.status import grid_status, run_grid_status_stream
 from feederflow.streaming.windows import (
     run_area_demand_stream,
     run_capacity_stream,
@@ -16,6 +17,8 @@ from feederflow.streaming.windows import (
 )
 
 __all__ = [
+    "grid_status",
+    "run_grid_status_stream",
     "FACT_BUILDERS",
     "run_bronze",
     "run_silver",

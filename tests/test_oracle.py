@@ -32,3 +32,9 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder):
     expected = _duck(path).execute(oracle_queries()[name]).fetchall()
     actual = getattr(jobs, name)(spark, path).collect()
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name, column", [("demand_map", "avg_total_load_kw"), ("outage_frequency", "outage_count"), ("outage_duration", "avg_duration_minutes"), ("energy_by_area", "total_cost_naira")])
+def test_dashboards_start_with_the_largest_value(spark, data_dir, name, column):
+    found = [r[column] for r in getattr(jobs, name)(spark, f"{data_dir}/sf0.01").collect()]
+    assert len(found) > 2 and found == sorted(found, key=lambda x: (x is None, -(x or 0)))

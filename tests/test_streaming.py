@@ -8,6 +8,7 @@ landed and stops.
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from feederflow.streaming.stateful import (
     run_breaker_event_stream,
     run_outage_log_stream,
 )
+from feederflow.streaming.status import grid_status, run_grid_status_stream
 from tests.builders import events, locations, snapshots
 from tests.compare import assert_same_rows
 
@@ -170,3 +172,18 @@ def test_outage_log_stream_with_a_batch_of_other_events(spark):
         run_outage_log_stream(spark, stream, loc, f"{root}/out", buckets=2).awaitTermination()
     want = outages.outage_log(facts.fact_grid_events(events(spark, seen)), loc).collect()
     assert_same_rows(read_outage_log_table(spark, f"{root}/out").collect(), want)
+
+
+def test_status_board_is_the_same_whatever_the_order_of_arrival(spark):
+    """Random increments with restarts end in the board of a batch query."""
+    pick = random.Random(11)
+    status = [(pick.randint(1, 6), DAY + 30 * pick.randint(0, 9), pick.choice([None, 1.25, 80.0, 312.5]), pick.choice([None, 0, 100]), pick.choice(["online", "offline", None])) for _ in range(80)]
+    operations = [(f"EVT_{n % 4}", pick.randint(4, 8), pick.choice(["breaker_trip", "breaker_reclose", "inspection", None]), DAY + 30 * pick.randint(0, 3)) for n in range(40)]
+    root = tempfile.mkdtemp(prefix="stream-status-")
+    want = grid_status(snapshots(spark, status), events(spark, operations)).collect()
+    for part in range(3):
+        _land(snapshots(spark, status[part::3]), f"{root}/snapshots")
+        _land(events(spark, operations[part::3] + operations[:2]), f"{root}/events")  # some arrive again
+        feeds = stream_landing(spark, "transformer_snapshots", f"{root}/snapshots"), stream_landing(spark, "breaker_events", f"{root}/events")
+        run_grid_status_stream(*feeds, f"{root}/checkpoint", table="test_grid_status").awaitTermination()
+    assert_same_rows(spark.table("`03_gold`.test_grid_status").collect(), want)
