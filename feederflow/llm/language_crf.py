@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feederflow.llm.hashing import text_slices, words_of
@@ -28,8 +28,8 @@ _STEPS = 128
 class TrainingSettings:
     """The model is fitted on at most ``documents`` labelled texts, chosen by a
     hash and dealt evenly over the languages; small languages leave their rest
-    to the others, and each has one text at least. Of a longer text it reads
-    the first ``longest_text`` characters."""
+    to the others, and each has one text at least. Texts longer than
+    ``longest_text`` characters count as several texts of that length."""
 
     documents: int = 1500
     longest_text: int = 20_000
@@ -81,7 +81,13 @@ def _emissions(f: _Features, weights: np.ndarray) -> np.ndarray:
 
 
 def word_probabilities(emissions: np.ndarray, transitions: np.ndarray, resets: np.ndarray) -> np.ndarray:
-    """Each word's probability of each label, by forward-backward.
+    """Each word's probability of each label, given all words of its text."""
+    return _passes(emissions, transitions, resets)[0]
+
+
+def _passes(emissions: np.ndarray, transitions: np.ndarray, resets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward: each word's probability of each label, given all words
+    and given only the words up to it.
 
     ``resets`` lists the words that begin a text; there the chain starts anew.
     The words are laid out in equal stretches that advance together: one pass
@@ -121,41 +127,45 @@ def word_probabilities(emissions: np.ndarray, transitions: np.ndarray, resets: n
         into = moved(into, t, step, even) * e[t]
         into /= into.sum(axis=1, keepdims=True)
         forward[t] = into
+    known = forward.transpose(1, 0, 2).reshape(-1, labels)[:words].copy()
     for t in range(_STEPS - 1, -1, -1):
         forward[t] *= out
         out = moved(out * e[t], t, step.T, even)
         out /= out.sum(axis=1, keepdims=True)
     both = forward.transpose(1, 0, 2).reshape(-1, labels)[:words]
-    return both / both.sum(axis=1, keepdims=True)
+    return both / both.sum(axis=1, keepdims=True), known
 
 
-def _pair_counts(p: np.ndarray, labels: int) -> np.ndarray:
-    return p[:-1].T @ p[1:] if len(p) > 1 else np.zeros((labels, labels))
+def _expected_moves(after: np.ndarray, known: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """How often each label is expected to follow each one, from ``_passes``."""
+    step = np.exp(transitions - transitions.max())
+    return step * (known[:-1].T @ (after[1:] / np.maximum(known[:-1] @ step, 1e-300)))
 
 
 def fit(texts: list[str], languages: list[str], settings: TrainingSettings = TrainingSettings()) -> LanguageModel:
     """A model of the given texts, whose words all carry their text's language.
 
     Texts follow one another in one chain, so that the transitions also learn
-    how a language gives way to another.
+    how a language gives way to another. They are fitted together with the
+    other weights, and drawn towards zero so that they stay finite.
     """
     names = sorted(set(languages))
     number = {x: i for i, x in enumerate(names)}
     weights = np.zeros((1 << _BITS, len(names)), np.float32)
     speed = np.full_like(weights, 1e-6)
     transitions = np.zeros((len(names), len(names)))
+    move_speed = np.full_like(transitions, 1e-6)
     blocks = []
     for i in range(0, len(texts), 100):
         f = _features([t.encode() for t in texts[i : i + 100]])
         if len(f.sizes):
             truth = np.repeat([number[x] for x in languages[i : i + 100]], np.diff(f.bounds))
             blocks.append((f, np.eye(len(names))[truth]))
-    if blocks:
-        moves = sum(_pair_counts(truth, len(names)) for _, truth in blocks) + 1.0
-        transitions = np.log(moves / moves.sum(axis=1, keepdims=True))
     for _ in range(settings.passes if len(names) > 1 else 0):
         for f, truth in blocks:
-            wrong = (word_probabilities(_emissions(f, weights), transitions, np.array([0])) - truth).astype(np.float32)
+            after, known = _passes(_emissions(f, weights), transitions, np.array([0]))
+            moves = _expected_moves(after, known, transitions) - truth[:-1].T @ truth[1:] + transitions
+            wrong = (after - truth).astype(np.float32)
             slope = np.empty_like(weights)
             spread = np.repeat(wrong / f.sizes[:, None], f.sizes.astype(np.int64), axis=0)
             for k in range(len(names)):
@@ -164,13 +174,17 @@ def fit(texts: list[str], languages: list[str], settings: TrainingSettings = Tra
                     slope[:, k] += np.bincount(feature, wrong[:, k], 1 << _BITS)
             speed += slope**2
             weights -= settings.rate * slope / np.sqrt(speed)
+            move_speed += moves**2
+            transitions = transitions - settings.rate * moves / np.sqrt(move_speed)
     return LanguageModel(names, weights, transitions)
 
 
 def train(labelled: DataFrame, settings: TrainingSettings = TrainingSettings(), id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit on a bounded sample of rows that have a text and a language."""
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    rows = usable.select(F.substring(text_col, 1, settings.longest_text).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col, text_col).alias("at"))
+    starts = F.sequence(F.lit(0), F.greatest(F.length(text_col) - 1, F.lit(0)), F.lit(settings.longest_text))
+    cut = usable.select(id_col, text_col, F.col(lang_col).cast("string").alias("lang"), F.explode(starts).alias("start"))
+    rows = cut.select(F.substring(text_col, F.col("start") + 1, F.lit(settings.longest_text)).alias("text"), "lang", F.xxhash64(id_col, text_col, "start").alias("at"))
     wanted, counts = {}, {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return fit([], [], settings)
@@ -192,6 +206,19 @@ def _has_letter(text: bytes) -> bool:
     return next(filter(str.isalpha, text.decode()), None) is not None
 
 
+def _judge(texts: list[bytes | None], model: LanguageModel) -> tuple[list[str], list[float], list]:
+    """Per text its language, that one's share of the words, and all shares."""
+    names, scores, all_shares = [UNDETERMINED] * len(texts), [0.0] * len(texts), [None] * len(texts)
+    known = [i for i, t in enumerate(texts) if t and model.languages and _has_letter(t)]
+    if known:
+        f = _features([texts[i] for i in known])
+        p = word_probabilities(_emissions(f, model.weights), model.transitions, f.bounds[:-1])
+        shares = np.add.reduceat(p, f.bounds[:-1], axis=0) / np.diff(f.bounds)[:, None]
+        for i, share in zip(known, shares, strict=True):
+            names[i], scores[i], all_shares[i] = model.languages[share.argmax()], min(1.0, float(share.max())), share
+    return names, scores, all_shares
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The language of every row's whole text.
 
@@ -201,22 +228,30 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     a model without languages are ``und`` with score 0. Rows that repeat an id
     are judged one by one.
     """
-    languages = model.languages
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop, texts in text_slices(batch, text_col):
-                names, scores, all_shares = [UNDETERMINED] * len(texts), [0.0] * len(texts), [None] * len(texts)
-                known = [i for i, t in enumerate(texts) if t and languages and _has_letter(t)]
-                if known:
-                    f = _features([texts[i] for i in known])
-                    p = word_probabilities(_emissions(f, model.weights), model.transitions, f.bounds[:-1])
-                    shares = np.add.reduceat(p, f.bounds[:-1], axis=0) / np.diff(f.bounds)[:, None]
-                    for i, share in zip(known, shares, strict=True):
-                        names[i], scores[i], all_shares[i] = languages[share.argmax()], min(1.0, float(share.max())), share
+                names, scores, shares = _judge(texts, model)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(id_col)[start:stop], pa.array(names), pa.array(scores, pa.float64()), pa.array(all_shares, pa.list_(pa.float64()))],
+                    [batch.column(id_col)[start:stop], pa.array(names), pa.array(scores, pa.float64()), pa.array(shares, pa.list_(pa.float64()))],
                     [id_col, "lang_pred", "score", "shares"])
 
     columns = docs.select(F.col(id_col).cast("bigint").alias(id_col), F.col(text_col).cast("string").alias(text_col))
     return columns.mapInArrow(run, f"`{id_col}` bigint, lang_pred string, score double, shares array<double>")
+
+
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """A struct of ``lang_pred`` and ``score`` as in ``identify``, for use as a column."""
+
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            names, scores = [], []
+            for _, _, texts in text_slices(pa.RecordBatch.from_arrays([batch], ["text"]), "text"):
+                found = _judge(texts, model)
+                names += found[0]
+                scores += found[1]
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    return judge(text.cast("string"))

@@ -11,10 +11,12 @@ Groups of thousands of near copies are resolved without listing their pairs.
 Equal sets are one class. Every class compares itself with one pivot of its
 buckets, then with a few others; what is connected by then needs no further
 comparison. A class that shares too few shingles with all remaining candidates
-together cannot be linked to any of them and leaves. Only classes still outside
-their bucket's main component meet all of the bucket's other members, and a
-pair is compared in full only if a short bitmap of each set allows the link, so
-no link is lost.
+together cannot be linked to any of them and leaves. The others meet the most
+typical member of their buckets, the one with the fewest shingles of its own.
+Only classes still outside their bucket's main component meet all of the
+bucket's other members, and a pair is compared in full only if its sizes, the
+shingles that nobody else holds and a bitmap of each set allow the link, so no
+link is lost.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feederflow.llm.components import connected_components
@@ -178,19 +180,22 @@ def near_duplicate_groups(
     wanted = texts.join(joinable(ids.withColumnRenamed("id", id_col), 16 * ids.count()), id_col, "left_semi")
     sets = stored(_shingle_sets(wanted, settings, id_col, text_col), "shingles")
 
-    labels = links = None
-    for turn in range(settings.pivot_rounds + 1):
+    labels = links = shares = None
+    for turn in range(settings.pivot_rounds + 2):
         members = _unsettled(members, labels)
         if turn:
             members = stored(members, "unsettled")
-        if turn == settings.pivot_rounds:
-            members = stored(_linkable(members, sets, settings.threshold_percent), "linkable")
         if turn and members.isEmpty():
             break
+        if turn == settings.pivot_rounds:
+            shares = stored(_own_shares(members, sets), "own-shingles")
+            members = stored(_linkable(members, shares, settings.threshold_percent), "linkable")
         if turn < settings.pivot_rounds:
-            pairs = _pivot_pairs(members, turn, settings.pivots if turn else 1)
+            pairs = _pivot_pairs(members, _hashed_orders(turn, settings.pivots if turn else 1))
+        elif turn == settings.pivot_rounds:
+            pairs = _pivot_pairs(members.join(shares, "id"), [F.col("own") / F.col("size")])
         else:
-            pairs = _remaining_pairs(_with_parities(members, sets), settings.threshold_percent)
+            pairs = _remaining_pairs(_with_parities(members, sets).join(shares, "id"), settings.threshold_percent)
         found = stored(_linked(pairs, sets, settings.threshold_percent), "links")
         links = links.unionByName(found) if links else found
         labels = stored(connected_components(links), "labels")
@@ -203,22 +208,22 @@ def near_duplicate_groups(
     )
 
 
-def _pivot_pairs(members: DataFrame, turn: int, pivots: int) -> DataFrame:
-    """Each member with the first member, in ``pivots`` hashed orders, of all its buckets."""
-    names = [f"pivot{i}" for i in range(pivots)]
-    ranks = [F.struct(F.xxhash64("id", F.lit(turn), F.lit(i)).alias("rank"), F.col("id").alias("v"), F.col("label").alias("v_label")) for i in range(pivots)]
+def _hashed_orders(turn: int, count: int) -> list[Column]:
+    return [F.xxhash64("id", F.lit(turn), F.lit(i)) for i in range(count)]
+
+
+def _pivot_pairs(members: DataFrame, orders: list[Column]) -> DataFrame:
+    """Each member with the first member, in each of ``orders``, of all its buckets."""
+    names = [f"pivot{i}" for i in range(len(orders))]
+    ranks = [F.struct(order.alias("rank"), F.col("id").alias("v"), F.col("label").alias("v_label")) for order in orders]
     first = members.groupBy("key").agg(*[F.min(r).alias(n) for r, n in zip(ranks, names, strict=True)])
     each = members.join(first, "key").groupBy("id", "label").agg(*[F.min(n).alias(n) for n in names])
     chosen = each.select(F.col("id").alias("u"), "label", F.explode(F.array(*names)).alias("pivot"))
     return chosen.where("label <> pivot.v_label").select("u", "pivot.v").distinct()
 
 
-def _linkable(members: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
-    """Members that share enough shingles with the others taken together.
-
-    Two sets at the threshold have at least that share of either in common, so
-    a member with more shingles of its own than that has no link here.
-    """
+def _own_shares(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``size`` of each member's set, and ``own``, its shingles that no other member holds."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,19 +231,29 @@ def _linkable(members: DataFrame, sets: DataFrame, threshold_percent: int) -> Da
                 values = np.frombuffer(own.as_buffer(), np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), i)), pa.array(values)], ["id", "shingle"])
 
-    shingles = sets.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(spread, "id bigint, shingle bigint")
+    held = sets.join(members.select("id").distinct(), "id", "left_semi")
+    shingles = held.mapInArrow(spread, "id bigint, shingle bigint")
     single = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
-    sizes = sets.select("id", (F.octet_length("shingles") / 8).alias("size"))
-    alone = single.join(sizes, "id").where(100 * (F.col("size") - F.col("own")) < threshold_percent * F.col("size")).select("id")
-    return members.join(alone, "id", "left_anti")
+    sizes = held.select("id", (F.octet_length("shingles") / 8).cast("bigint").alias("size"))
+    return sizes.join(single, "id", "left").select("id", "size", F.coalesce("own", F.lit(0)).alias("own"))
+
+
+def _linkable(members: DataFrame, shares: DataFrame, threshold_percent: int) -> DataFrame:
+    """Members that share enough shingles with the others taken together.
+
+    Two sets at the threshold have at least that share of either in common, so
+    a member with more shingles of its own than that has no link here.
+    """
+    alone = shares.where(100 * (F.col("size") - F.col("own")) < threshold_percent * F.col("size"))
+    return members.join(alone.select("id"), "id", "left_anti")
 
 
 _PARITY_BITS = 1024
 
 
 def _with_parities(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Members with ``size`` and ``odd`` of their sets: a bit per range of
-    hashes that tells whether the set holds an odd number of shingles in it."""
+    """Members with ``odd``: a bit per range of hashes that tells whether the
+    set holds an odd number of shingles in it, and ``keys``, all their buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shift = np.uint64(64 - (_PARITY_BITS.bit_length() - 1))
@@ -247,30 +262,35 @@ def _with_parities(members: DataFrame, sets: DataFrame) -> DataFrame:
             counts = [np.bincount((v >> shift).astype(np.int64), minlength=_PARITY_BITS) for v in values]
             odd = [np.packbits((c & 1).astype(np.uint8)).view(np.int64) for c in counts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(v) for v in values], pa.int64()), pa.array(odd, pa.list_(pa.int64()))], ["id", "size", "odd"])
+                [batch.column("id"), pa.array(odd, pa.list_(pa.int64()))], ["id", "odd"])
 
+    # A member has at most one bucket per band.
+    buckets = members.groupBy("id").agg(F.collect_list("key").alias("keys"))
     wanted = sets.join(members.select("id").distinct(), "id", "left_semi")
-    return members.join(wanted.mapInArrow(run, "id bigint, size bigint, odd array<bigint>"), "id")
+    return members.join(wanted.mapInArrow(run, "id bigint, odd array<bigint>"), "id").join(buckets, "id")
 
 
 def _remaining_pairs(members: DataFrame, threshold_percent: int) -> DataFrame:
     """Members outside their bucket's largest component with those of other components.
 
-    Every bit in which two parities differ stands for a shingle that only one
-    of the sets holds. Pairs with more of them than the threshold allows have
-    no link and are left out.
+    Shingles that nobody else holds are in one of the two sets only, and so is
+    one for every bit in which two parities differ. Pairs with more of them than
+    the threshold allows have no link and are left out. A pair that shares
+    several buckets is made in the least of them only.
     """
     sizes = members.groupBy("key", "label").agg(F.count("*").alias("n"))
     main = sizes.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main")).select("key", F.col("main.label").alias("main"))
     marked = members.join(main, "key")
 
     def side(rows: DataFrame, name: str, *more) -> DataFrame:
-        return rows.select("key", F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("label", "size", "odd")], *more)
+        return rows.select("key", F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("label", "size", "own", "odd", "keys")], *more)
 
     outside = side(marked.where("label <> main"), "u")
     others = side(marked, "v", (F.col("label") != F.col("main")).alias("out"))
     words = range(_PARITY_BITS // 64)
     differing = sum((F.bit_count(F.col("u_odd")[i].bitwiseXOR(F.col("v_odd")[i])) for i in words), F.lit(0))
-    possible = differing * (100 + threshold_percent) <= (F.col("u_size") + F.col("v_size")) * (100 - threshold_percent)
+    allowed = (F.col("u_size") + F.col("v_size")) * (100 - threshold_percent)
+    possible = ((F.col("u_own") + F.col("v_own")) * (100 + threshold_percent) <= allowed) & (differing * (100 + threshold_percent) <= allowed)
+    once = F.col("key") == F.array_min(F.array_intersect("u_keys", "v_keys"))
     # Two members that are both outside meet once, in the order of their ids.
-    return outside.join(others, "key").where("u_label <> v_label and (not out or u > v)").where(possible).select("u", "v").distinct()
+    return outside.join(others, "key").where("u_label <> v_label and (not out or u > v)").where(possible & once).select("u", "v")

@@ -15,6 +15,14 @@ def test_languages_are_optional_and_long_texts_teach_them(spark):
     assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, long, "").collect()} == {1, 2}
 
 
+def test_languages_are_filled_in_and_unknown_ones_dropped(spark):
+    learned = [(1, "the old house " * 50, "en"), (2, "das alte Haus " * 50, "de"), (3, "una casa vieja " * 50, "es")]
+    docs = spark.createDataFrame([*learned, (4, "the house", None), (5, "слова и дела " * 20, None), (5, "das Haus", None)], SCHEMA)
+    found = corpus_pipeline.identify_languages(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {(r.doc_id, r.lang) for r in found.collect()} == {(1, "en"), (2, "de"), (3, "es"), (4, "en"), (5, "de")}
+
+
 def test_rows_are_dropped_one_by_one_whatever_their_id(spark, tmp_path):
     item = "which river runs through the old town and then on to the sea"
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

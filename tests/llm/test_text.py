@@ -38,6 +38,29 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert {r.lang_pred for r in language_crf.identify(odd, untaught).collect()} == {"und"}
 
 
+def test_moves_are_learned_and_long_texts_are_labelled_in_parts(spark):
+    plain, other = "the old house stands near the river and ", "das alte Haus steht nahe dem Fluss und "
+    rows = spark.createDataFrame([(1, plain * 700, "en"), (2, other * 700, "de")], "doc_id bigint, text string, lang string")
+    model = language_crf.train(rows)
+    assert model.transitions[0, 0] > model.transitions[0, 1] and model.transitions[1, 1] > model.transitions[1, 0]
+    mixed = spark.createDataFrame([(3, plain * 900 + other * 300)], "doc_id bigint, text string")
+    assert np.allclose(language_crf.identify(mixed, model).first().shares, [0.25, 0.75], atol=0.01)
+
+
+def test_expected_moves_equal_enumeration():
+    make = np.random.default_rng(5)
+    emissions, transitions = make.normal(size=(5, 3)), make.normal(size=(3, 3))
+    want, total = np.zeros((3, 3)), 0.0
+    for path in np.ndindex(*[3] * 5):
+        moves = list(zip(path, path[1:]))
+        weight = np.exp(sum(emissions[t, k] for t, k in enumerate(path)) + sum(transitions[m] for m in moves))
+        total += weight
+        for move in moves:
+            want[move] += weight
+    found = language_crf._expected_moves(*language_crf._passes(emissions, transitions, np.array([0])), transitions)
+    assert np.allclose(found, want / total)
+
+
 def test_rare_languages_are_learned(spark):
     rows = spark.range(4000).selectExpr("id as doc_id", "if(id % 2000 = 7, 'слова и дела', concat('plain words ', id)) as text", "if(id % 2000 = 7, 'ru', 'en') as lang")
     model = language_crf.train(rows, language_crf.TrainingSettings(documents=40))
