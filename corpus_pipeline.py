@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederflow.llm import decontaminate, language_crf, line_dedup, minhash_dedup, piece_lattice
-from feederflow.llm.feistel_shards import with_row_numbers
 from feederflow.llm.storage import joinable, stored
 
 
 _ROW = "__row"
+LEAST_SHARE = 0.4
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with row numbers, since ids may be null or repeated."""
-    return with_row_numbers(docs, ["doc_id"], _ROW)
+    """Documents with row numbers, since ids may be null or repeated.
+
+    They are stored with their numbers where they lie, so that a task that runs
+    again finds the same ones.
+    """
+    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-documents")
 
 
 def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
@@ -30,17 +34,20 @@ def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told.
+    """Drop documents that are in no known language, and label the others.
 
-    Without any labelled document there is no language to learn; then only
-    documents without letters are dropped.
+    Words of an unknown language are shared out evenly over all known ones; a
+    document stays if one language has ``LEAST_SHARE`` of its words. Where
+    ``lang`` is null, that language is filled in. Without any labelled document
+    there is no language to learn; then only documents without letters are
+    dropped.
     """
     model = language_crf.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = _numbered(docs)
-    found = language_crf.identify(rows, model, id_col=_ROW)
-    return _without(rows, found.where(F.col("lang_pred") == language_crf.UNDETERMINED).select(_ROW))
+    judged = docs.withColumn(_ROW, language_crf.language_of(F.col("text"), model))
+    kept = judged.where((F.col(_ROW).lang_pred != language_crf.UNDETERMINED) & (F.col(_ROW).score >= LEAST_SHARE))
+    return kept.withColumn("lang", F.coalesce("lang", F.col(_ROW).lang_pred)).drop(_ROW)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
