@@ -20,9 +20,11 @@ from feederflow.llm import (
     suffix_dedup,
     whitening,
 )
+from feederflow.llm.storage import limit_batches
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
