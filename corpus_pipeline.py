@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederflow.llm import decontaminate, language_crf, line_dedup, minhash_dedup, piece_lattice
-from feederflow.llm.storage import joinable, stored
+from feederflow.llm.storage import joinable, limit_batches, stored
 
 
 _ROW = "__row"
@@ -42,6 +42,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     there is no language to learn; then only documents without letters are
     dropped.
     """
+    limit_batches(spark)
     model = language_crf.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -72,6 +73,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Vocabulary pieces of every document."""
+    limit_batches(spark)
     return piece_lattice.encode(docs, piece_lattice.Vocabulary.load(piece_lattice.default_model()))
 
 
