@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feederflow.llm.score_tree import score_type, whole_scores
 from feederflow.llm.storage import shuffle_width, stored
 
 
@@ -30,14 +31,15 @@ class BlockSettings:
 
 
 def integer_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """``id`` and ``vector``: each component times ``scale``, rounded down.
+    """``id`` and ``vector``: each component times ``scale``, rounded down to a
+    64-bit integer; beyond 64 bits, the nearest one.
 
     Rows whose id or vector is null, or whose vector is empty or holds a null
     or non-finite component, are left out.
     """
     vector = F.col(vector_col).cast("array<double>")
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))) & (F.size(vector) > 0)
-    whole = F.transform(vector, lambda x: F.floor(x * scale).cast("int"))
+    whole = F.transform(vector, lambda x: F.floor(x * scale))
     return rows.where(F.col(id_col).isNotNull() & usable).select(F.col(id_col).cast("bigint").alias("id"), whole.alias("vector"))
 
 
@@ -45,7 +47,7 @@ def _packed(rows: DataFrame, size: int) -> DataFrame:
     """Runs of up to ``size`` rows of a partition as one row: ids and a matrix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors, width = np.empty(0, np.int64), np.empty(0, np.int32), 1
+        ids, vectors, width = np.empty(0, np.int64), np.empty(0, np.int64), 1
         for batch in [*batches, None]:
             if batch is not None and len(batch):
                 width = len(batch.column("vector")[0])
@@ -68,13 +70,13 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 def _search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Top ``k`` of each query among ``vectors``, block by block."""
     starts = np.arange(0, len(ids), size)
-    # Sums of products of 32-bit integers are exact in doubles up to 2**53.
-    queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
+    kind = score_type(queries, vectors)
+    queries, vectors = queries.astype(kind), vectors.astype(kind)
     high, low = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
     order = np.argsort(-bounds, axis=1, kind="stable")
     top_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-    top = np.full((len(queries), k), -np.inf)
+    top = np.full((len(queries), k), -np.inf, kind)
     live = np.arange(len(queries))
     for step in range(len(starts)):
         live = live[bounds[live, order[live, step]] >= top[live, -1]]
@@ -92,7 +94,7 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors
             top[who], top_ids[who] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_ids, best, 1)
     for i, query in enumerate(query_ids.tolist()):
         found = top[i] > -np.inf
-        yield query, top_ids[i][found], top[i][found].astype(np.int64)
+        yield query, top_ids[i][found], whole_scores(top[i][found])
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, settings: BlockSettings = BlockSettings()) -> DataFrame:
@@ -116,8 +118,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, settings:
         for batch in batches:
             for row in batch.to_pylist():
                 query_ids, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                asked = np.frombuffer(row["queries"], np.int32).reshape(len(query_ids), -1)
-                held = np.frombuffer(row["matrix"], np.int32).reshape(len(ids), -1)
+                asked = np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), -1)
+                held = np.frombuffer(row["matrix"], np.int64).reshape(len(ids), -1)
                 found = list(_search(query_ids, asked, ids, held, k, size))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]).astype(np.int64)),

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feederflow.llm.score_tree import LEAF, ScoreTree, score_bounds, score_type, tiled_order
+from feederflow.llm.score_tree import LEAF, ScoreTree, score_bounds, score_type, tiled_order, whole_scores
 from feederflow.llm.storage import shuffle_width, stored
 from feederflow.llm.vectors import matrix_of, rows_per_matrix, whole_vectors
 
@@ -40,12 +40,6 @@ def _records(column: pa.Array, kind: np.dtype) -> Iterator[np.ndarray]:
         yield np.frombuffer(value.as_py(), kind)
 
 
-def _whole(scores: np.ndarray) -> np.ndarray:
-    """Scores as 64-bit integers; beyond 64 bits, the nearest one."""
-    whole = np.clip(scores, -(2.0**63), 2.0**63)
-    return np.where(whole >= 2.0**63, _MOST, np.where(whole >= 2.0**63, 0, whole).astype(np.int64))
-
-
 def _tiles(vectors: DataFrame, length: int, count: int) -> tuple[list[int], list[np.ndarray]]:
     """Components to cut at, and the cuts of each level, for about ``count`` tiles.
 
@@ -142,7 +136,7 @@ def _best(queries: DataFrame, segments: DataFrame, length: int, windows: int, k:
             for segment, own_rows, queries in zip(batch.column("segment").to_pylist(), _records(batch.column("rows"), row_kind), _records(batch.column("queries"), kind), strict=True):
                 _, scores = _searched(own_rows, segment, queries, k, same)
                 queries = queries.copy()
-                queries["low"] = np.maximum(queries["low"], _whole(scores[:, :, -1]))
+                queries["low"] = np.maximum(queries["low"], whole_scores(scores[:, :, -1]))
                 held = np.concatenate([held, queries])
                 if len(held) >= QUERY_GROUP:
                     yield pa.RecordBatch.from_pydict({"queries": [held.tobytes()]})
@@ -179,7 +173,7 @@ def _best(queries: DataFrame, segments: DataFrame, length: int, windows: int, k:
             for segment, held, queries in zip(batch.column("segment").to_pylist(), _records(batch.column("rows"), row_kind), _records(batch.column("queries"), kind), strict=True):
                 ids, scores = _searched(held, segment, queries, k, same)
                 query, window, rank = np.nonzero(scores > -np.inf)
-                columns = [*(queries[name][query] for name in ("home", "place", "id")), window.astype(np.int32) + 1, ids[query, window, rank], _whole(scores[query, window, rank])]
+                columns = [*(queries[name][query] for name in ("home", "place", "id")), window.astype(np.int32) + 1, ids[query, window, rank], whole_scores(scores[query, window, rank])]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["home", "place", "query_id", "window", "id", "score"])
 
     narrowed = stored(queries.join(rows, "segment").select("segment", "rows", "queries").mapInArrow(narrow, "queries binary"), "narrowed-queries")

@@ -45,6 +45,12 @@ def score_type(*matrices: np.ndarray) -> type:
     return np.float64 if bound < 1 << 53 else np.longdouble
 
 
+def whole_scores(scores: np.ndarray) -> np.ndarray:
+    """Scores as 64-bit integers; beyond 64 bits, the nearest one."""
+    large = scores >= 2.0**63
+    return np.where(large, _NONE, np.where(large, 0, np.maximum(scores, -(2.0**63))).astype(np.int64))
+
+
 def score_bounds(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least and greatest inner product of each query with any vector of each box."""
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)

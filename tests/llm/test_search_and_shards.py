@@ -27,12 +27,14 @@ def test_shards_are_even_gapless_and_reproducible(spark):
     assert feistel_shards.shuffled_shards(rows.limit(0), ["doc_id"], 8).count() == 0
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("largest", [1, 40_000_000])
+def test_top_k_equals_brute_force(spark, largest):
     make = np.random.default_rng(4)
     held = make.integers(-9, 9, (700, 6))
+    held[40] *= 64 * largest  # scores beyond the exact range of doubles
     held[100:400] = held[100]  # many equal vectors: ties go to the smaller id
     raw = [(i, [float(x) / 64 for x in v]) for i, v in enumerate(held)] + [(None, [1.0] * 6), (900, None), (901, [None] * 6), (902, [float("nan")] * 6), (903, [float("inf")] * 6)]
-    rows = block_topk.integer_vectors(spark.createDataFrame(raw, "vec_id bigint, embedding array<float>"), "vec_id", "embedding", 64)
+    rows = block_topk.integer_vectors(spark.createDataFrame(raw, "vec_id bigint, embedding array<double>"), "vec_id", "embedding", 64)
     settings = block_topk.BlockSettings(block_vectors=16, segment_vectors=128, query_group=10)
     found = block_topk.top_inner_products(rows, rows.where("id % 20 = 0"), 20, settings).collect()
     scores = held @ held.T
