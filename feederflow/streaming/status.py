@@ -70,8 +70,9 @@ def run_grid_status_stream(
 
     ``snapshots`` and ``events`` are streams of the two landing feeds. The board
     has one row per transformer and is written whole to a new folder, to which
-    the table is then switched; readers never see half a board. Of the boards
-    that this run wrote, the last two are kept.
+    the table is then switched; readers never see half a board. Other sessions
+    that have read the table call ``spark.catalog.refreshTable`` to see the new
+    one. Of the boards that this run wrote, the last two are kept.
     """
     spark = snapshots.sparkSession
     ensure_schema(spark, schema)
@@ -81,7 +82,8 @@ def run_grid_status_stream(
     def publish(board: DataFrame, batch: int) -> None:
         path = f"{root}/{batch}-{len(written)}"
         board.write.parquet(path)
-        switch_table(board.sparkSession, schema, table, path, DESCRIPTION)
+        # The caller's session keeps its own record of where a table lies.
+        switch_table(spark, schema, table, path, DESCRIPTION)
         written.append(path)
         if len(written) > 2:
             delete_folder(spark, written[-3])
