@@ -13,7 +13,7 @@ published tables do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -61,21 +61,36 @@ def capacity_profile(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def meter_sums() -> list[Column]:
+    """A meter's sums over a window as exact scaled integers, and its counts."""
+    return [
+        F.sum(exact_units("power_kw", POWER_SCALE)).alias("power_sum"),
+        F.count("power_kw").alias("power_n"),
+        F.sum(exact_units("energy_kwh_interval", ENERGY_SCALE)).alias("energy_sum"),
+        F.sum(exact_units("voltage_v", VOLTAGE_SCALE)).alias("voltage_sum"),
+        F.count("voltage_v").alias("voltage_n"),
+        F.sum(exact_units("power_factor", PF_SCALE)).alias("pf_sum"),
+        F.count("power_factor").alias("pf_n"),
+    ]
+
+
+def transformer_sums(load: Column) -> list[Column]:
+    """A transformer's sums over a window from those of its meters."""
+    return [
+        load.alias("_load"),
+        F.sum("energy_sum").alias("_energy"),
+        F.count("meter_id").alias("active_meter_count"),
+        F.sum("voltage_sum").alias("_v_sum"),
+        F.sum("voltage_n").alias("_v_n"),
+        F.sum("pf_sum").alias("_pf_sum"),
+        F.sum("pf_n").alias("_pf_n"),
+    ]
+
+
 def meter_window_sums(meters: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Per (transformer, window, meter): exact scaled-integer sums and counts."""
-    return (
-        meters.withColumn("window_start", window_start_col("event_time", window_minutes))
-        .groupBy("transformer_id", "window_start", "meter_id")
-        .agg(
-            F.sum(exact_units("power_kw", POWER_SCALE)).alias("power_sum"),
-            F.count("power_kw").alias("power_n"),
-            F.sum(exact_units("energy_kwh_interval", ENERGY_SCALE)).alias("energy_sum"),
-            F.sum(exact_units("voltage_v", VOLTAGE_SCALE)).alias("voltage_sum"),
-            F.count("voltage_v").alias("voltage_n"),
-            F.sum(exact_units("power_factor", PF_SCALE)).alias("pf_sum"),
-            F.count("power_factor").alias("pf_n"),
-        )
-    )
+    """``meter_sums`` per (transformer, window, meter)."""
+    windowed = meters.withColumn("window_start", window_start_col("event_time", window_minutes))
+    return windowed.groupBy("transformer_id", "window_start", "meter_id").agg(*meter_sums())
 
 
 def window_demand(
@@ -102,15 +117,7 @@ def window_demand(
         load_kw = ratio_half_up(F.col("_load"), F.lit(10**POWER_SCALE), 2)
     else:
         raise ValueError("load must be 'samples' or 'meter_means'")
-    windows = per_meter.groupBy("transformer_id", "window_start").agg(
-        load_expr.alias("_load"),
-        F.sum("energy_sum").alias("_energy"),
-        F.count("meter_id").alias("active_meter_count"),
-        F.sum("voltage_sum").alias("_v_sum"),
-        F.sum("voltage_n").alias("_v_n"),
-        F.sum("pf_sum").alias("_pf_sum"),
-        F.sum("pf_n").alias("_pf_n"),
-    )
+    windows = per_meter.groupBy("transformer_id", "window_start").agg(*transformer_sums(load_expr))
     return finish_window_demand(windows, window_minutes, load_kw)
 
 

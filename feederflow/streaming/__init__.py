@@ -11,6 +11,7 @@ from feederflow.streaming.ingest import (
 from feederflow.streaming.stateful import run_breaker_event_stream, run_outage_log_stream
 from feederflow.streaming.status import grid_status, run_grid_status_stream
 from feederflow.streaming.windows import (
+    read_area_demand_table,
     run_area_demand_stream,
     run_capacity_stream,
     run_health_stream,
@@ -25,6 +26,7 @@ __all__ = [
     "run_silver_ingest",
     "run_breaker_event_stream",
     "run_outage_log_stream",
+    "read_area_demand_table",
     "run_area_demand_stream",
     "run_capacity_stream",
     "run_health_stream",

@@ -13,7 +13,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from feederflow.operators import dimensions, facts, outages, telemetry
+from feederflow.operators import demand, dimensions, facts, outages, telemetry
 from feederflow.sources.readers import stream_landing
 from feederflow.streaming.stateful import (
     read_breaker_event_table,
@@ -22,7 +22,9 @@ from feederflow.streaming.stateful import (
     run_outage_log_stream,
 )
 from feederflow.streaming.status import grid_status, run_grid_status_stream
-from tests.builders import events, locations, snapshots
+from feederflow.streaming.ingest import run_bronze, run_silver
+from feederflow.streaming.windows import demand_window_stream, read_area_demand_table, run_area_demand_stream
+from tests.builders import at, events, locations, readings, snapshots
 from tests.compare import assert_same_rows
 
 DAY = 86_400
@@ -134,8 +136,6 @@ def test_breaker_event_stream_matches_batch_after_every_increment(spark):
 def test_silver_stream_stops_on_a_broken_rule(spark):
     import pytest
 
-    from feederflow.streaming.ingest import run_bronze, run_silver
-
     root = tempfile.mkdtemp(prefix="stream-rule-")
     # a made-up breaker event whose event time is missing
     bad = events(spark, [("e1", 1, "breaker_trip", 0)]).withColumn("event_time", F.lit(None).cast("timestamp"))
@@ -187,3 +187,34 @@ def test_status_board_is_the_same_whatever_the_order_of_arrival(spark):
         feeds = stream_landing(spark, "transformer_snapshots", f"{root}/snapshots"), stream_landing(spark, "breaker_events", f"{root}/events")
         run_grid_status_stream(*feeds, f"{root}/checkpoint", table="test_grid_status").awaitTermination()
     assert_same_rows(spark.table("`03_gold`.test_grid_status").collect(), want)
+
+
+def test_area_demand_stream_corrects_windows_of_late_readings(spark):
+    """After every restart, all closed windows equal those of the batch table."""
+    pick = random.Random(4)
+    # (meter, transformer, second); later increments bring readings of closed windows
+    early = [(m, 1 + m % 2, 30 * pick.randint(0, 400)) for m in range(8) for _ in range(20)]
+    late = [(9, 1, 60), (1, 2, 65), (9, 3, 5 * 900), (2, 1, DAY)]
+    increments = [early, late, [(3, 2, 2 * DAY), (9, 1, 90), (2, 1, DAY + 30)], [(3, 2, 2 * DAY + 7200)]]
+    root = tempfile.mkdtemp(prefix="stream-demand-")
+    loc, silver = dimensions.dim_locations(locations(spark)), f"{root}/silver"
+    seen = []
+    for part in increments:
+        rows = [(m, t, s, 230.0 + m, 4.0, 0.25 * m, 0.9, 0.01 * m) for m, t, s in part]
+        seen += rows
+        _land(readings(spark, rows), f"{root}/landing")
+        run_bronze(spark, "meter_readings", f"{root}/landing", f"{root}/bronze", f"{root}/cp_bronze").awaitTermination()
+        run_silver(spark, "meter_readings", f"{root}/bronze", silver, f"{root}/cp_silver").awaitTermination()
+        stream = spark.readStream.schema(spark.read.parquet(silver).schema).parquet(silver)
+        run_area_demand_stream(spark, stream, silver, f"{root}/capacity", loc, f"{root}/out", f"{root}/cp").awaitTermination()
+        want = demand.area_demand(facts.fact_meters(readings(spark, seen)), facts.fact_transformers(snapshots(spark, [])), loc)
+        closed = max(r[2] for r in seen) - 900
+        assert_same_rows(read_area_demand_table(spark, f"{root}/out").collect(), want.where(F.col("window_end") <= F.lit(at(closed))).collect())
+    corrected = {r.transformer_id for r in spark.read.parquet(f"{root}/out_late").collect()}
+    assert corrected == {1, 2, 3}
+
+
+def test_demand_state_has_no_set_of_meters(spark):
+    folder = tempfile.mkdtemp(prefix="stream-plan-")
+    plan = demand_window_stream(facts.fact_meters(stream_landing(spark, "meter_readings", folder)))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Aggregate") == 2 and "collect_set" not in plan
