@@ -2,8 +2,8 @@
 
 Every distinct entity of the corpus gets one surrogate, derived from a secret
 key: letters stay letters of their script and case, digits stay digits, and a
-person keeps the gender that a title gives. Persons are found after titles, and
-then wherever the same document names them without one. The same entity reads
+person keeps the gender that a title gives. Persons are found after titles,
+salutations and closing words, and then wherever the same document names them. The same entity reads
 the same in every document. Assigned surrogates are checked against each other and
 against all real entities, and drawn anew until no two coincide.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 from feederflow.llm.hashing import small_batches
 from feederflow.llm.storage import joinable, stored
 
-TITLES = {"Mr": "m", "Herr": "m", "Señor": "m", "Monsieur": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Señora": "f", "Madame": "f", "Dr": "n", "Prof": "n"}
+TITLES = {
+    "Mr": "m", "Herr": "m", "Señor": "m", "Monsieur": "m", "Κύριος": "m", "κύριος": "m", "господин": "m", "Господин": "m", "г-н": "m",
+    "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Señora": "f", "Madame": "f", "Κυρία": "f", "κυρία": "f", "госпожа": "f", "Госпожа": "f", "г-жа": "f",
+    "Dr": "n", "Prof": "n",
+}
+
+# What stands before a full name without a title, and words that follow it
+# without being names.
+LEADS = ["Dear", "Hello", "my name is", "My name is", "egards,", "incerely,", "ours truly,"]
+ROLES = ["All", "Sir", "Madam", "Customer", "Customers", "Client", "Team", "Hiring", "Human", "Manager", "Editor", "Editors", "Reader", "Readers", "Friend", "Friends", "Colleague", "Colleagues", "Valued", "World", "The", "Your"]
 
 # Alphabets by script: syllable onsets, vowels, and name endings by gender.
 SCRIPTS = {
@@ -32,28 +41,53 @@ SCRIPTS = {
     "cyrillic": ("б в г д к л м н п р с т".split(), "а е и о у".split(), {"m": "н", "f": "на", "n": "л"}),
 }
 
+# A capital or a letter without case, then letters; parts may be joined as in O'Neill or Smith-Jones.
+_NAME = r"[^\W\d_a-zß-öø-ÿά-ώа-џ](?:[^\W\d_]+|(?=['’][^\W\d_]{2}))(?:[-'’][^\W\d_]{2,})*"
+
 ENTITIES = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
-    r"|(?P<phone>\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d))"
+    r"|(?P<phone>\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)"
+    r"|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}(?![\w-]*\d))"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
+    r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]*\d))"
     r"|(?P<card>(?<![\w-])\d{4}(?:[ -]?\d{4}){3}(?![\w-]*\d))"
     r"|(?P<secret>(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z]))"
-    rf"|(?<!\w)(?:{'|'.join(TITLES)})\.?[ ](?P<person>[^\W\d_a-z][^\W\d_]+(?:[ ][^\W\d_a-z][^\W\d_]+)?)"
+    rf"|(?<!\w)(?P<title>{'|'.join(TITLES)})\.?[ ](?P<person>{_NAME}(?:[ ]{_NAME})?)"
+    rf"|(?:{'|'.join(LEADS)})\s+(?!(?:{'|'.join([*ROLES, *TITLES])})\b)(?P<named>{_NAME}[ ](?!(?:{'|'.join(ROLES)})\b){_NAME})"
 )
+_ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 
 # A text without these holds no entity.
 _SIGN = re.compile(r"[@\d]")
-_TITLE_SIGNS = [t + end for t in TITLES for end in (" ", ". ")]
+_NAME_SIGNS = [*(t + end for t in TITLES for end in (" ", ". ")), *LEADS]
+
+
+def _account_rest(number: str) -> int:
+    """An international account number modulo 97, which is 1 if it is valid."""
+    plain = number.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Valid account numbers; a word in capitals behind one is no part of it."""
+    for m in _ACCOUNT.finditer(text):
+        number = m[0]
+        while _account_rest(number) != 1 and " " in number:
+            number = number.rpartition(" ")[0]
+        if len(number) > 14 and _account_rest(number) == 1:
+            yield m.start(), m.start() + len(number), "account", number
 
 
-def _mentions(text: str, name: str) -> Iterator[int]:
-    """Where ``name`` stands as words of its own."""
-    at = text.find(name)
-    while at >= 0:
-        end = at + len(name)
-        if not text[at - 1 : at].isalnum() and not text[end : end + 1].isalnum():
-            yield at
-        at = text.find(name, end)
+def _apart(spans: list[tuple[int, int, str, str]], others: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """The ``others`` that overlap none of ``spans``."""
+    spans = sorted(spans)
+    starts = [x[0] for x in spans]
+
+    def free(start: int, end: int) -> bool:
+        at = bisect_left(starts, end)
+        return not at or spans[at - 1][1] <= start
+
+    return [x for x in others if free(x[0], x[1])]
 
 
 def entities(text: str) -> list[tuple[int, int, str, str]]:
@@ -61,19 +95,22 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     gives two, since its parts also occur alone. Kinds of given names tell
     gender: ``given-f``, or ``given-n`` if no title in the text does. A name in
     capitals has the value of the same name in ordinary case, if there is one."""
-    if not _SIGN.search(text) and not any(x in text for x in _TITLE_SIGNS):
+    if not _SIGN.search(text) and not any(x in text for x in _NAME_SIGNS):
         return []
     found, persons = [], []
     for m in ENTITIES.finditer(text):
         kind = m.lastgroup
         start, end = m.span(kind)
-        if kind == "person":
+        if kind in ("person", "named"):
             given, _, family = m[kind].rpartition(" ")
-            persons.append((start, given, family, TITLES[re.match(r"\w+", m[0])[0]]))
+            persons.append((start, given, family, TITLES.get(m["title"], "n")))
         else:
             found.append((start, end, kind, m[kind]))
+    accounts = list(_accounts(text))
+    if accounts:
+        found = accounts + _apart(accounts, found)
     if not persons:
-        return found
+        return sorted(found)
 
     genders: dict[str, str] = {}  # of full names and of given names
     for _, given, family, gender in sorted(persons, key=lambda p: p[3] == "n"):
@@ -84,33 +121,28 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
         genders[full] = genders[full.partition(" ")[0]]
     families = {family for _, _, family, _ in persons}
     spelled = {x.upper(): x for x in sorted(families | {x for x in genders if " " not in x})}
-    taken = {start for start, *_ in found}
-    covered = sorted((start, end) for start, end, *_ in found)
 
-    def add(start: int, word: str, kind: str) -> None:
-        at = bisect_right(covered, (start, len(text)))
-        if start not in taken and not (at and covered[at - 1][1] > start):
-            taken.add(start)
-            found.append((start, start + len(word), kind, spelled[word.upper()]))
-
-    for start, given, family, _ in persons:
-        if given:
-            add(start, given, f"given-{genders[f'{given} {family}']}")
-        add(start + len(given) + bool(given), family, "family")
-    # Full names come first: they tell whether a word is a given or a family name.
-    for name in sorted(genders, key=lambda x: " " not in x):
-        given, _, family = name.partition(" ")
-        if family:
-            for word in {name, name.upper()}:
-                for start in _mentions(text, word):
-                    add(start, word[: len(given)], f"given-{genders[name]}")
-                    add(start + len(given) + 1, word[len(given) + 1 :], "family")
-    for names, kind in ((families, "family"), ([x for x in genders if " " not in x], "given")):
-        for name in names:
-            for word in {name, name.upper()}:
-                for start in _mentions(text, word):
-                    add(start, word, kind if kind == "family" else f"given-{genders[name]}")
-    return sorted(found)
+    def parts(start: int, name: str, gender: str) -> list[tuple[int, int, str, str]]:
+        """A full name's two entities, or the one of a family name."""
+        given, _, family = name.rpartition(" ")
+        end = start + len(name)
+        first = [(start, start + len(given), f"given-{gender}", spelled[given.upper()])] if given else []
+        return [*first, (end - len(family), end, "family", spelled[family.upper()])]
+
+    titled = [x for start, given, family, _ in persons for x in parts(start, f"{given} {family}".strip(), genders.get(f"{given} {family}", "n"))]
+    found += _apart(found, titled)
+    # All mentions in one search. Full names come first: they tell whether a
+    # word is a given or a family name.
+    known = {form: name for name in [*genders, *families] for form in (name.upper(), name)}
+    either = "|".join(re.escape(x) for x in sorted(known, key=lambda x: (" " not in x, -len(x), x)))
+    mentions = []
+    for m in re.finditer(rf"(?<![^\W_])(?:{either})(?![^\W_])", text):
+        name = known[m[0]]
+        if " " in name or name in families:
+            mentions += parts(m.start(), m[0], genders.get(name, "n"))
+        else:
+            mentions.append((*m.span(), f"given-{genders[name]}", spelled[name.upper()]))
+    return sorted(found + _apart(found, mentions))
 
 
 class _Draws:
@@ -142,19 +174,29 @@ def _luhn_sum(digits: str) -> int:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement of an entity; ``attempt`` counts draws that collided."""
-    draw = _Draws(key, kind, value, attempt)
+    """The replacement of an entity; ``attempt`` counts draws that collided.
+
+    Every few attempts the range to draw from grows, so that a free surrogate
+    is found however many entities there are.
+    """
+    draw, wider = _Draws(key, kind, value, attempt), attempt // 4
     if kind == "email":  # reserved domains reach nobody
-        return f"{_same_format(value.split('@')[0], draw)}@{_same_format('aaaa0', draw)}.example.com"
-    if kind == "ip":  # private range
-        return f"10.{draw(256)}.{draw(256)}.{draw(256)}"
+        return f"{_same_format(value.split('@')[0], draw)}@{_same_format('aaaa0' + 'a' * wider, draw)}.example.com"
+    if kind == "ip":  # the private range, then the reserved one, then any address
+        first = (10, 240 + draw(16), draw(256))[min(wider, 2)]
+        return f"{first}.{draw(256)}.{draw(256)}.{draw(256)}"
     if kind == "phone":
-        country, rest = re.match(r"(\+\d{1,3}(?=[ (-]|\d))(.*)", value, re.S).groups()
-        return country + _same_format(rest, draw)
+        country, rest = re.match(r"(\+\d{1,3}(?=[ (-]|\d)|)(.*)", value, re.S).groups()
+        return country + _same_format(rest + "0" * wider, draw)
+    if kind == "ssn":
+        return _same_format(value + "0" * wider, draw)
     if kind == "secret":
         return _same_format(value, draw, "abcdef")
+    if kind == "account":  # the country stays, and the check digits fit
+        new = value[:2] + "00" + _same_format(value[4:], draw)
+        return f"{new[:2]}{98 - _account_rest(new):02d}{new[4:]}"
     if kind == "card":
-        new = _same_format(value, draw)
+        new = _same_format(value + "0" * wider, draw)
         if _luhn_sum(re.sub(r"\D", "", value)) == 0:
             new = next(x for x in (new[:-1] + str(d) for d in range(10)) if _luhn_sum(re.sub(r"\D", "", x)) == 0)
         return new
@@ -168,8 +210,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
     """``kind``, ``value`` and ``surrogate`` for the distinct entities of ``found``.
 
-    No surrogate equals another one of its kind or a real entity. Of two that
-    collide, the one with fewer attempts, then the smaller value, stays.
+    No surrogate equals another one, of whatever kind, or a real entity. Of two
+    that collide, the one with fewer attempts, then the smaller kind and value,
+    stays.
     """
 
     @F.pandas_udf("string")
@@ -178,10 +221,10 @@ def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
 
     table = stored(found.select("kind", "value").distinct().withColumn("attempt", F.lit(0)).withColumn("surrogate", draw("kind", "value", "attempt")), "surrogates")
     while True:
-        owner = table.groupBy(F.col("kind").alias("k"), F.col("surrogate").alias("s")).agg(F.count("*").alias("n"), F.min(F.struct("attempt", "value")).alias("owner")).where("n > 1")
+        owner = table.groupBy("surrogate").agg(F.count("*").alias("n"), F.min(F.struct("attempt", "kind", "value")).alias("owner")).where("n > 1")
         real = table.select(F.col("value").alias("real")).distinct()
-        marked = table.join(owner, (F.col("kind") == F.col("k")) & (F.col("surrogate") == F.col("s")), "left").join(real, F.col("surrogate") == F.col("real"), "left")
-        clash = F.col("real").isNotNull() | (F.col("owner").isNotNull() & (F.struct("attempt", "value") != F.col("owner")))
+        marked = table.join(owner, "surrogate", "left").join(real, F.col("surrogate") == F.col("real"), "left")
+        clash = F.col("real").isNotNull() | (F.col("owner").isNotNull() & (F.struct("attempt", "kind", "value") != F.col("owner")))
         marked = stored(marked.select("kind", "value", "surrogate", (F.col("attempt") + F.coalesce(clash, F.lit(False)).cast("int")).alias("attempt"), F.coalesce(clash, F.lit(False)).alias("clash")), "surrogate-check")
         if not marked.where("clash").limit(1).count():
             return marked.select("kind", "value", "surrogate")

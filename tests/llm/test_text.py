@@ -133,6 +133,34 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({r.surrogate for r in names}) == 6000 and not {r.surrogate for r in names} & {r.value for r in names}
 
 
+def test_every_form_of_personal_data_is_replaced(spark):
+    # All persons and numbers are made up for the test.
+    texts = {
+        1: "Mr Smith-Jones met Mrs O'Neill. Smith-Jones left, and O'Neill's car stayed. Jones did not come.",
+        2: "Dear Clara Weber, call (614) 555-8001 or 614-555-8002.\nKind regards,\nPaul Marsh",
+        3: "Number 078-05-1120, account GB82 WEST 1234 5698 7654 32 THEN more, or DE89370400440532013000.",
+        4: "госпожа Иванова сказала, что господин сказал",
+        5: "Dear Hiring Manager, version 614-555 of 2024-01-02 has part GB82 WEST 1234 5698 7654 33. Hello World Cup",
+    }
+    got = {r.doc_id: r for r in pii_surrogates.pseudonymised(documents(spark, texts), b"secret").collect()}
+    assert [got[i].n_replaced for i in range(1, 6)] == [4, 6, 3, 1, 0] and got[5].text == texts[5]
+    real = ["Smith", "Smith-Jones", "O'Neill", "Neill", "Clara", "Weber", "555-8001", "555-8002", "Marsh", "Paul", "078-05", "WEST", "0532013000", "Иванова"]
+    assert not [x for x in real for i in range(1, 5) if x in got[i].text]
+    assert "Jones did not come" in got[1].text and " THEN more" in got[3].text
+    accounts = [x[3] for x in pii_surrogates.entities(got[3].text) if x[2] == "account"]
+    assert len(accounts) == 2 and accounts[0][:2] == "GB" and accounts[1][:2] == "DE"
+
+
+def test_full_surrogate_ranges_grow(spark, monkeypatch):
+    """With one digit to draw from, 40 numbers still get different surrogates."""
+    monkeypatch.setattr(pii_surrogates, "_same_format", lambda text, draw, letters="a": "".join(str(draw(10)) for _ in text[11:]))
+    found = spark.range(40).selectExpr("'ssn' as kind", "format_string('078-05-%04d', id) as value")
+    got = {pii_surrogates.surrogate(b"k", "ssn", r.value, attempt) for r in found.collect() for attempt in (4, 8, 12)}
+    assert {len(x) for x in got} == {1, 2, 3}
+    addresses = {pii_surrogates.surrogate(b"k", "ip", "8.8.8.8", attempt).split(".")[0] for attempt in range(12)}
+    assert "10" in addresses and any(int(x) >= 240 for x in addresses)
+
+
 def test_persons_keep_one_surrogate_without_their_title(spark):
     # All persons are made up for this test.
     texts = {
