@@ -33,13 +33,17 @@ _NAMES = {
     "BSD-3-Clause": ["the bsd 3 clause license", "bsd 3 clause"],
     "CC0-1.0": ["cc0 1 0 universal", "cc0 1 0"],
     "Unlicense": ["the unlicense", "unlicense"],
+    "EPL-2.0": ["the eclipse public license 2 0", "the eclipse public license version 2 0", "the eclipse public license v2 0", "the eclipse public license v 2 0"],
+    "BSL-1.0": ["the boost software license version 1 0", "the boost software license 1 0"],
+    "Zlib": ["the zlib license", "zlib"],
     "CC-BY-4.0": ["cc by 4 0", "a creative commons attribution 4 0 international license"],
     "CC-BY-SA-4.0": ["cc by sa 4 0", "a creative commons attribution sharealike 4 0 international license"],
     "CC-BY-NC-4.0": ["cc by nc 4 0", "a creative commons attribution noncommercial 4 0 international license"],
 }
 _OPENINGS = [
     "released under", "licensed under", "this project is licensed under", "this work is licensed under", "this software is licensed under",
-    "this program is licensed under", "spdx license identifier",
+    "this program is licensed under", "distributed under", "license", "spdx license identifier",
+    "this program and the accompanying materials are made available under the terms of",
 ]
 
 # The GNU licences: name, version, and the date below the title of the full text.
@@ -131,7 +135,7 @@ RULES = [
 ]
 
 # Each known sentence holds one of these, so other documents need no splitting.
-HINTS = ["licen", "copyright", "permission", "redistribut", "reserved", "warranty", "advertising", "creative", "released"]
+HINTS = ["licen", "copyright", "permission", "redistribut", "reserved", "warranty", "advertising", "creative", "released", "distributed under", "made available under"]
 
 
 def marked_sentences(text: Column) -> Column:
@@ -151,16 +155,31 @@ def _pattern(sentence: str) -> str:
     return "[ |]".join(r"[^ |]+(?:[ |][^ |]+){0,20}?" if word == "*" else re.escape(word) for word in sentence.split())
 
 
+_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.-]*\+?\)*"
+_TAG = rf"(?i:spdx-license-identifier):[ \t]*({_ID}(?: +(?:AND|OR|WITH) +{_ID})*)"
+
+
+def tagged_licences(text: Column) -> Column:
+    """Identifiers in the licence expressions of SPDX tags, without exceptions.
+
+    The old names of the GNU licences, as in ``GPL-2.0+``, become today's.
+    """
+    joined = F.regexp_replace(F.array_join(F.regexp_extract_all(text, F.lit(_TAG), F.lit(1)), " AND "), r" +WITH +[^ ]+", "")
+    named = F.filter(F.split(joined, r"[() ]+"), lambda x: ~x.isin("", "AND", "OR", "NONE", "NOASSERTION"))
+    gnu = r"^([AL]?GPL-[0-9.]+)"
+    return F.transform(named, lambda x: F.regexp_replace(F.regexp_replace(x, gnu + "$", "$1-only"), gnu + r"\+$", "$1-or-later"))
+
+
 def recognised_licences(
     docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES, hints: list[str] = HINTS,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """The licences that documents state.
 
-    Returns one row per document with a known sentence: its id, ``sentences``
-    (identifiers in text order) and ``licences`` (sorted, distinct, perhaps
-    empty when a rule is incomplete). Null texts and texts without a known
-    sentence have no row. Rows that repeat an id are judged one by one.
+    Returns one row per document with a known sentence or an SPDX tag: its id,
+    ``sentences`` (identifiers in text order) and ``licences`` (sorted, distinct,
+    perhaps empty when a rule is incomplete). Null texts and texts without
+    either have no row. Rows that repeat an id are judged one by one.
     """
     low = F.lower(F.col(text_col))
     hinted = F.lit(False)
@@ -175,10 +194,11 @@ def recognised_licences(
         varying = [F.when(sentence.rlike(f"^(?:{_pattern(s)})$"), F.lit(name)) for s, name in sentences.items() if "*" in s]
         return F.coalesce(F.try_element_at(known, F.translate(sentence, "|", " ")), *varying)
 
-    found = docs.where(hinted).select(F.col(id_col), stated.alias("stated")).where(F.size("stated") > 0)
-    found = found.select(id_col, F.transform("stated", name_of).alias("sentences"))
+    found = docs.where(hinted).select(F.col(id_col), stated.alias("stated"), tagged_licences(F.col(text_col)).alias("tagged"))
+    found = found.where((F.size("stated") > 0) | (F.size("tagged") > 0))
+    found = found.select(id_col, F.transform("stated", name_of).alias("sentences"), "tagged")
     runs = "|".join(re.escape(" ".join(run)) for _, run in sorted(rules, key=lambda rule: len(rule[1]), reverse=True))
     fitting = F.regexp_extract_all(F.concat(F.array_join("sentences", " "), F.lit(" ")), F.lit(rf"(?<![^ ])({runs}) "), F.lit(1))
     found = found.withColumn("fitting", fitting)
     hits = F.array(*[F.when(F.array_contains("fitting", " ".join(run)), F.lit(name)) for name, run in rules])
-    return found.select(id_col, "sentences", F.array_sort(F.array_distinct(F.array_compact(hits))).alias("licences"))
+    return found.select(id_col, "sentences", F.array_sort(F.array_union(F.array_compact(hits), "tagged")).alias("licences"))

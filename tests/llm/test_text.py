@@ -298,3 +298,20 @@ def test_decoding_gives_every_text_back(spark, vocabulary):
     encoded = piece_lattice.encode(documents(spark, texts), vocabulary)
     got = piece_lattice.decode(encoded, vocabulary).collect()
     assert {r.doc_id: r.text for r in got} == texts
+
+
+def test_licence_expressions_and_short_notices(spark):
+    texts = {
+        1: "// SPDX-License-Identifier: MIT OR Apache-2.0\ncode", 2: "License: MIT", 3: "# SPDX-License-Identifier: EPL-2.0",
+        4: "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file LICENSE_1_0.txt)",
+        5: "/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 AND LGPL-3.0) OR ISC */",
+        6: "SPDX-License-Identifier: NOASSERTION", 7: "", 8: None, 9: "the license mit students hold",
+        10: "<!-- SPDX-License-Identifier: MIT -->\n" * 3 + "word " * 100_000,
+    }
+    rows = documents(spark, texts)
+    got = {r.doc_id: r.licences for r in licence_rules.recognised_licences(rows).collect()}
+    assert got == {
+        1: ["Apache-2.0", "MIT"], 2: ["MIT"], 3: ["EPL-2.0"], 4: ["BSL-1.0"], 5: ["GPL-2.0-or-later", "ISC", "LGPL-3.0-only"], 10: ["MIT"],
+    }
+    assert licence_rules.recognised_licences(rows.unionByName(rows)).count() == 2 * len(got)
+    assert licence_rules.recognised_licences(rows.limit(0)).count() == 0
