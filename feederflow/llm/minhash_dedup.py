@@ -180,7 +180,7 @@ def near_duplicate_groups(
     wanted = texts.join(joinable(ids.withColumnRenamed("id", id_col), 16 * ids.count()), id_col, "left_semi")
     sets = stored(_shingle_sets(wanted, settings, id_col, text_col), "shingles")
 
-    labels = links = shares = None
+    labels = shares = None
     for turn in range(settings.pivot_rounds + 2):
         members = _unsettled(members, labels)
         if turn:
@@ -197,8 +197,11 @@ def near_duplicate_groups(
         else:
             pairs = _remaining_pairs(_with_parities(members, sets).join(shares, "id"), settings.threshold_percent)
         found = stored(_linked(pairs, sets, settings.threshold_percent), "links")
-        links = links.unionByName(found) if links else found
-        labels = stored(connected_components(links), "labels")
+        if labels is None:
+            labels = connected_components(found)
+        elif not found.isEmpty():
+            # Each node's link to its root stands for all links found so far.
+            labels = connected_components(found.unionByName(labels.toDF("u", "v")))
     # Copies follow their class, and the class its component.
     named = labels.withColumnRenamed("node", "first")
     firsts = copies.select(F.col("u").alias("id"), F.col("v").alias("first")).join(named, "first", "left").select("id", F.coalesce("root", "first").alias("root"))
