@@ -2,9 +2,12 @@
 
 A passage is a string of ``length`` bytes. Each one is filed under its
 minimiser, the gram with the smallest hash inside it; equal passages have equal
-minimisers, so neighbouring passages with the same one travel together as a
-stretch, and equal passages meet in the same shard. A first pass counts
-minimisers, and stretches whose minimiser occurs once in the corpus stay home.
+minimisers, so neighbouring passages with the same one make up a stretch, and
+equal passages meet in the same shard.
+
+First only checksums of stretches travel. A stretch that a smaller document
+holds as a whole is settled by them. Text travels where different stretches
+share a minimiser, and then from the smallest holder of each stretch alone.
 
 Each shard sorts the suffixes of its stretches: ranks by eight bytes are
 refined by doubling, and only groups that are still tied are sorted again.
@@ -26,18 +29,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederflow.llm.hashing import mix64, text_slices
+from feederflow.llm.hashing import mix64, span_hashes, text_slices
 from feederflow.llm.storage import joinable, shuffle_width, stored
 
 GRAM = 20
-_FILTER_BITS = 28
+_MOST_FILTER_BITS = 29
+_COMMON_SLICE = 256
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """``length`` in bytes. A minimiser found in more than ``common_slices``
-    slices of about a megabyte counts as met all over the corpus."""
+    """``length`` in bytes. A minimiser whose different stretches fill more than
+    ``common_slices`` slices of ``_COMMON_SLICE`` stretches counts as met all
+    over the corpus."""
 
     length: int = 50
     common_slices: int = 200
@@ -68,7 +73,8 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     place = grams - (_sliding_min(ranked, length - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1])
     ends = np.append(starts[1:], len(place)) + length - 1
-    return starts, ends, hashes[place[starts]]
+    # The smallest hashes crowd near zero; mixed again, they spread over all shards.
+    return starts, ends, mix64(hashes[place[starts]])
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -142,62 +148,97 @@ def repeated_passages(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, o
 
 
 def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
-    """Per slice: joined bytes, and each stretch's start, end, minimiser, id, place."""
+    """Per slice: its texts, and each stretch's start, end, minimiser, checksum, id, text."""
     for batch in batches:
         ids = batch.column("id").to_numpy(zero_copy_only=False)
         for first, _, texts in text_slices(batch, "text"):
-            parts = []
+            parts, at = [], 0
             for i, text in enumerate(texts):
                 if text and len(text) >= length:
                     starts, ends, keys = stretches(np.frombuffer(text, np.uint8), length)
-                    parts.append((starts, ends, keys, np.full(len(starts), ids[first + i]), np.full(len(starts), i)))
+                    parts.append((starts, ends, keys, np.full(len(starts), ids[first + i]), np.full(len(starts), i), starts + at))
+                at += len(text or b"")
             if parts:
-                yield texts, *(np.concatenate(x) for x in zip(*parts, strict=True))
+                starts, ends, keys, own, text, begin = (np.concatenate(x) for x in zip(*parts, strict=True))
+                data = np.frombuffer(b"".join(t or b"" for t in texts), np.uint8)
+                yield texts, starts, ends, keys, span_hashes(data, begin, begin + ends - starts), own, text
+
+
+# A stretch without its text: bits of the minimiser that follow those naming the
+# shard, a checksum of the bytes, and where they are. Both together are 96 bits
+# or more, so different stretches do not pass for equal.
+MARK = np.dtype([("key", "<u4"), ("body", "<u8"), ("id", "<i8"), ("start", "<u4"), ("size", "<u2")])
+
+
+def settled(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What the checksums of one shard's stretches decide.
+
+    Returns the marks of stretches that a smaller document holds as a whole,
+    those whose text has to be compared with other stretches, and the keys met
+    in the latter with their number of different stretches.
+    """
+    marks = marks[np.lexsort((marks["id"], marks["body"], marks["key"]))]
+    new_key = np.append(True, marks["key"][1:] != marks["key"][:-1])
+    new_body = new_key | np.append(True, marks["body"][1:] != marks["body"][:-1])
+    body, least = np.cumsum(new_body) - 1, marks["id"][new_body]
+    first = marks["id"] == least[body]
+    heads = np.flatnonzero(new_key[new_body])
+    counts = np.diff(np.append(heads, len(least)))
+    # Stretches of a single document take nothing from each other.
+    mixed = np.minimum.reduceat(least, heads) < np.maximum.reduceat(least, heads)
+    return marks[~first], marks[first & np.repeat(mixed, counts)[body]], marks["key"][new_key][mixed], counts[mixed]
 
 
-def _minimiser_filters(texts: DataFrame, settings: PassageSettings, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit per hash range: whether a minimiser occurs twice, and all over.
+def _filter_place(bodies: np.ndarray, ids: np.ndarray, part: int) -> np.ndarray:
+    return (mix64(bodies ^ mix64(ids.astype(np.uint64))) & np.uint64(part - 1)).astype(np.int64)
 
-    The filters have 2**28 bits whatever the corpus. When it outgrows them,
+
+def _settled_stretches(texts: DataFrame, settings: PassageSettings, shards: int, filter_bits: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Spans of whole stretches to remove, a filter of the stretches whose text
+    is to be compared, and the minimisers met all over, by their leading bits.
+
+    The filter grows with the corpus up to ``_MOST_FILTER_BITS``. Beyond that,
     more stretches travel in vain, and the result is the same.
     """
     bits = int(shards).bit_length() - 1
-    part = 1 << (_FILTER_BITS - bits)
+    part = 1 << (filter_bits - bits)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, _, keys, _, text in _slices(batches, settings.length):
-            # A document that repeats itself counts once.
-            _, once = np.unique(keys ^ mix64(text.astype(np.uint64)), return_index=True)
-            names, counts = np.unique(keys[once], return_counts=True)
-            names = np.repeat(names, np.minimum(counts, 2))
-            shard = (names >> np.uint64(64 - bits)).astype(np.int64)
-            marks = (names >> np.uint64(32 - bits)).astype(np.uint32)
+        for _, starts, ends, keys, bodies, ids, _ in _slices(batches, settings.length):
+            shard = (keys >> np.uint64(64 - bits)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            marks = np.empty(len(order), MARK)
+            for c, x in zip(MARK.names, (keys >> np.uint64(32 - bits) & np.uint64(0xFFFFFFFF), bodies, ids, starts, ends - starts), strict=True):
+                marks[c] = x[order]
+            shard = shard[order]
             cuts = np.flatnonzero(np.diff(shard)) + 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shard[np.concatenate([[0], cuts])], pa.int64()), pa.array([x.tobytes() for x in np.split(marks, cuts)], pa.binary())], ["shard", "marks"])
-
-    def count(table: pa.Table) -> pa.Table:
-        marks = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("marks").to_pylist()]))
-        names, counts = np.unique(marks, return_counts=True)
-        ranges = (names >> np.uint32(32 - _FILTER_BITS + bits)).astype(np.int64)
-        out = []
-        for least in (2, 2 * settings.common_slices):
-            found = np.zeros(part, bool)
-            found[ranges[counts >= least]] = True
-            out.append(np.packbits(found).tobytes())
-        return pa.table({"shard": table.column("shard")[:1], "twice": pa.array(out[:1], pa.binary()), "common": pa.array(out[1:], pa.binary())})
+                [pa.array(shard[np.concatenate([[0], cuts])], pa.int64()), pa.array([_packed_rows(x) for x in np.split(marks, cuts)], pa.binary())], ["shard", "marks"])
+
+    def settle(table: pa.Table) -> pa.Table:
+        shard = table.column("shard")[0].as_py()
+        gone, wanted, keys, counts = settled(np.concatenate([_unpacked_rows(x.as_buffer(), MARK) for x in table.column("marks")]))
+        found = np.zeros(part, bool)
+        found[_filter_place(wanted["body"], wanted["id"], part)] = True
+        common = keys[counts > settings.common_slices * _COMMON_SLICE].astype(np.uint64) | np.uint64(shard << 32)
+        spans = pa.table({"id": gone["id"], "span": gone["start"].astype(np.int64) * _SPAN + gone["size"]})
+        filters = pa.table({"shard": [shard], "wanted": pa.array([np.packbits(found).tobytes()], pa.binary()), "common": pa.array([common.tobytes()], pa.binary())})
+        return pa.concat_tables([filters, spans], promote_options="default").select(["id", "span", "shard", "wanted", "common"])
 
     sent = texts.mapInArrow(send, "shard bigint, marks binary")
-    rows = stored(sent.groupBy("shard").applyInArrow(count, "shard bigint, twice binary, common binary"), "minimisers")
-    twice, common = (np.zeros((shards, part // 8), np.uint8) for _ in range(2))
-    for row in rows.toLocalIterator():
-        twice[row.shard], common[row.shard] = np.frombuffer(row.twice, np.uint8), np.frombuffer(row.common, np.uint8)
-    return twice.reshape(-1), common.reshape(-1)
+    rows = stored(sent.groupBy("shard").applyInArrow(settle, "id bigint, span bigint, shard bigint, wanted binary, common binary"), "settled-stretches")
+    wanted, common = np.zeros((shards, part // 8), np.uint8), [np.empty(0, np.uint64)]
+    for row in rows.where("shard is not null").select("shard", "wanted", "common").toLocalIterator():
+        wanted[row.shard] = np.frombuffer(row.wanted, np.uint8)
+        common.append(np.frombuffer(row.common, np.uint64))
+    return rows.where("id is not null").select("id", "span"), wanted, np.sort(np.concatenate(common))
 
 
-def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys >> np.uint64(64 - _FILTER_BITS)
-    return (bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & np.uint8(1) == 1
+def _marked(wanted: np.ndarray, keys: np.ndarray, bodies: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    shards, size = wanted.shape
+    shard = (keys >> np.uint64(65 - shards.bit_length())).astype(np.int64)
+    at = _filter_place(bodies, ids, 8 * size)
+    return (wanted[shard, at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & np.uint8(1) == 1
 
 
 def _packed(data: bytes) -> bytes:
@@ -209,6 +250,21 @@ def _unpacked(data: bytes) -> bytes:
     return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
 
 
+def _packed_rows(rows: np.ndarray) -> bytes:
+    """Rows by column and by byte position, where bytes are alike."""
+    return _packed(b"".join(np.ascontiguousarray(rows[c]).view(np.uint8).reshape(len(rows), -1).T.tobytes() for c in rows.dtype.names))
+
+
+def _unpacked_rows(data: bytes, dtype: np.dtype) -> np.ndarray:
+    data = np.frombuffer(_unpacked(data), np.uint8)
+    rows, at = np.empty(len(data) // dtype.itemsize, dtype), 0
+    for c in dtype.names:
+        width = dtype[c].itemsize
+        rows[c] = np.ascontiguousarray(data[at : at + width * len(rows)].reshape(width, -1).T).view(dtype[c])[:, 0]
+        at += width * len(rows)
+    return rows
+
+
 # A span is one number: its start times this, plus its length.
 _SPAN = 1 << 10
 
@@ -220,16 +276,18 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
     to remove from ``docs`` (``id``, ``text``). Spans of a document may overlap."""
     spark, length = docs.sparkSession, settings.length
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    wanted = max(4 * shuffle_width(spark), total // settings.shard_bytes)
-    shards = 1 << min(20, int(wanted).bit_length())
-    twice, common = (spark.sparkContext.broadcast(x) for x in _minimiser_filters(docs, settings, shards))
+    shards = 1 << min(20, int(max(4 * shuffle_width(spark), total // settings.shard_bytes)).bit_length())
+    bits = shards.bit_length() - 1
+    filter_bits = max(bits + 3, min(_MOST_FILTER_BITS, int(total // 8).bit_length()))
+    whole, *filters = _settled_stretches(docs, settings, shards, filter_bits)
+    wanted, common = (spark.sparkContext.broadcast(x) for x in filters)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, starts, ends, keys, ids, text in _slices(batches, length):
-            keep = np.flatnonzero(_marked(twice.value, keys))
+        for texts, starts, ends, keys, sums, ids, text in _slices(batches, length):
+            keep = np.flatnonzero(_marked(wanted.value, keys, sums, ids))
             # A common minimiser's stretches are spread by document over an eighth of the shards.
             part = np.uint64(1) + mix64(ids[keep].astype(np.uint64)) % np.uint64(max(1, shards // 8))
-            spread = np.where(_marked(common.value, keys[keep]), part, np.uint64(0))
+            spread = np.where(np.isin(keys[keep] >> np.uint64(32 - bits), common.value), part, np.uint64(0))
             shard = ((keys[keep] + spread * _FACTORS[0]) >> np.uint64(8)) % np.uint64(shards)
             order = np.argsort(shard * np.uint64(2) + (spread > 0), kind="stable")
             rows = {"shard": [], "common": [], "body": [], "sizes": [], "rows": []}
@@ -244,21 +302,16 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
                 rows["common"].append(bool(spread[part[0]] > 0))
                 rows["body"].append(_packed(b"".join(bodies)))
                 rows["sizes"].append(np.fromiter(map(len, bodies), np.int32, len(bodies)).tobytes())
-                rows["rows"].append(_packed(b"".join(held[c].tobytes() for c in _ROW.names)))
+                rows["rows"].append(_packed_rows(held))
             yield pa.RecordBatch.from_pydict(rows, pa.schema({"shard": pa.int64(), "common": pa.bool_(), "body": pa.binary(), "sizes": pa.binary(), "rows": pa.binary()}))
 
     def sort(table: pa.Table) -> pa.Table:
         bodies: dict[bytes, int] = {}
         found = []
         for body, sizes, rows in zip(*(table.column(c).to_pylist() for c in ("body", "sizes", "rows")), strict=True):
-            body, rows = _unpacked(body), _unpacked(rows)
+            body, held = _unpacked(body), _unpacked_rows(rows, _ROW)
             ends = np.cumsum(np.frombuffer(sizes, np.int32)).tolist()
             number = np.array([bodies.setdefault(body[a:b], len(bodies)) for a, b in zip([0, *ends[:-1]], ends, strict=True)], np.int32)
-            held = np.empty(len(rows) // _ROW.itemsize, _ROW)
-            at = 0
-            for c in _ROW.names:
-                held[c] = np.frombuffer(rows, _ROW[c], len(held), at)
-                at += len(held) * _ROW[c].itemsize
             held["stretch"] = number[held["stretch"]]
             found.append(held)
         rows = np.concatenate(found)
@@ -290,7 +343,7 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
 
     sent = docs.mapInArrow(send, "shard bigint, common boolean, body binary, sizes binary, rows binary")
     found = stored(sent.groupBy("shard", "common").applyInArrow(sort, "id bigint, span bigint, passage binary"), "repeated-passages")
-    return found.where("passage is null").select("id", "span").unionByName(_merged(found.where("passage is not null")))
+    return whole.unionByName(found.where("passage is null").select("id", "span")).unionByName(_merged(found.where("passage is not null")))
 
 
 def _listed(data: np.ndarray, sizes: np.ndarray, rows: np.ndarray, stretch: np.ndarray, offset: np.ndarray, length: int) -> pa.Table:

@@ -84,6 +84,25 @@ def test_passages_stay_with_the_smallest_document(spark, common_slices):
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == want
 
 
+def test_minimisers_spread_evenly_over_shards():
+    data = np.random.default_rng(2).integers(97, 123, 200_000).astype(np.uint8)
+    keys = suffix_dedup.stretches(data, 50)[2]
+    counts = np.bincount((keys >> np.uint64(61)).astype(np.int64), minlength=8)
+    assert counts.max() < 1.2 * len(keys) / 8
+
+
+def test_only_differing_stretches_are_compared_as_text():
+    """Marks made up for the test: minimiser, checksum, document, start, size."""
+    copies = [(1, 10, 5, 0, 60), (1, 10, 7, 90, 60), (1, 10, 6, 0, 60)]
+    differing = [(2, 20, 5, 60, 70), (2, 21, 6, 60, 65), (2, 21, 8, 0, 65)]
+    same_document = [(3, 30, 9, 0, 60), (3, 31, 9, 80, 60)]
+    marks = np.array(copies + differing + same_document, suffix_dedup.MARK)
+    gone, compared, keys, counts = suffix_dedup.settled(marks)
+    assert sorted(gone["id"].tolist()) == [6, 7, 8]
+    assert sorted(compared.tolist()) == differing[:2]
+    assert keys.tolist() == [2] and counts.tolist() == [2]
+
+
 def test_suffix_array_is_the_sorted_order():
     data = np.frombuffer(b"banana bandana" * 3 + b"\0\0ab", np.uint8)
     text = data.tobytes()
