@@ -29,6 +29,9 @@ from feederflow.sources.tables import overwrite_table, table_exists
 # Entries of a latency sketch; ranks are then exact to about a third of a percent.
 SKETCH_SIZE = 1024
 
+# Readings one task groups at a time, so that its memory does not follow the table.
+TASK_ROWS = 500_000
+
 READING_COLUMNS = [
     "meter_id", "transformer_id", "event_time", "voltage_v", "current_a", "power_kw",
     "power_factor", "energy_kwh_interval", "ingestion_time",
@@ -74,15 +77,21 @@ def derive_power(readings: DataFrame, interval_s: int = 30) -> DataFrame:
     )
 
 
+def _dealt_out(readings: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows``, one per reading, dealt out by ``keys`` to tasks of about ``TASK_ROWS``."""
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, -(-readings.count() // TASK_ROWS))
+    return rows.repartition(tasks, *keys)
+
+
 def transformer_load(readings: DataFrame, interval_s: int = 30) -> DataFrame:
     """Summed meter power per transformer and epoch-aligned interval.
 
     Rows are dealt out by the final keys, which serves both aggregates: an
     interval has about one row per meter, so there is little to reduce before.
     """
+    rows = readings.select("transformer_id", time_bucket_start("event_time", interval_s).alias("interval_start"), "meter_id", "power_kw")
     per_meter = (
-        readings.select("transformer_id", time_bucket_start("event_time", interval_s).alias("interval_start"), "meter_id", "power_kw")
-        .repartition("transformer_id", "interval_start")
+        _dealt_out(readings, rows, "transformer_id", "interval_start")
         .groupBy("transformer_id", "interval_start", "meter_id")
         .agg(F.sum(exact_units("power_kw", 6)).alias("_kw"), F.count(F.lit(1)).alias("_rows"))
     )
@@ -511,9 +520,9 @@ def meter_window_coverage(
     """
     expected = window_minutes * 60 // cadence_s
     window_start = time_bucket_start("event_time", window_minutes * 60).alias("window_start")
+    rows = readings.select("meter_id", "transformer_id", window_start, "event_time", "power_kw")
     per_time = (
-        readings.select("meter_id", "transformer_id", window_start, "event_time", "power_kw")
-        .repartition("meter_id", "transformer_id", "window_start")
+        _dealt_out(readings, rows, "meter_id", "transformer_id", "window_start")
         .groupBy("meter_id", "transformer_id", "window_start", "event_time")
         .agg(
             F.count(F.lit(1)).alias("_rows"),

@@ -61,3 +61,11 @@ def test_forecasts_do_not_depend_on_the_order_of_rows(spark, data_dir):
     start = (first + dt.timedelta(days=28)).date().isoformat()
     runs = [{tuple(r) for r in demand.load_forecast(hourly.repartition(n, "load_kw"), start).collect()} for n in (1, 7)]
     assert runs[0] and runs[0] == runs[1]
+
+
+def test_tasks_grow_in_number_with_the_readings(spark):
+    """Six times the rows that a task groups, over ten meters per interval."""
+    readings = spark.range(6 * telemetry.TASK_ROWS).selectExpr(
+        "id % 10 AS meter_id", "id % 2 AS transformer_id", "timestamp_seconds(id div 10 * 30) AS event_time", "1.5D AS power_kw")
+    for found in (telemetry.transformer_load(readings), telemetry.meter_window_coverage(readings)):
+        assert found.rdd.getNumPartitions() == 6
