@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 U64 = np.uint64
 SLICE_BYTES = 1 << 20
+# For work that takes hundreds of bytes of memory per byte of text.
+SMALL_SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 5
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -134,9 +136,9 @@ def small_batches(batches: Iterable[pa.RecordBatch], name: str, size: int = SLIC
             start = stop
 
 
-def text_slices(batch: pa.RecordBatch, name: str) -> Iterator[tuple[int, int, list[bytes | None]]]:
+def text_slices(batch: pa.RecordBatch, name: str, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, list[bytes | None]]]:
     """Consecutive row ranges of a batch with their texts, as in ``small_batches``."""
     start = 0
-    for part in small_batches([batch], name):
+    for part in small_batches([batch], name, size):
         yield start, start + len(part), utf8_column(part, name)
         start += len(part)

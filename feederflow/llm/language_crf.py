@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feederflow.llm.hashing import text_slices, words_of
+from feederflow.llm.hashing import SMALL_SLICE_BYTES, text_slices, words_of
 
 UNDETERMINED = "und"
 _BITS = 18
@@ -231,7 +231,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, texts in text_slices(batch, text_col):
+            for start, stop, texts in text_slices(batch, text_col, SMALL_SLICE_BYTES):
                 names, scores, shares = _judge(texts, model)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(id_col)[start:stop], pa.array(names), pa.array(scores, pa.float64()), pa.array(shares, pa.list_(pa.float64()))],
@@ -248,10 +248,11 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             names, scores = [], []
-            for _, _, texts in text_slices(pa.RecordBatch.from_arrays([batch], ["text"]), "text"):
+            for _, _, texts in text_slices(pa.RecordBatch.from_arrays([batch], ["text"]), "text", SMALL_SLICE_BYTES):
                 found = _judge(texts, model)
                 names += found[0]
                 scores += found[1]
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    return judge(text.cast("string"))
+    # Spark would otherwise judge every text again for each expression that reads the column.
+    return judge.asNondeterministic()(text.cast("string"))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feederflow.llm.components import connected_components
-from feederflow.llm.hashing import mix64, shingle_hashes, text_slices, words_of
+from feederflow.llm.hashing import SMALL_SLICE_BYTES, mix64, shingle_hashes, text_slices, words_of
 from feederflow.llm.storage import joinable, stored
 
 
@@ -85,7 +85,7 @@ def shingle_signatures(docs: DataFrame, settings: MinHashSettings, id_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, texts in text_slices(batch, text_col):
+            for start, stop, texts in text_slices(batch, text_col, SMALL_SLICE_BYTES):
                 words = words_of([t or b"" for t in texts])
                 sets = shingle_hashes(words.hashes(), words.bounds, settings.shingle_words)
                 sizes = np.array([len(s) for s in sets])
@@ -109,7 +109,7 @@ def shingle_signatures(docs: DataFrame, settings: MinHashSettings, id_col: str =
 def _shingle_sets(docs: DataFrame, settings: MinHashSettings, id_col: str, text_col: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, texts in text_slices(batch, text_col):
+            for start, stop, texts in text_slices(batch, text_col, SMALL_SLICE_BYTES):
                 words = words_of([t or b"" for t in texts])
                 sets = shingle_hashes(words.hashes(), words.bounds, settings.shingle_words)
                 yield pa.RecordBatch.from_arrays(

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederflow.llm.hashing import SLICE_BYTES, small_batches, span_hashes, utf8_column
+from feederflow.llm.hashing import small_batches, span_hashes, utf8_column
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -314,7 +314,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4, id_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(vocabulary)
         nested = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(pa.struct({"at": pa.int32(), "size": pa.int32(), "pieces": pa.list_(pa.int32())}))}))
-        for batch in small_batches(batches, text_col, 4 * SLICE_BYTES):
+        for batch in small_batches(batches, text_col):
             rows = lattice.encode(utf8_column(batch, text_col), n_best)
             nexts = [r and [{"score": s, "edits": [{"at": a, "size": n, "pieces": p} for a, n, p in edits]} for s, edits in r] for _, _, r in rows]
             yield pa.RecordBatch.from_arrays(

@@ -33,3 +33,9 @@ def test_rows_are_dropped_one_by_one_whatever_their_id(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     assert docs.columns == ["doc_id", "text", "lang"]
     assert sorted(r.text for r in docs.collect()) == ["a clean text of its own", copied]
+
+
+def test_every_text_is_judged_once(spark):
+    docs = spark.createDataFrame([(1, "the old house " * 50, "en"), (2, "das alte Haus " * 50, "de")], SCHEMA)
+    plan = corpus_pipeline.identify_languages(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
